@@ -13,7 +13,8 @@ from jobsight.operators import history as H
 from jobsight.operators import stats as S
 from jobsight.operators.cleaning import DAY_KEY, DOT, latest_first, with_posting_id
 from jobsight.operators.current import current_postings
-from jobsight.plans.inputs import clean, current, raw_postings
+from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, current, raw_postings, sql_part,
+                                     sql_salary, sql_updated, with_clean)
 from jobsight.sources.tables import CURRENCY_RATES, read_table, small_table
 
 
@@ -118,3 +119,88 @@ def approx_distinct_companies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_skill_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.heavy_hitters(raw_postings(spark, base_dir).select("skills"))
+
+
+# Reference SQL (DuckDB) of the per-posting jobs.
+POSTING_IDS_SQL = f"SELECT link, {SQL_POSTING_ID} AS posting_id FROM (SELECT DISTINCT link FROM raw_postings)"
+PARSE_SALARIES_SQL = f"""
+SELECT salary_line, p.min_salary, p.max_salary, p.currency, (p.min_salary + p.max_salary) / 2.0 AS salary_mid,
+       CASE WHEN (p.min_salary + p.max_salary) / 2.0 > 0 THEN (p.min_salary + p.max_salary) / 2.0 * r.vnd_rate END AS salary_vnd,
+       CASE WHEN (p.min_salary + p.max_salary) / 2.0 > 0 THEN (CASE
+         WHEN (p.min_salary + p.max_salary) / 2.0 * r.vnd_rate <= 5000000 THEN '<5M'
+         WHEN (p.min_salary + p.max_salary) / 2.0 * r.vnd_rate <= 12000000 THEN '5M-12M'
+         WHEN (p.min_salary + p.max_salary) / 2.0 * r.vnd_rate <= 20000000 THEN '12M-20M'
+         WHEN (p.min_salary + p.max_salary) / 2.0 * r.vnd_rate <= 27000000 THEN '20M-27M'
+         WHEN r.vnd_rate IS NULL THEN 'Unknown' ELSE '>27M' END) ELSE 'Unknown' END AS salary_range
+FROM (SELECT DISTINCT salary[1] AS salary_line FROM raw_postings) s, LATERAL {sql_salary('s.salary_line')} AS p
+LEFT JOIN currency_rates r ON r.currency = p.currency"""
+SPLIT_LOCATIONS_SQL = f"""
+SELECT location_text, {sql_part('location_text', 1)} AS location, {sql_part('location_text', 2)} AS work_type,
+       {sql_part('location_text', 3)} AS work_time_type
+FROM (SELECT DISTINCT location AS location_text FROM raw_postings)"""
+RESOLVE_UPDATE_TIMES_SQL = f"""
+SELECT created_time, last_updated, crawl_time, {sql_updated('last_updated', 'crawl_time')} AS updated_time
+FROM (SELECT *, {SQL_CRAWL_TIME} AS crawl_time FROM (SELECT DISTINCT created_time, last_updated FROM raw_postings))"""
+LATEST_POSTING_PER_DAY_SQL = f"""
+SELECT source, job_category, year, month, day, posting_id, link, created_time, title
+FROM (SELECT *, {SQL_POSTING_ID} AS posting_id, {SQL_CRAWL_TIME} AS crawl_time FROM raw_postings)
+WHERE posting_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, job_category, year, month, day, posting_id
+                           ORDER BY crawl_time DESC NULLS LAST, link, title NULLS FIRST) = 1"""
+CROSS_CATEGORY_POSTINGS_SQL = with_clean("""
+SELECT posting_id, list_sort(list(DISTINCT job_category)) AS categories,
+       CAST(count(DISTINCT job_category) AS INTEGER) AS n_categories
+FROM clean GROUP BY 1 HAVING count(DISTINCT job_category) >= 2""")
+DAILY_POSTING_TREND_SQL = with_clean("""
+SELECT make_date(year, month, day) AS run_date, job_category, count(DISTINCT posting_id) AS postings, count(*) AS crawls
+FROM clean GROUP BY 1, 2""")
+NEW_POSTINGS_PER_DAY_SQL = with_clean("""
+SELECT run_date, count(*) AS new_postings
+FROM (SELECT posting_id, min(make_date(year, month, day)) AS run_date FROM clean GROUP BY 1) GROUP BY 1""")
+POSTING_LIFETIMES_SQL = with_clean("""
+SELECT posting_id, min(make_date(year, month, day)) AS first_run_date, max(make_date(year, month, day)) AS last_run_date,
+       count(DISTINCT make_date(year, month, day)) AS days_seen, count(*) AS crawls,
+       count(DISTINCT job_category) AS categories
+FROM clean GROUP BY 1""")
+_CRAWLS = """(SELECT *, row_number() OVER w AS rn,
+        lag(title) OVER w AS p_title, lag(min_salary) OVER w AS p_min, lag(max_salary) OVER w AS p_max,
+        lag(currency) OVER w AS p_cur
+      FROM clean WHERE created_time IS NOT NULL
+      WINDOW w AS (PARTITION BY posting_id ORDER BY created_time, source, job_category, year, month, day))"""
+POSTING_CHANGES_SQL = with_clean(f"""
+SELECT posting_id, created_time AS changed_at, field, old_value, new_value FROM (
+  SELECT posting_id, created_time, 'title' AS field, p_title AS old_value, title AS new_value, rn
+    FROM {_CRAWLS} WHERE title IS DISTINCT FROM p_title
+  UNION ALL SELECT posting_id, created_time, 'min_salary', CAST(p_min AS VARCHAR), CAST(min_salary AS VARCHAR), rn
+    FROM {_CRAWLS} WHERE min_salary IS DISTINCT FROM p_min
+  UNION ALL SELECT posting_id, created_time, 'max_salary', CAST(p_max AS VARCHAR), CAST(max_salary AS VARCHAR), rn
+    FROM {_CRAWLS} WHERE max_salary IS DISTINCT FROM p_max
+  UNION ALL SELECT posting_id, created_time, 'currency', p_cur, currency, rn
+    FROM {_CRAWLS} WHERE currency IS DISTINCT FROM p_cur) WHERE rn > 1""")
+POSTING_HISTORY_SCD2_SQL = with_clean(f"""
+SELECT posting_id, CAST(row_number() OVER w AS INTEGER) AS version, title, min_salary, max_salary, currency,
+       created_time AS valid_from, lead(created_time) OVER w AS valid_to, lead(created_time) OVER w IS NULL AS is_current
+FROM {_CRAWLS}
+WHERE rn = 1 OR title IS DISTINCT FROM p_title OR min_salary IS DISTINCT FROM p_min
+   OR max_salary IS DISTINCT FROM p_max OR currency IS DISTINCT FROM p_cur
+WINDOW w AS (PARTITION BY posting_id ORDER BY created_time, source, job_category, year, month, day)""")
+COMPANY_DIRECTORY_SQL = with_clean("""
+SELECT company_link,
+       first(company_name ORDER BY created_time DESC NULLS LAST, company_name ASC NULLS LAST) AS company_name,
+       first(company_location ORDER BY created_time DESC NULLS LAST, company_location)
+         FILTER (WHERE company_location IS NOT NULL) AS company_location,
+       count(DISTINCT posting_id) AS postings, min(created_time) AS first_seen, max(created_time) AS last_seen
+FROM clean GROUP BY 1""")
+POSTING_FRESHNESS_REPORT_SQL = with_clean("""
+SELECT job_category, count(*) AS postings, avg(age) AS avg_age_days, avg(CASE WHEN age >= 30 THEN 1.0 ELSE 0.0 END) AS stale_share
+FROM (SELECT job_category, epoch_us(created_time - last_updated) / 1e6 / 86400.0 AS age FROM current
+      WHERE created_time IS NOT NULL) GROUP BY 1""")
+EXACT_SALARY_QUANTILES_SQL = with_clean("""
+SELECT job_category, count(*) AS n, quantile_cont(salary_vnd, 0.25) AS p25, quantile_cont(salary_vnd, 0.5) AS p50,
+       quantile_cont(salary_vnd, 0.75) AS p75, min(salary_vnd) AS min_vnd, max(salary_vnd) AS max_vnd
+FROM current WHERE salary_vnd IS NOT NULL GROUP BY 1""")
+SALARY_OUTLIERS_SQL = with_clean("""
+SELECT c.posting_id, c.job_category, c.salary_vnd, q.q1, q.q3
+FROM current c JOIN (SELECT job_category, quantile_cont(salary_vnd, 0.25) AS q1, quantile_cont(salary_vnd, 0.75) AS q3
+                     FROM current WHERE salary_vnd IS NOT NULL GROUP BY 1) q USING (job_category)
+WHERE c.salary_vnd < q.q1 - 1.5 * (q.q3 - q.q1) OR c.salary_vnd > q.q3 + 1.5 * (q.q3 - q.q1)""")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsight.operators import reports as R
 from jobsight.operators.tagging import tag_postings
-from jobsight.plans.inputs import clean, current
+from jobsight.plans.inputs import clean, current, sql_tags, sql_ustrip, with_clean
 from jobsight.sources.tables import VOCAB_TERMS, read_table
 
 
@@ -106,3 +106,67 @@ def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = tag_postings(current(spark, base_dir, keep_description=True),
                           read_table(spark, base_dir, VOCAB_TERMS))
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
+
+
+# Reference SQL (DuckDB) of the reports, over the `clean` and `current` CTEs.
+def _salary_report_sql(array_col: str, key: str, where: str = "") -> str:
+    return with_clean(f"""
+SELECT {key}, (avg(min_salary) + avg(max_salary)) / 2 AS avg_salary, count(title) AS number_of_jobs
+FROM (SELECT unnest({array_col}) AS {key}, title, min_salary, max_salary FROM clean) {where}
+GROUP BY {key}""")
+
+
+CATEGORY_SALARY_REPORT_SQL = _salary_report_sql("category", "category")
+REQUIREMENT_SALARY_REPORT_SQL = _salary_report_sql("requirement", "requirement",
+                                                   "WHERE NOT contains(requirement, 'tuổi')")
+SKILL_SALARY_REPORT_SQL = _salary_report_sql("skills", "skill")
+FRAMEWORK_SALARY_REPORT_SQL = _salary_report_sql("framework", "framework")
+LANGUAGE_SALARY_REPORT_SQL = _salary_report_sql("language", "language")
+SKILL_DEMAND_REPORT_SQL = with_clean(
+    "SELECT skill, count(title) AS number_of_jobs FROM (SELECT unnest(skills) AS skill, title FROM clean) GROUP BY 1")
+LOCATION_DEMAND_REPORT_SQL = with_clean(
+    "SELECT location, count(title) AS number_of_jobs FROM clean GROUP BY 1")
+COMPANY_DEMAND_REPORT_SQL = with_clean(
+    "SELECT company_name, count(title) AS number_of_jobs FROM clean GROUP BY 1")
+WORK_TYPE_REPORT_SQL = with_clean(
+    "SELECT work_type, work_time_type, count(title) AS number_of_jobs FROM clean GROUP BY 1, 2")
+
+
+def _top_sql(report_sql: str, key: str) -> str:
+    return (f"SELECT CAST(row_number() OVER (ORDER BY number_of_jobs DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank, "
+            f"{key}, number_of_jobs FROM ({report_sql}) ORDER BY number_of_jobs DESC, {key} ASC NULLS LAST LIMIT 20")
+
+
+TOP_SKILLS_SQL = _top_sql(SKILL_DEMAND_REPORT_SQL, "skill")
+TOP_LOCATIONS_SQL = _top_sql(LOCATION_DEMAND_REPORT_SQL, "location")
+TOP_COMPANIES_SQL = _top_sql(COMPANY_DEMAND_REPORT_SQL, "company_name")
+SALARY_BAND_DISTRIBUTION_SQL = with_clean("""
+SELECT salary_range, CAST(list_position(['<5M', '5M-12M', '12M-20M', '20M-27M', '>27M', 'Unknown'], salary_range) AS INTEGER)
+       AS band_order, count(*) AS number_of_jobs FROM clean GROUP BY 1 ORDER BY 2""")
+SALARY_BAND_BY_LOCATION_SQL = with_clean(
+    "SELECT location, salary_range, count(*) AS number_of_jobs FROM clean GROUP BY 1, 2")
+WORK_TYPE_BY_CATEGORY_SQL = with_clean("""
+SELECT category, work_type, number_of_jobs,
+       CASE WHEN sum(number_of_jobs) OVER (PARTITION BY category) <> 0
+            THEN number_of_jobs / sum(number_of_jobs) OVER (PARTITION BY category) END AS share
+FROM (SELECT category, work_type, count(title) AS number_of_jobs
+      FROM (SELECT unnest(category) AS category, work_type, title FROM clean) GROUP BY 1, 2)""")
+CITY_DEMAND_REPORT_SQL = with_clean(f"""
+SELECT city, count(*) AS postings, avg(salary_vnd) AS avg_salary_vnd
+FROM (SELECT {sql_ustrip("string_split(location, ',')[-1]")} AS city, salary_vnd FROM current) GROUP BY 1""")
+DISCLOSED_SALARY_SHARE_SQL = with_clean("""
+SELECT job_category, count(*) AS postings, count(salary_vnd) AS disclosed, count(salary_vnd) / count(*) AS share
+FROM current GROUP BY 1""")
+COMPANY_SALARY_REPORT_SQL = with_clean("""
+SELECT company_link, count(*) AS postings, count(salary_vnd) AS disclosed, avg(salary_vnd) AS avg_salary_vnd
+FROM current GROUP BY 1""")
+TITLE_DEMAND_REPORT_SQL = with_clean(f"""
+SELECT title_key, count(*) AS postings, avg(salary_vnd) AS avg_salary_vnd
+FROM (SELECT regexp_replace({sql_ustrip("lower(nfc_normalize(title))")}, '[\\s\\x{{00A0}}\\x{{2000}}-\\x{{200A}}\\x{{202F}}\\x{{3000}}]+', ' ', 'g')
+             AS title_key, salary_vnd FROM current WHERE title IS NOT NULL) GROUP BY 1""")
+KNOWLEDGE_GROUP_REPORT_SQL = with_clean(f"""
+SELECT g.term_group, count(*) AS postings, avg(salary_vnd) AS avg_salary_vnd
+FROM (SELECT DISTINCT posting_id, salary_vnd, g.term_group
+      FROM (SELECT posting_id, salary_vnd, unnest({sql_tags('knowledge', 'description')}) AS term FROM current) t
+      JOIN term_groups g ON g.term = t.term) g
+GROUP BY 1""")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE
 from jobsight.operators import tagging as T
-from jobsight.plans.inputs import current
+from jobsight.plans.inputs import current, sql_tags, with_clean
 from jobsight.sources.tables import TERM_GROUPS, VOCAB_TERMS, read_table
 
 
@@ -39,3 +39,27 @@ def label_knowledge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def term_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.term_hit_counts(_tagged(spark, base_dir), read_table(spark, base_dir, VOCAB_TERMS))
+
+
+# Reference SQL (DuckDB) of the tag jobs, over the `current` CTE.
+def _tag_sql(subject: str, out: str) -> str:
+    return with_clean(f"SELECT posting_id, {sql_tags(subject, 'description')} AS {out} FROM current")
+
+
+TAG_FRAMEWORKS_SQL = _tag_sql(FRAMEWORK, "frameworks")
+TAG_LANGUAGES_SQL = _tag_sql(LANGUAGE, "languages")
+TAG_KNOWLEDGE_SQL = _tag_sql(KNOWLEDGE, "knowledge")
+TAG_DESIGN_PATTERNS_SQL = _tag_sql(DESIGN_PATTERN, "design_patterns")
+LABEL_KNOWLEDGE_SQL = with_clean(f"""
+SELECT t.posting_id, t.term, g.term_group
+FROM (SELECT posting_id, unnest({sql_tags(KNOWLEDGE, 'description')}) AS term FROM current) t
+LEFT JOIN term_groups g ON g.term = t.term""")
+TERM_HIT_COUNTS_SQL = with_clean(f"""
+SELECT v.subject, v.position, trim(v.term) AS term, count(h.posting_id) AS postings
+FROM (SELECT DISTINCT subject, position, term FROM vocab_terms) v
+LEFT JOIN (SELECT posting_id, '{FRAMEWORK}' AS subject, unnest({sql_tags(FRAMEWORK, 'description')}) AS term FROM current
+           UNION ALL SELECT posting_id, '{LANGUAGE}', unnest({sql_tags(LANGUAGE, 'description')}) FROM current
+           UNION ALL SELECT posting_id, '{KNOWLEDGE}', unnest({sql_tags(KNOWLEDGE, 'description')}) FROM current
+           UNION ALL SELECT posting_id, '{DESIGN_PATTERN}', unnest({sql_tags(DESIGN_PATTERN, 'description')}) FROM current) h
+  ON h.subject = v.subject AND h.term = trim(v.term)
+GROUP BY 1, 2, 3""")
