@@ -42,9 +42,20 @@ def with_posting_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn("posting_id", posting_id(F.col("link"))).where(F.col("posting_id").isNotNull())
 
 
-def latest_first(crawl_time: Column) -> list[Column]:
-    """Order of crawls within one posting and day: latest parsed time first, then smaller link."""
-    return [crawl_time.desc_nulls_last(), F.col("link").asc(), F.col("title").asc_nulls_first()]
+# Fields that break remaining ties between crawls of one posting, day and time with the
+# same link, so the choice never depends on the order rows arrive in.
+TIE_BREAKERS = ["title", "location", "last_updated", "hirer", "company", "company_link", "company_location",
+                "description"]
+
+
+def latest_first(crawl_time: Column, columns: list[str] | None = None) -> list[Column]:
+    """Order of crawls within one posting and day: latest parsed time first, then smaller link,
+    then the first salary line and the other text fields."""
+    cols = TIE_BREAKERS if columns is None else [c for c in TIE_BREAKERS if c in columns]
+    order = [crawl_time.desc_nulls_last(), F.col("link").asc()]
+    if columns is None or "salary" in columns:
+        order.append(F.get(F.col("salary"), 0).asc_nulls_first())
+    return order + [F.col(c).asc_nulls_first() for c in cols]
 
 
 def latest_per_day(raw_with_id: DataFrame) -> DataFrame:

@@ -104,7 +104,10 @@ FROM (SELECT *, {SQL_POSTING_ID} AS posting_id, {SQL_CRAWL_TIME} AS crawl_time F
 LEFT JOIN currency_rates r ON r.currency = p.currency
 WHERE posting_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY source, job_category, year, month, day, posting_id
-                           ORDER BY crawl_time DESC NULLS LAST, link, title NULLS FIRST) = 1
+                           ORDER BY crawl_time DESC NULLS LAST, link, salary[1] NULLS FIRST, title NULLS FIRST,
+                                    location NULLS FIRST, last_updated NULLS FIRST, hirer NULLS FIRST,
+                                    company NULLS FIRST, company_link NULLS FIRST, company_location NULLS FIRST,
+                                    description NULLS FIRST) = 1
 """
 
 CURRENT_ROWS_SQL = """

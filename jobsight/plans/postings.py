@@ -62,7 +62,7 @@ def resolve_update_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_posting_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = with_posting_id(raw_postings(spark, base_dir).select(
         "link", "created_time", "title", "source", "job_category", "year", "month", "day"))
-    w = Window.partitionBy(*DAY_KEY).orderBy(*latest_first(F.col("_t")))
+    w = Window.partitionBy(*DAY_KEY).orderBy(*latest_first(F.col("_t"), raw.columns))
     kept = raw.withColumn("_t", parse_crawl_time(F.col("created_time"))) \
         .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return kept.select(*DAY_KEY, "link", "created_time", "title")
