@@ -12,18 +12,27 @@ _CRAWL_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 HOURS, DAYS, MONTHS, YEARS = "giờ", "ngày", "tháng", "năm"
 
 
+_STORED_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def _from_parts(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i).try_cast("int")
+
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*[part(i) for i in order]))
+
+
+def parse_stored_time(text: Column) -> Column:
+    """yyyy-MM-dd HH:mm:ss (the clean CSV layout) to timestamp_ntz; NULL when it does not parse."""
+    return _from_parts(text, _STORED_TIME, (1, 2, 3, 4, 5, 6))
+
+
 def parse_crawl_time(text: Column) -> Column:
     """dd-MM-yyyy HH:mm:ss to timestamp_ntz; NULL when it does not parse.
 
     Built from the parts, so the result never depends on the session time zone.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _CRAWL_TIME, i).try_cast("int")
-
-    return F.when(
-        text.rlike(_CRAWL_TIME),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6)),
-    )
+    return _from_parts(text, _CRAWL_TIME, (3, 2, 1, 4, 5, 6))
 
 
 def resolve_updated(phrase: Column, crawl_time: Column) -> Column:
