@@ -64,6 +64,14 @@ def salary_mid(min_salary: Column, max_salary: Column) -> Column:
     return (min_salary.cast("double") + max_salary.cast("double")) / 2
 
 
+def rate_lookup(rates: dict[str, float], currency: Column) -> Column:
+    """VND per unit of the currency, from a small literal map; NULL for an unknown currency."""
+    if not rates:
+        return F.lit(None).cast("double")
+    pairs = [x for code, rate in sorted(rates.items()) for x in (F.lit(code), F.lit(float(rate)))]
+    return F.try_element_at(F.create_map(*pairs), currency)
+
+
 def salary_vnd(mid: Column, vnd_rate: Column) -> Column:
     """Midpoint in dong; NULL unless the midpoint is positive (undisclosed or zero pay)."""
     return F.when(mid > 0, mid * vnd_rate)

@@ -36,6 +36,19 @@ def vocabulary(vocab_terms: DataFrame, subject: str) -> list[str]:
     return [r.term for r in rows if r.term is not None]
 
 
+def vocabularies(vocab_terms: DataFrame) -> dict[str, list[str]]:
+    """Every subject's terms in position order, read with one bounded collect."""
+    rows = collect_bounded(
+        vocab_terms.select("subject", "position", "term").dropDuplicates(["subject", "position"]),
+        4 * MAX_TERMS,
+    )
+    out: dict[str, list[tuple[int, str]]] = {}
+    for r in rows:
+        if r.term is not None and r.subject is not None:
+            out.setdefault(r.subject, []).append((r.position, r.term))
+    return {subject: [t for _, t in sorted(terms)] for subject, terms in out.items()}
+
+
 def tag_terms(text: Column, terms: list[str]) -> Column:
     """array<string> of the terms found in text; [] for NULL text or no hit.
 

@@ -1,8 +1,9 @@
 """Raw posting records to typed clean postings.
 
 One shuffle: the choice of the latest crawl per posting and day.  Everything
-else is a per-row projection of built-in expressions plus a broadcast lookup
-of the (fixed, size-checked) currency rates.
+else is a per-row projection of built-in expressions; the exchange rates and
+vocabularies are small parameter tables, read once with a bounded collect and
+turned into literals of the plan.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.ids import posting_id
-from jobsight.functions.salary import salary_band, salary_bounds, salary_mid, salary_vnd
-from jobsight.functions.tagging import FRAMEWORK, LANGUAGE, lowered, tag_terms, vocabulary
+from jobsight.functions.salary import rate_lookup, salary_band, salary_bounds, salary_mid, salary_vnd
+from jobsight.functions.tagging import (DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, lowered, tag_terms,
+                                        vocabularies)
 from jobsight.functions.text import split_part
 from jobsight.functions.times import parse_crawl_time, resolve_updated
-from jobsight.sources.tables import small_table
+from jobsight.sources.tables import collect_bounded
 
 PARTITION_KEYS = ["source", "job_category", "year", "month", "day"]
 DAY_KEY = PARTITION_KEYS + ["posting_id"]
@@ -43,69 +45,117 @@ def with_posting_id(raw: DataFrame) -> DataFrame:
 
 
 # Fields that break remaining ties between crawls of one posting, day and time with the
-# same link, so the choice never depends on the order rows arrive in.
-TIE_BREAKERS = ["title", "location", "last_updated", "hirer", "company", "company_link", "company_location",
-                "description"]
+# same link, so the choice never depends on the order rows arrive in.  The description
+# takes part through its digest, so the text itself never has to cross a shuffle.
+TIE_BREAKERS = ["title", "location", "last_updated", "hirer", "company", "company_link", "company_location"]
+DESCRIPTION_DIGEST = "_description_md5"
+DAILY_ORDER = "_daily_order"
 
 
 def latest_first(crawl_time: Column, columns: list[str] | None = None) -> list[Column]:
     """Order of crawls within one posting and day: latest parsed time first, then smaller link,
-    then the first salary line and the other text fields."""
+    then the first salary line, the other text fields and the description digest."""
     cols = TIE_BREAKERS if columns is None else [c for c in TIE_BREAKERS if c in columns]
     order = [crawl_time.desc_nulls_last(), F.col("link").asc()]
     if columns is None or "salary" in columns:
         order.append(F.get(F.col("salary"), 0).asc_nulls_first())
-    return order + [F.col(c).asc_nulls_first() for c in cols]
+    order += [F.col(c).asc_nulls_first() for c in cols]
+    if columns is None or DESCRIPTION_DIGEST in columns:
+        order.append(F.col(DESCRIPTION_DIGEST).asc_nulls_first())
+    return order
 
 
-def latest_per_day(raw_with_id: DataFrame) -> DataFrame:
-    """Keeps the last crawl per source, job category, run date and posting id.
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds of a timestamp_ntz since 1970-01-01, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def daily_order_key(crawl_time: Column) -> Column:
+    """The order of latest_first as one struct whose smallest value wins (struct fields compare
+    in order, NULL first), so it can be stored with a row and compared again later."""
+    return F.struct(crawl_time.isNull().alias("no_time"), (-micros_since_epoch(crawl_time)).alias("age"),
+                    F.col("link"), F.get(F.col("salary"), 0).alias("salary_line"),
+                    *[F.col(c) for c in TIE_BREAKERS], F.col(DESCRIPTION_DIGEST))
+
+
+def currency_rates(rates: DataFrame) -> dict[str, float]:
+    """The (small, bounded) exchange-rate table as a dict; it becomes a literal map in the plan."""
+    rows = collect_bounded(rates.select("currency", "vnd_rate"), MAX_RATES)
+    return {r.currency: r.vnd_rate for r in rows if r.currency is not None and r.vnd_rate is not None}
 
-    Uses row_number = 1, which Spark plans with a partial per-partition limit
-    before the shuffle, so repeated crawls do not all cross the network.
-    """
-    crawl_time = parse_crawl_time(F.col("created_time"))
-    w = Window.partitionBy(*DAY_KEY).orderBy(*latest_first(F.col("_crawl_time")))
-    return (raw_with_id.withColumn("_crawl_time", crawl_time)
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn"))
 
+MAX_RATES = 1_000
 
-def salary_columns(first_line: Column, rates: DataFrame, df: DataFrame) -> DataFrame:
+
+def salary_columns(first_line: Column, rates: dict[str, float], df: DataFrame) -> DataFrame:
     """Adds min/max salary, currency, VND midpoint and band from the first salary line."""
-    rates = small_table(rates.select("currency", "vnd_rate"), 1_000)
     parsed = df.withColumn("_pay", salary_bounds(first_line))
     parsed = parsed.select("*", "_pay.min_salary", "_pay.max_salary", "_pay.currency").drop("_pay")
-    joined = parsed.join(rates, on="currency", how="left")
     mid = salary_mid(F.col("min_salary"), F.col("max_salary"))
-    vnd = salary_vnd(mid, F.col("vnd_rate"))
-    return joined.withColumn("salary_vnd", vnd).withColumn("salary_range", salary_band(F.col("salary_vnd"))) \
-        .drop("vnd_rate")
+    vnd = salary_vnd(mid, rate_lookup(rates, F.col("currency")))
+    return parsed.withColumn("salary_vnd", vnd).withColumn("salary_range", salary_band(F.col("salary_vnd")))
 
 
-def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,
-               keep_description: bool = False) -> DataFrame:
-    """Typed clean postings, one per posting, crawl and day (see CLEAN_COLUMNS)."""
-    frameworks = vocabulary(vocab_terms, FRAMEWORK)
-    languages = vocabulary(vocab_terms, LANGUAGE)
-    latest = latest_per_day(with_posting_id(raw.select(*RAW_COLUMNS)))
-    with_pay = salary_columns(F.get(F.col("salary"), 0), rates, latest)
+# Tag lists of every vocabulary subject, as the tag jobs name them.
+ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "knowledge",
+                   DESIGN_PATTERN: "design_patterns"}
+
+
+def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, list[str]],
+                     keep_description: bool = False, all_tags: bool = False) -> DataFrame:
+    """Every raw record with a posting id as a clean row, plus its daily order key (DAILY_ORDER).
+
+    Purely per-row: no shuffle.  The batch clean and the streaming clean both
+    choose among these rows with choose_daily.
+    """
     low = lowered(F.col("description"))
-    out = with_pay.select(
+    tag_cols = [tag_terms(low, vocab.get(FRAMEWORK, [])).alias("framework"),
+                tag_terms(low, vocab.get(LANGUAGE, [])).alias("language")]
+    if all_tags:
+        tag_cols += [tag_terms(low, vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s]) for s in (KNOWLEDGE, DESIGN_PATTERN)]
+    rows = with_posting_id(raw.select(*RAW_COLUMNS)).select(
+        "*", *tag_cols, F.md5(F.col("description")).alias(DESCRIPTION_DIGEST),
+        parse_crawl_time(F.col("created_time")).alias("_crawl_time"))
+    if all_tags:
+        rows = rows.withColumn("frameworks", F.col("framework")).withColumn("languages", F.col("language"))
+    rows = rows.withColumn(DAILY_ORDER, daily_order_key(F.col("_crawl_time")))
+    rows = salary_columns(F.get(F.col("salary"), 0), rates, rows)
+    out = rows.select(
         "*",
         split_part(F.col("location"), DOT, 0).alias("_place"),
         split_part(F.col("location"), DOT, 1).alias("work_type"),
         split_part(F.col("location"), DOT, 2).alias("work_time_type"),
         split_part(F.col("company"), DOT, 1).alias("company_name"),
-        F.col("_crawl_time").alias("_created"),
         resolve_updated(F.col("last_updated"), F.col("_crawl_time")).alias("_updated"),
-        tag_terms(low, frameworks).alias("framework"),
-        tag_terms(low, languages).alias("language"),
     )
     out = (out.drop("location", "last_updated", "created_time")
            .withColumnRenamed("_place", "location")
-           .withColumnRenamed("_created", "created_time")
+           .withColumnRenamed("_crawl_time", "created_time")
            .withColumnRenamed("_updated", "last_updated"))
-    cols = CLEAN_COLUMNS + (["description"] if keep_description else [])
-    return out.select(*cols)
+    extra = (["description"] if keep_description else []) + (list(ALL_TAG_COLUMNS.values()) if all_tags else [])
+    return out.select(*CLEAN_COLUMNS, *extra, DAILY_ORDER)
+
+
+def choose_daily(candidates: DataFrame) -> DataFrame:
+    """Keeps the row with the smallest DAILY_ORDER per source, job category, run date and posting.
+
+    row_number = 1 plans with a partial per-partition limit before the shuffle
+    (WindowGroupLimit), so repeated crawls of one posting do not all cross the
+    network.
+    """
+    w = Window.partitionBy(*DAY_KEY).orderBy(F.col(DAILY_ORDER))
+    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,
+               keep_description: bool = False, all_tags: bool = False) -> DataFrame:
+    """Typed clean postings, one per posting, crawl and day (see CLEAN_COLUMNS).
+
+    Descriptions are tagged on the map side, before the one shuffle (the daily
+    choice of crawl); unless keep_description, only their tags and a digest
+    for tie-breaking cross it.  all_tags adds the tag list of every subject
+    (ALL_TAG_COLUMNS), for jobs that report on all four vocabularies.
+    """
+    candidates = clean_candidates(raw, currency_rates(rates), vocabularies(vocab_terms),
+                                  keep_description=keep_description, all_tags=all_tags)
+    return choose_daily(candidates).drop(DAILY_ORDER)

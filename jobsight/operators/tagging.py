@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.tagging import (DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, MAX_TERMS,
-                                        lowered, tag_terms, vocabulary)
+                                        lowered, tag_terms, vocabularies)
 from jobsight.functions.text import ustrip
 from jobsight.sources.tables import small_table
 
@@ -23,10 +23,10 @@ def tag_postings(df: DataFrame, vocab_terms: DataFrame, subjects: list[str] | No
                  text_col: str = "description") -> DataFrame:
     """Adds one tag array per subject; the text is lower-cased once for all terms."""
     subjects = subjects or list(TAG_COLUMNS)
-    tagged = df.withColumn("_low", lowered(F.col(text_col)))
-    for subject in subjects:
-        tagged = tagged.withColumn(TAG_COLUMNS[subject], tag_terms(F.col("_low"), vocabulary(vocab_terms, subject)))
-    return tagged.drop("_low")
+    vocab = vocabularies(vocab_terms)
+    low = lowered(F.col(text_col))
+    return df.select("*", *[tag_terms(low, vocab.get(subject, [])).alias(TAG_COLUMNS[subject])
+                            for subject in subjects])
 
 
 def label_knowledge(tagged: DataFrame, term_groups: DataFrame) -> DataFrame:

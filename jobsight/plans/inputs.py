@@ -13,15 +13,16 @@ def raw_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_POSTINGS)
 
 
-def clean(spark: SparkSession, base_dir: str, keep_description: bool = False) -> DataFrame:
+def clean(spark: SparkSession, base_dir: str, keep_description: bool = False, all_tags: bool = False) -> DataFrame:
     """Clean rows of every run date in the data set."""
     return clean_rows(raw_postings(spark, base_dir), read_table(spark, base_dir, CURRENCY_RATES),
-                      read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description)
+                      read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description,
+                      all_tags=all_tags)
 
 
-def current(spark: SparkSession, base_dir: str, keep_description: bool = False) -> DataFrame:
-    """Current postings with every clean column (and the description when asked)."""
-    return current_rows(clean(spark, base_dir, keep_description=keep_description))
+def current(spark: SparkSession, base_dir: str, keep_description: bool = False, all_tags: bool = False) -> DataFrame:
+    """Current postings with every clean column (and the description or all tag lists when asked)."""
+    return current_rows(clean(spark, base_dir, keep_description=keep_description, all_tags=all_tags))
 
 
 # ---------------------------------------------------------------------------
@@ -107,7 +108,7 @@ QUALIFY row_number() OVER (PARTITION BY source, job_category, year, month, day,
                            ORDER BY crawl_time DESC NULLS LAST, link, salary[1] NULLS FIRST, title NULLS FIRST,
                                     location NULLS FIRST, last_updated NULLS FIRST, hirer NULLS FIRST,
                                     company NULLS FIRST, company_link NULLS FIRST, company_location NULLS FIRST,
-                                    description NULLS FIRST) = 1
+                                    md5(description) NULLS FIRST) = 1
 """
 
 CURRENT_ROWS_SQL = """

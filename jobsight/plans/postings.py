@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.ids import posting_id
-from jobsight.functions.salary import salary_band, salary_bounds, salary_mid, salary_vnd
+from jobsight.functions.salary import rate_lookup, salary_band, salary_bounds, salary_mid, salary_vnd
 from jobsight.functions.text import split_part
 from jobsight.functions.times import parse_crawl_time, resolve_updated
 from jobsight.operators import history as H
 from jobsight.operators import stats as S
-from jobsight.operators.cleaning import DAY_KEY, DOT, latest_first, with_posting_id
+from jobsight.operators.cleaning import DAY_KEY, DOT, currency_rates, latest_first, with_posting_id
 from jobsight.operators.current import current_postings
 from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, current, raw_postings, sql_part,
                                      sql_salary, sql_updated, with_clean)
-from jobsight.sources.tables import CURRENCY_RATES, read_table, small_table
+from jobsight.sources.tables import CURRENCY_RATES, read_table
 
 
 def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def parse_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = raw_postings(spark, base_dir).select(F.get(F.col("salary"), 0).alias("salary_line")).distinct()
     parsed = lines.withColumn("_pay", salary_bounds(F.col("salary_line"))) \
         .select("salary_line", "_pay.*")
-    rates = small_table(read_table(spark, base_dir, CURRENCY_RATES).select("currency", "vnd_rate"), 1_000)
-    out = parsed.join(rates, "currency", "left")
+    rates = currency_rates(read_table(spark, base_dir, CURRENCY_RATES))
     mid = salary_mid(F.col("min_salary"), F.col("max_salary"))
-    out = out.withColumn("salary_mid", mid).withColumn("salary_vnd", salary_vnd(mid, F.col("vnd_rate")))
+    out = parsed.withColumn("salary_mid", mid) \
+        .withColumn("salary_vnd", salary_vnd(mid, rate_lookup(rates, F.col("currency"))))
     out = out.withColumn("salary_range", salary_band(F.col("salary_vnd")))
     return out.select("salary_line", "min_salary", "max_salary", "currency", "salary_mid", "salary_vnd", "salary_range")
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import reports as R
-from jobsight.operators.tagging import tag_postings
 from jobsight.plans.inputs import clean, current, sql_tags, sql_ustrip, with_clean
-from jobsight.sources.tables import VOCAB_TERMS, read_table
+from jobsight.sources.tables import read_table
 
 
 def category_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +102,7 @@ def title_demand_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from jobsight.operators.tagging import knowledge_groups
     from jobsight.sources.tables import TERM_GROUPS
-    tagged = tag_postings(current(spark, base_dir, keep_description=True),
-                          read_table(spark, base_dir, VOCAB_TERMS))
+    tagged = current(spark, base_dir, all_tags=True)
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
 
 

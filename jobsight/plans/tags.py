@@ -4,35 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from jobsight.functions.mentions import pay_mentions
 from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE
 from jobsight.operators import tagging as T
 from jobsight.plans.inputs import current, sql_tags, with_clean
 from jobsight.sources.tables import TERM_GROUPS, VOCAB_TERMS, read_table
 
 
-def _tagged(spark: SparkSession, base_dir: str, subjects: list[str] | None = None) -> DataFrame:
-    cur = current(spark, base_dir, keep_description=True)
-    return T.tag_postings(cur, read_table(spark, base_dir, VOCAB_TERMS), subjects)
+def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current postings with the tag list of every subject (tagged before any shuffle)."""
+    return current(spark, base_dir, all_tags=True)
 
 
 def tag_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir, [FRAMEWORK]).select("posting_id", "frameworks")
+    return _tagged(spark, base_dir).select("posting_id", "frameworks")
 
 
 def tag_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir, [LANGUAGE]).select("posting_id", "languages")
+    return _tagged(spark, base_dir).select("posting_id", "languages")
 
 
 def tag_knowledge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir, [KNOWLEDGE]).select("posting_id", "knowledge")
+    return _tagged(spark, base_dir).select("posting_id", "knowledge")
 
 
 def tag_design_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir, [DESIGN_PATTERN]).select("posting_id", "design_patterns")
+    return _tagged(spark, base_dir).select("posting_id", "design_patterns")
 
 
 def label_knowledge(spark: SparkSession, base_dir: str) -> DataFrame:
-    tagged = _tagged(spark, base_dir, [KNOWLEDGE])
+    tagged = _tagged(spark, base_dir)
     return T.label_knowledge(tagged, read_table(spark, base_dir, TERM_GROUPS)) \
         .select("posting_id", "term", "term_group")
 
@@ -41,6 +44,18 @@ def term_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.term_hit_counts(_tagged(spark, base_dir), read_table(spark, base_dir, VOCAB_TERMS))
 
 
+def salary_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(posting_id, kind, mention): pay amounts written in current postings' descriptions.
+
+    Every match of every kind is a row, in text order within a kind; a posting
+    without mentions gives no row.  Purely per-row work: no shuffle beyond the
+    choice of current postings.
+    """
+    cur = current(spark, base_dir, keep_description=True).select("posting_id", "description")
+    found = cur.select("posting_id", F.posexplode(pay_mentions(F.col("description"))).alias("n", "m"))
+    return found.select("posting_id", F.col("m.kind").alias("kind"), F.col("m.mention").alias("mention"))
+
+
 # Reference SQL (DuckDB) of the tag jobs, over the `current` CTE.
 def _tag_sql(subject: str, out: str) -> str:
     return with_clean(f"SELECT posting_id, {sql_tags(subject, 'description')} AS {out} FROM current")

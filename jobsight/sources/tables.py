@@ -22,9 +22,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the crawl; the others are small parameter tables.
+GROWING = {RAW_POSTINGS, JOB_PAGES, LISTING_PAGES, LINK_FILES}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_small_scan(df) if name in GROWING else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with one row group is read by one task, and the per-row work
+    after it (page parsing, tagging, regexes) would run on one core.  A large
+    table already yields many partitions and is returned unchanged, so no
+    shuffle is added where the scan is parallel by itself.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:

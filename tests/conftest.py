@@ -26,12 +26,11 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", conf={"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a private folder serves as the shared checkpoint folder.
-        folder = tempfile.mkdtemp(prefix="jobsight-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Tests run on one machine, so a private folder serves as the shared checkpoint folder.
+    folder = tempfile.mkdtemp(prefix="jobsight-test-")
+    session = build_session("local[8]", conf={"spark.sql.shuffle.partitions": "8",
+                                              "spark.driver.memory": "8g",
+                                              "spark.checkpoint.dir": folder})
     yield session
 
 
