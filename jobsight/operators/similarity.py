@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import text_key
 
-ZERO = F.lit(0).cast("bigint")
-
-
 def _xor_all(values: Column) -> Column:
-    return F.aggregate(values, ZERO, lambda acc, x: acc.bitwiseXOR(x))
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseXOR(x))
 
 
 def repost_pairs(current: DataFrame) -> DataFrame:
