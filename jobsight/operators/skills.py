@@ -59,66 +59,72 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Iterative jobs cut their lineage with a reliable checkpoint this often; in between,
+# each round's plan refers to the previous round exactly once, so it grows linearly.
+CHECKPOINT_EVERY = 5
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) with component = the smallest vertex of its connected component.
 
-    Min-label propagation over the undirected edge list; stops when no label
-    changes.  Each round is one join and one aggregation.
+    Min-label propagation over the undirected edge list plus a self loop per
+    vertex; stops when no label changes.  Each round is one join and one
+    aggregation (map-side partial minimum), so a hub vertex is not gathered
+    into one task.
     """
-    und = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"),
-                                                                           F.col("src").alias("dst")))
-    und = und.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label"))
-    try:
-        for round_no in range(max_rounds):
-            offered = und.join(labels, und.src == labels.vertex).select(F.col("dst").alias("vertex"), "label")
-            new = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-            new = _checkpointed(new) if round_no % 5 == 4 else new.persist(StorageLevel.MEMORY_AND_DISK)
-            changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex") \
-                .where(F.col("label") != F.col("_old")).limit(1).count()
-            labels = new
-            if changed == 0:
-                break
-        else:
-            raise RuntimeError("connected components did not converge")
-    finally:
-        und.unpersist()
+    und = (edges.select("src", "dst")
+           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+           .unionByName(vertices.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))))
+    und = _checkpointed(und)
+    labels = _checkpointed(vertices.select("vertex", F.col("vertex").alias("label")))
+    for round_no in range(max_rounds):
+        new = (und.join(labels, und.src == labels.vertex).groupBy(F.col("dst").alias("vertex"))
+               .agg(F.min("label").alias("label")))
+        new = _checkpointed(new) if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else \
+            new.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex") \
+            .where(F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("connected components did not converge")
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_rounds: int = 1000) -> DataFrame:
     """(vertex, rank) of weighted PageRank on an undirected graph; ranks sum to 1.
 
     A vertex passes its rank to neighbours in proportion to edge weight;
     vertices without edges spread theirs evenly; teleport is uniform.  Power
-    iteration until the L1 change falls below tol.
+    iteration until the L1 change between rounds falls below tol (the error of
+    the result is then below tol * damping / (1 - damping)).
     """
     und = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = und.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    n = vertices.count()
+    links = _checkpointed(und.join(out_w, "src")
+                          .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")))
     has_out = out_w.select(F.col("src").alias("vertex"), F.lit(True).alias("_has_out"))
-    ranks = vertices.select("vertex", F.lit(1.0 / n).alias("rank")).join(has_out, "vertex", "left") \
-        .select("vertex", "rank", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
-    ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for round_no in range(max_rounds):
-            dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-            flow = links.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src") \
-                .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-            base = (1.0 - damping) / n
-            new = ranks.select("vertex", "has_out", F.col("rank").alias("_old")).join(flow, "vertex", "left") \
-                .select("vertex", "has_out", "_old",
-                        (F.lit(base) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling.scalar() / n)).alias("rank"))
-            new = _checkpointed(new) if round_no % 10 == 9 else new.persist(StorageLevel.MEMORY_AND_DISK)
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks.unpersist()
-            ranks = new.drop("_old")
-            if delta < tol:
-                break
-    finally:
-        links.unpersist()
+    nodes = _checkpointed(vertices.select("vertex").join(has_out, "vertex", "left")
+                          .select("vertex", F.coalesce("_has_out", F.lit(False)).alias("has_out")))
+    n = nodes.count()
+    ranks = _checkpointed(nodes.select("vertex", "has_out", F.lit(1.0 / n).alias("rank")))
+    for round_no in range(max_rounds):
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        flow = (links.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
+        base = (1.0 - damping) / n + damping * dangling / n
+        new = nodes.join(flow, "vertex", "left").select(
+            "vertex", "has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+        new = _checkpointed(new) if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else \
+            new.persist(StorageLevel.MEMORY_AND_DISK)
+        delta = new.join(ranks.select("vertex", F.col("rank").alias("_old")), "vertex") \
+            .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ranks.unpersist()
+        ranks = new
+        if delta < tol:
+            break
     return ranks.select("vertex", "rank")
