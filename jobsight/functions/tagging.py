@@ -49,17 +49,22 @@ def vocabularies(vocab_terms: DataFrame) -> dict[str, list[str]]:
     return {subject: [t for _, t in sorted(terms)] for subject, terms in out.items()}
 
 
-def tag_terms(text: Column, terms: list[str]) -> Column:
-    """array<string> of the terms found in text; [] for NULL text or no hit.
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding value exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    `text` should already be lower-cased (see `lowered`), so one lower() serves
-    every term and every subject.
+
+def tag_terms(text_column: str, terms: list[str]) -> Column:
+    """array<string> of the terms found in the named text column; [] for NULL text or no hit.
+
+    The column is lower-cased once per row (shared by every term and, through
+    common-subexpression elimination, by every subject of one projection).  The
+    expression is handed to Spark as one SQL text, so a long vocabulary costs one
+    call to build instead of one per term.
     """
     if not terms:
         return F.array().cast("array<string>")
-    hits = [F.when(text.contains(F.lit(t.lower())), F.lit(t.strip())) for t in terms]
-    return F.array_distinct(F.array_compact(F.array(*hits)))
-
-
-def lowered(text: Column) -> Column:
-    return F.lower(text)
+    low = f"lower(`{text_column}`)"
+    hits = ", ".join(f"CASE WHEN contains({low}, {sql_string(t.lower())}) THEN {sql_string(t.strip())} END"
+                     for t in terms)
+    return F.expr(f"array_distinct(array_compact(array({hits})))")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.ids import posting_id
 from jobsight.functions.salary import rate_lookup, salary_band, salary_bounds, salary_mid, salary_vnd
-from jobsight.functions.tagging import (DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, lowered, tag_terms,
-                                        vocabularies)
+from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, tag_terms, vocabularies
 from jobsight.functions.text import split_part
 from jobsight.functions.times import parse_crawl_time, resolve_updated
 from jobsight.sources.tables import collect_bounded
@@ -87,15 +86,6 @@ def currency_rates(rates: DataFrame) -> dict[str, float]:
 MAX_RATES = 1_000
 
 
-def salary_columns(first_line: Column, rates: dict[str, float], df: DataFrame) -> DataFrame:
-    """Adds min/max salary, currency, VND midpoint and band from the first salary line."""
-    parsed = df.withColumn("_pay", salary_bounds(first_line))
-    parsed = parsed.select("*", "_pay.min_salary", "_pay.max_salary", "_pay.currency").drop("_pay")
-    mid = salary_mid(F.col("min_salary"), F.col("max_salary"))
-    vnd = salary_vnd(mid, rate_lookup(rates, F.col("currency")))
-    return parsed.withColumn("salary_vnd", vnd).withColumn("salary_range", salary_band(F.col("salary_vnd")))
-
-
 # Tag lists of every vocabulary subject, as the tag jobs name them.
 ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "knowledge",
                    DESIGN_PATTERN: "design_patterns"}
@@ -106,34 +96,35 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
     """Every raw record with a posting id as a clean row, plus its daily order key (DAILY_ORDER).
 
     Purely per-row: no shuffle.  The batch clean and the streaming clean both
-    choose among these rows with choose_daily.
+    choose among these rows with choose_daily.  Two projections in all, so the
+    plan stays small to analyse.
     """
-    low = lowered(F.col("description"))
-    tag_cols = [tag_terms(low, vocab.get(FRAMEWORK, [])).alias("framework"),
-                tag_terms(low, vocab.get(LANGUAGE, [])).alias("language")]
+    tag_cols = [tag_terms("description", vocab.get(FRAMEWORK, [])).alias("framework"),
+                tag_terms("description", vocab.get(LANGUAGE, [])).alias("language")]
     if all_tags:
-        tag_cols += [tag_terms(low, vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s]) for s in (KNOWLEDGE, DESIGN_PATTERN)]
+        tag_cols += [tag_terms("description", vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s])
+                     for s in (KNOWLEDGE, DESIGN_PATTERN)]
     rows = with_posting_id(raw.select(*RAW_COLUMNS)).select(
         "*", *tag_cols, F.md5(F.col("description")).alias(DESCRIPTION_DIGEST),
-        parse_crawl_time(F.col("created_time")).alias("_crawl_time"))
+        parse_crawl_time(F.col("created_time")).alias("_crawl_time"),
+        salary_bounds(F.get(F.col("salary"), 0)).alias("_pay"))
+    pay = F.col("_pay")
+    vnd = salary_vnd(salary_mid(pay["min_salary"], pay["max_salary"]), rate_lookup(rates, pay["currency"]))
+    computed = {
+        "min_salary": pay["min_salary"], "max_salary": pay["max_salary"], "currency": pay["currency"],
+        "salary_vnd": vnd, "salary_range": salary_band(vnd),
+        "location": split_part(F.col("location"), DOT, 0),
+        "work_type": split_part(F.col("location"), DOT, 1),
+        "work_time_type": split_part(F.col("location"), DOT, 2),
+        "company_name": split_part(F.col("company"), DOT, 1),
+        "created_time": F.col("_crawl_time"),
+        "last_updated": resolve_updated(F.col("last_updated"), F.col("_crawl_time")),
+    }
     if all_tags:
-        rows = rows.withColumn("frameworks", F.col("framework")).withColumn("languages", F.col("language"))
-    rows = rows.withColumn(DAILY_ORDER, daily_order_key(F.col("_crawl_time")))
-    rows = salary_columns(F.get(F.col("salary"), 0), rates, rows)
-    out = rows.select(
-        "*",
-        split_part(F.col("location"), DOT, 0).alias("_place"),
-        split_part(F.col("location"), DOT, 1).alias("work_type"),
-        split_part(F.col("location"), DOT, 2).alias("work_time_type"),
-        split_part(F.col("company"), DOT, 1).alias("company_name"),
-        resolve_updated(F.col("last_updated"), F.col("_crawl_time")).alias("_updated"),
-    )
-    out = (out.drop("location", "last_updated", "created_time")
-           .withColumnRenamed("_place", "location")
-           .withColumnRenamed("_crawl_time", "created_time")
-           .withColumnRenamed("_updated", "last_updated"))
+        computed.update(frameworks=F.col("framework"), languages=F.col("language"))
     extra = (["description"] if keep_description else []) + (list(ALL_TAG_COLUMNS.values()) if all_tags else [])
-    return out.select(*CLEAN_COLUMNS, *extra, DAILY_ORDER)
+    return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS + extra],
+                       daily_order_key(F.col("_crawl_time")).alias(DAILY_ORDER))
 
 
 def choose_daily(candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.tagging import (DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, MAX_TERMS,
-                                        lowered, tag_terms, vocabularies)
+                                        tag_terms, vocabularies)
 from jobsight.functions.text import ustrip
 from jobsight.sources.tables import small_table
 
@@ -24,8 +24,7 @@ def tag_postings(df: DataFrame, vocab_terms: DataFrame, subjects: list[str] | No
     """Adds one tag array per subject; the text is lower-cased once for all terms."""
     subjects = subjects or list(TAG_COLUMNS)
     vocab = vocabularies(vocab_terms)
-    low = lowered(F.col(text_col))
-    return df.select("*", *[tag_terms(low, vocab.get(subject, [])).alias(TAG_COLUMNS[subject])
+    return df.select("*", *[tag_terms(text_col, vocab.get(subject, [])).alias(TAG_COLUMNS[subject])
                             for subject in subjects])
 
 
