@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators.current import micros_since_epoch
+from jobsight.sources.upsert import merge_and_rebuild, posting_bucket
 
 TRACKED_FIELDS = ["title", "min_salary", "max_salary", "currency"]
 
@@ -106,3 +107,22 @@ def freshness(current: DataFrame) -> DataFrame:
     return cur.groupBy("job_category").agg(
         F.count(F.lit(1)).alias("postings"), F.avg("_age").alias("avg_age_days"),
         F.avg(F.when(F.col("_age") >= 30, 1.0).otherwise(0.0)).alias("stale_share"))
+
+
+def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> None:
+    """Merges clean rows of new run dates into the versioned history at table_path.
+
+    A crawl that arrives late can fall between crawls already merged, so the
+    versions of every touched posting are rebuilt from all its crawls (kept at
+    state_path, by posting bucket): the version that a new crawl supersedes is
+    closed, and merging run dates one by one equals one pass over all of them.
+    """
+    crawls = _crawls(clean)
+    key = ["source", "job_category", "year", "month", "day", "posting_id"]
+    merge_and_rebuild(crawls, state_path, table_path, key,
+                      lambda state: versions(state.drop("bucket")).withColumn("bucket", posting_bucket(n_buckets)),
+                      n_buckets)
+
+
+def read_history(spark, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop("bucket")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsight.functions.ids import posting_id
 from jobsight.functions.times import parse_crawl_time
-from jobsight.streaming.merge import merge_partitions
+from jobsight.sources.upsert import merge_partitions
 
 KEY = ["job_category", "hour", "posting_id"]
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsight.functions.page_fields import DetailLayout
 from jobsight.plans.layers import ingest
-from jobsight.streaming.merge import path_exists, touch
+from jobsight.sources.upsert import path_exists, touch
 
 
 def ingest_stream(pages: DataFrame, root: str, checkpoint: str, layout: DetailLayout = DetailLayout(),
