@@ -69,12 +69,17 @@ def micros_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def daily_order_key(crawl_time: Column) -> Column:
+def daily_order_key(crawl_time: Column, with_digest: bool = True) -> Column:
     """The order of latest_first as one struct whose smallest value wins (struct fields compare
-    in order, NULL first), so it can be stored with a row and compared again later."""
+    in order, NULL first), so it can be stored with a row and compared again later.
+
+    Without the digest, crawls that tie on every other field are interchangeable
+    for every column but the description and its tags, so jobs that use neither
+    leave it out and never read the description."""
+    digest = [F.col(DESCRIPTION_DIGEST)] if with_digest else []
     return F.struct(crawl_time.isNull().alias("no_time"), (-micros_since_epoch(crawl_time)).alias("age"),
                     F.col("link"), F.get(F.col("salary"), 0).alias("salary_line"),
-                    *[F.col(c) for c in TIE_BREAKERS], F.col(DESCRIPTION_DIGEST))
+                    *[F.col(c) for c in TIE_BREAKERS], *digest)
 
 
 def currency_rates(rates: DataFrame) -> dict[str, float]:
@@ -92,20 +97,25 @@ ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "k
 
 
 def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, list[str]],
-                     keep_description: bool = False, all_tags: bool = False) -> DataFrame:
+                     keep_description: bool = False, all_tags: bool = False, tags: bool = True) -> DataFrame:
     """Every raw record with a posting id as a clean row, plus its daily order key (DAILY_ORDER).
 
     Purely per-row: no shuffle.  The batch clean and the streaming clean both
     choose among these rows with choose_daily.  Two projections in all, so the
-    plan stays small to analyse.
+    plan stays small to analyse.  tags=False leaves out the framework and
+    language lists (and with them every read of the description), for jobs
+    that need neither.
     """
+    tags = tags or all_tags
     tag_cols = [tag_terms("description", vocab.get(FRAMEWORK, [])).alias("framework"),
-                tag_terms("description", vocab.get(LANGUAGE, [])).alias("language")]
+                tag_terms("description", vocab.get(LANGUAGE, [])).alias("language")] if tags else []
     if all_tags:
         tag_cols += [tag_terms("description", vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s])
                      for s in (KNOWLEDGE, DESIGN_PATTERN)]
+    with_digest = tags or keep_description
+    digest = [F.md5(F.col("description")).alias(DESCRIPTION_DIGEST)] if with_digest else []
     rows = with_posting_id(raw.select(*RAW_COLUMNS)).select(
-        "*", *tag_cols, F.md5(F.col("description")).alias(DESCRIPTION_DIGEST),
+        "*", *tag_cols, *digest,
         parse_crawl_time(F.col("created_time")).alias("_crawl_time"),
         salary_bounds(F.get(F.col("salary"), 0)).alias("_pay"))
     pay = F.col("_pay")
@@ -123,8 +133,9 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
     if all_tags:
         computed.update(frameworks=F.col("framework"), languages=F.col("language"))
     extra = (["description"] if keep_description else []) + (list(ALL_TAG_COLUMNS.values()) if all_tags else [])
-    return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS + extra],
-                       daily_order_key(F.col("_crawl_time")).alias(DAILY_ORDER))
+    columns = [c for c in CLEAN_COLUMNS if tags or c not in ("framework", "language")] + extra
+    return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in columns],
+                       daily_order_key(F.col("_crawl_time"), with_digest).alias(DAILY_ORDER))
 
 
 def choose_daily(candidates: DataFrame) -> DataFrame:
@@ -139,14 +150,16 @@ def choose_daily(candidates: DataFrame) -> DataFrame:
 
 
 def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,
-               keep_description: bool = False, all_tags: bool = False) -> DataFrame:
+               keep_description: bool = False, all_tags: bool = False, tags: bool = True) -> DataFrame:
     """Typed clean postings, one per posting, crawl and day (see CLEAN_COLUMNS).
 
     Descriptions are tagged on the map side, before the one shuffle (the daily
     choice of crawl); unless keep_description, only their tags and a digest
     for tie-breaking cross it.  all_tags adds the tag list of every subject
-    (ALL_TAG_COLUMNS), for jobs that report on all four vocabularies.
+    (ALL_TAG_COLUMNS), for jobs that report on all four vocabularies; tags=False
+    leaves out framework and language (see clean_candidates).
     """
-    candidates = clean_candidates(raw, currency_rates(rates), vocabularies(vocab_terms),
-                                  keep_description=keep_description, all_tags=all_tags)
+    vocab = vocabularies(vocab_terms) if (tags or all_tags) else {}
+    candidates = clean_candidates(raw, currency_rates(rates), vocab,
+                                  keep_description=keep_description, all_tags=all_tags, tags=tags)
     return choose_daily(candidates).drop(DAILY_ORDER)

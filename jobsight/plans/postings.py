@@ -20,7 +20,7 @@ from jobsight.sources.tables import CURRENCY_RATES, read_table
 
 def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed clean postings, one per posting, crawl and day."""
-    return clean(spark, base_dir)
+    return clean(spark, base_dir, tags=True)
 
 
 def upsert_current_postings(spark: SparkSession, base_dir: str) -> DataFrame:

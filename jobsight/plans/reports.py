@@ -29,12 +29,12 @@ def skill_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def framework_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = R.tag_salary_report(clean(spark, base_dir), "framework", "framework")
+    rep = R.tag_salary_report(clean(spark, base_dir, tags=True), "framework", "framework")
     return R.order_report(rep, "framework")
 
 
 def language_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = R.tag_salary_report(clean(spark, base_dir), "language", "language")
+    rep = R.tag_salary_report(clean(spark, base_dir, tags=True), "language", "language")
     return R.order_report(rep, "language")
 
 
