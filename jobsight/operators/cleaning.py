@@ -97,22 +97,22 @@ ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "k
 
 
 def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, list[str]],
-                     keep_description: bool = False, all_tags: bool = False, tags: bool = True) -> DataFrame:
+                     keep_description: bool = False, tag_subjects: tuple[str, ...] = (),
+                     tags: bool = True) -> DataFrame:
     """Every raw record with a posting id as a clean row, plus its daily order key (DAILY_ORDER).
 
     Purely per-row: no shuffle.  The batch clean and the streaming clean both
     choose among these rows with choose_daily.  Two projections in all, so the
     plan stays small to analyse.  tags=False leaves out the framework and
     language lists (and with them every read of the description), for jobs
-    that need neither.
+    that need neither.  tag_subjects adds the tag list of each named vocabulary
+    subject, under its name in ALL_TAG_COLUMNS.
     """
-    tags = tags or all_tags
     tag_cols = [tag_terms("description", vocab.get(FRAMEWORK, [])).alias("framework"),
                 tag_terms("description", vocab.get(LANGUAGE, [])).alias("language")] if tags else []
-    if all_tags:
-        tag_cols += [tag_terms("description", vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s])
-                     for s in (KNOWLEDGE, DESIGN_PATTERN)]
-    with_digest = tags or keep_description
+    tag_cols += [tag_terms("description", vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s])
+                 for s in tag_subjects if not (tags and s in (FRAMEWORK, LANGUAGE))]
+    with_digest = tags or keep_description or bool(tag_subjects)
     digest = [F.md5(F.col("description")).alias(DESCRIPTION_DIGEST)] if with_digest else []
     rows = with_posting_id(raw.select(*RAW_COLUMNS)).select(
         "*", *tag_cols, *digest,
@@ -130,9 +130,9 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
         "created_time": F.col("_crawl_time"),
         "last_updated": resolve_updated(F.col("last_updated"), F.col("_crawl_time")),
     }
-    if all_tags:
+    if tags:
         computed.update(frameworks=F.col("framework"), languages=F.col("language"))
-    extra = (["description"] if keep_description else []) + (list(ALL_TAG_COLUMNS.values()) if all_tags else [])
+    extra = (["description"] if keep_description else []) + [ALL_TAG_COLUMNS[s] for s in tag_subjects]
     columns = [c for c in CLEAN_COLUMNS if tags or c not in ("framework", "language")] + extra
     return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in columns],
                        daily_order_key(F.col("_crawl_time"), with_digest).alias(DAILY_ORDER))
@@ -150,16 +150,16 @@ def choose_daily(candidates: DataFrame) -> DataFrame:
 
 
 def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,
-               keep_description: bool = False, all_tags: bool = False, tags: bool = True) -> DataFrame:
+               keep_description: bool = False, tag_subjects: tuple[str, ...] = (), tags: bool = True) -> DataFrame:
     """Typed clean postings, one per posting, crawl and day (see CLEAN_COLUMNS).
 
     Descriptions are tagged on the map side, before the one shuffle (the daily
     choice of crawl); unless keep_description, only their tags and a digest
-    for tie-breaking cross it.  all_tags adds the tag list of every subject
-    (ALL_TAG_COLUMNS), for jobs that report on all four vocabularies; tags=False
-    leaves out framework and language (see clean_candidates).
+    for tie-breaking cross it.  tag_subjects adds the tag lists of those
+    vocabulary subjects (ALL_TAG_COLUMNS); tags=False leaves out framework and
+    language (see clean_candidates).
     """
-    vocab = vocabularies(vocab_terms) if (tags or all_tags) else {}
+    vocab = vocabularies(vocab_terms) if (tags or tag_subjects) else {}
     candidates = clean_candidates(raw, currency_rates(rates), vocab,
-                                  keep_description=keep_description, all_tags=all_tags, tags=tags)
+                                  keep_description=keep_description, tag_subjects=tag_subjects, tags=tags)
     return choose_daily(candidates).drop(DAILY_ORDER)

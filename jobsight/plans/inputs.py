@@ -13,8 +13,8 @@ def raw_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_POSTINGS)
 
 
-def clean(spark: SparkSession, base_dir: str, keep_description: bool = False, all_tags: bool = False,
-          tags: bool = False) -> DataFrame:
+def clean(spark: SparkSession, base_dir: str, keep_description: bool = False,
+          tag_subjects: tuple[str, ...] = (), tags: bool = False) -> DataFrame:
     """Clean rows of every run date in the data set.
 
     Without tags (the default) the framework and language lists are left out and
@@ -22,13 +22,14 @@ def clean(spark: SparkSession, base_dir: str, keep_description: bool = False, al
     """
     return clean_rows(raw_postings(spark, base_dir), read_table(spark, base_dir, CURRENCY_RATES),
                       read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description,
-                      all_tags=all_tags, tags=tags)
+                      tag_subjects=tag_subjects, tags=tags)
 
 
-def current(spark: SparkSession, base_dir: str, keep_description: bool = False, all_tags: bool = False,
-            tags: bool = False) -> DataFrame:
+def current(spark: SparkSession, base_dir: str, keep_description: bool = False,
+            tag_subjects: tuple[str, ...] = (), tags: bool = False) -> DataFrame:
     """Current postings with the clean columns (and the description or tag lists when asked)."""
-    return current_rows(clean(spark, base_dir, keep_description=keep_description, all_tags=all_tags, tags=tags))
+    return current_rows(clean(spark, base_dir, keep_description=keep_description, tag_subjects=tag_subjects,
+                              tags=tags))
 
 
 # ---------------------------------------------------------------------------

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.functions.tagging import KNOWLEDGE
+from jobsight.functions.text import text_key
 from jobsight.operators import reports as R
+from jobsight.operators.tagging import knowledge_groups
 from jobsight.plans.inputs import clean, current, sql_tags, sql_ustrip, with_clean
-from jobsight.sources.tables import read_table
+from jobsight.sources.tables import TERM_GROUPS, read_table
 
 
 def category_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,16 +96,13 @@ def company_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def title_demand_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from jobsight.functions.text import text_key
     cur = current(spark, base_dir).where(F.col("title").isNotNull())
     keyed = cur.withColumn("title_key", text_key(F.col("title")))
     return R.vnd_summary(keyed, "title_key").select("title_key", "postings", "avg_salary_vnd")
 
 
 def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from jobsight.operators.tagging import knowledge_groups
-    from jobsight.sources.tables import TERM_GROUPS
-    tagged = current(spark, base_dir, all_tags=True)
+    tagged = current(spark, base_dir, tag_subjects=(KNOWLEDGE,))
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
 
 

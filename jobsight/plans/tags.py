@@ -7,35 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.mentions import pay_mentions
-from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE
+from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, SUBJECTS
 from jobsight.operators import tagging as T
 from jobsight.plans.inputs import current, sql_tags, with_clean
 from jobsight.sources.tables import TERM_GROUPS, VOCAB_TERMS, read_table
 
 
-def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current postings with the tag list of every subject (tagged before any shuffle)."""
-    return current(spark, base_dir, all_tags=True)
+def _tagged(spark: SparkSession, base_dir: str, subjects: tuple[str, ...] = tuple(SUBJECTS)) -> DataFrame:
+    """Current postings with the tag lists of the given subjects (tagged before any shuffle)."""
+    return current(spark, base_dir, tag_subjects=subjects)
 
 
 def tag_frameworks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir).select("posting_id", "frameworks")
+    return _tagged(spark, base_dir, (FRAMEWORK,)).select("posting_id", "frameworks")
 
 
 def tag_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir).select("posting_id", "languages")
+    return _tagged(spark, base_dir, (LANGUAGE,)).select("posting_id", "languages")
 
 
 def tag_knowledge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir).select("posting_id", "knowledge")
+    return _tagged(spark, base_dir, (KNOWLEDGE,)).select("posting_id", "knowledge")
 
 
 def tag_design_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tagged(spark, base_dir).select("posting_id", "design_patterns")
+    return _tagged(spark, base_dir, (DESIGN_PATTERN,)).select("posting_id", "design_patterns")
 
 
 def label_knowledge(spark: SparkSession, base_dir: str) -> DataFrame:
-    tagged = _tagged(spark, base_dir)
+    tagged = _tagged(spark, base_dir, (KNOWLEDGE,))
     return T.label_knowledge(tagged, read_table(spark, base_dir, TERM_GROUPS)) \
         .select("posting_id", "term", "term_group")
 
