@@ -126,3 +126,21 @@ def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets:
 
 def read_history(spark, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop("bucket")
+
+
+COMPANY_STATE_COLUMNS = ["company_link", "posting_id", "company_name", "company_location", "created_time",
+                         "source", "job_category", "year", "month", "day"]
+
+
+def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> None:
+    """Merges clean rows of new (or rerun) run dates into the company table by company_link.
+
+    The state keeps each company's clean rows by (source, job_category, run
+    date, posting_id), bucketed by company_link; the touched companies' rows of
+    the directory are rebuilt from it, so postings counts stay distinct counts.
+    """
+    key = ["source", "job_category", "year", "month", "day", "posting_id"]
+    merge_and_rebuild(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, key,
+                      lambda state: company_directory(state.drop("bucket"))
+                      .withColumn("bucket", posting_bucket(n_buckets, "company_link")),
+                      n_buckets, bucket_by="company_link")

@@ -52,3 +52,13 @@ def test_history_merged_by_date_equals_one_pass(spark, clean_small):
     cols = ["posting_id", "version", "title", "min_salary", "max_salary", "currency", "valid_from", "valid_to",
             "is_current"]
     assert _rows(read_history(spark, f"{work}/history"), cols) == _rows(versions(clean_small), cols)
+
+
+def test_company_directory_upsert_equals_one_pass(spark, clean_small):
+    from jobsight.operators.history import company_directory, upsert_company_directory
+    work = tempfile.mkdtemp(prefix="company-merge-")
+    groups = _day_groups(clean_small, 3)
+    for days in groups + groups[-1:]:
+        upsert_company_directory(_of_days(clean_small, days), f"{work}/state", f"{work}/companies", n_buckets=4)
+    cols = ["company_link", "company_name", "company_location", "postings", "first_seen", "last_seen"]
+    assert _rows(spark.read.parquet(f"{work}/companies"), cols) == _rows(company_directory(clean_small), cols)
