@@ -119,3 +119,40 @@ def company_salary(current: DataFrame) -> DataFrame:
         F.count("salary_vnd").alias("disclosed"),
         F.avg("salary_vnd").alias("avg_salary_vnd"),
     )
+
+
+# Requirement tags naming an experience level contain this word ("experience").
+EXPERIENCE_WORD = "kinh nghiệm"
+# Requirement tags naming a minimum education start with this word ("at least").
+EDUCATION_PREFIX = "Tối thiểu"
+
+
+def min_years(tag: Column) -> Column:
+    """Least years of experience a tag asks for: 'N - M năm …' and 'Trên N năm …' ("over N
+    years") give N; 'Không yêu cầu …' ("not required") and 'Dưới …' ("under …") give 0."""
+    first_number = F.regexp_extract(tag, r"(\d+)", 1)
+    return (F.when(tag.startswith("Không") | tag.startswith("Dưới"), F.lit(0))
+            .when(first_number != "", first_number.try_cast("int")))
+
+
+def level_salary_report(current: DataFrame, level: Column) -> DataFrame:
+    """(level, postings, disclosed, avg_salary_vnd) over current postings' requirement tags that
+    `level` (a predicate on the exploded tag `requirement`) keeps; a posting counts once per level."""
+    tags = current.select("posting_id", "salary_vnd", F.explode("requirement").alias("requirement"))
+    once = tags.where(level).dropDuplicates(["posting_id", "requirement"])
+    return once.groupBy("requirement").agg(F.count(F.lit(1)).alias("postings"),
+                                           F.count("salary_vnd").alias("disclosed"),
+                                           F.avg("salary_vnd").alias("avg_salary_vnd"))
+
+
+def experience_salary(current: DataFrame) -> DataFrame:
+    """Pay per experience level, levels in order of the years they ask for."""
+    rep = level_salary_report(current, F.col("requirement").contains(EXPERIENCE_WORD))
+    return rep.select(F.col("requirement").alias("experience"), min_years(F.col("requirement")).alias("min_years"),
+                      "postings", "disclosed", "avg_salary_vnd")
+
+
+def education_salary(current: DataFrame) -> DataFrame:
+    """Pay per minimum education level."""
+    rep = level_salary_report(current, F.col("requirement").startswith(EDUCATION_PREFIX))
+    return rep.select(F.col("requirement").alias("education"), "postings", "disclosed", "avg_salary_vnd")

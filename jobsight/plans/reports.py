@@ -106,6 +106,17 @@ def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
 
 
+def experience_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current postings, disclosed salaries and average VND salary per required experience level,
+    in order of the years the level asks for."""
+    return R.experience_salary(current(spark, base_dir)).orderBy(F.col("min_years").asc_nulls_last(), "experience")
+
+
+def education_salary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current postings, disclosed salaries and average VND salary per minimum education level."""
+    return R.education_salary(current(spark, base_dir))
+
+
 # Reference SQL (DuckDB) of the reports, over the `clean` and `current` CTEs.
 def _salary_report_sql(array_col: str, key: str, where: str = "") -> str:
     return with_clean(f"""
@@ -168,3 +179,18 @@ FROM (SELECT DISTINCT posting_id, salary_vnd, g.term_group
       FROM (SELECT posting_id, salary_vnd, unnest({sql_tags('knowledge', 'description')}) AS term FROM current) t
       JOIN term_groups g ON g.term = t.term) g
 GROUP BY 1""")
+EXPERIENCE_SALARY_REPORT_SQL = with_clean("""
+SELECT requirement AS experience,
+       CASE WHEN starts_with(requirement, 'Không') OR starts_with(requirement, 'Dưới') THEN 0
+            WHEN regexp_extract(requirement, '(\\d+)', 1) <> '' THEN TRY_CAST(regexp_extract(requirement, '(\\d+)', 1) AS INTEGER)
+       END AS min_years,
+       count(*) AS postings, count(salary_vnd) AS disclosed, avg(salary_vnd) AS avg_salary_vnd
+FROM (SELECT DISTINCT posting_id, salary_vnd, requirement
+      FROM (SELECT posting_id, salary_vnd, unnest(requirement) AS requirement FROM current))
+WHERE contains(requirement, 'kinh nghiệm') GROUP BY requirement""")
+EDUCATION_SALARY_REPORT_SQL = with_clean("""
+SELECT requirement AS education, count(*) AS postings, count(salary_vnd) AS disclosed,
+       avg(salary_vnd) AS avg_salary_vnd
+FROM (SELECT DISTINCT posting_id, salary_vnd, requirement
+      FROM (SELECT posting_id, salary_vnd, unnest(requirement) AS requirement FROM current))
+WHERE starts_with(requirement, 'Tối thiểu') GROUP BY requirement""")
