@@ -10,6 +10,7 @@ Layout:
   operators/  DataFrame -> DataFrame steps (cleaning, current postings, reports, graphs, ...)
   plans/      end-to-end jobs, one function per published query, taking (spark, base_dir)
   streaming/  Structured Streaming versions of the ingest, clean and current-table jobs
+  models/     Spark ML pipelines: salary bands, job categories, role families
 """
 
 __version__ = "0.1.0"
