@@ -60,9 +60,11 @@ def heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Skills with at least `share` of all skill mentions.
 
     One scan: mentions are counted with map-side partial aggregation (bounded by
-    the number of distinct skills per task); the total arrives as a scalar subquery.
+    the number of distinct skills per task), and the total is the sum of those
+    counts, so the scalar subquery reuses the same aggregation instead of
+    reading the postings again.
     """
     mentions = raw.select(F.explode("skills").alias("skill"))
     counts = mentions.groupBy("skill").agg(F.count(F.lit(1)).alias("mentions"))
-    total = mentions.agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("mentions").alias("n"))
     return counts.where(F.col("mentions") >= F.lit(share) * total.scalar())
