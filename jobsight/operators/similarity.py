@@ -25,43 +25,47 @@ def _xor_all(values: Column) -> Column:
 
 def repost_pairs(current: DataFrame) -> DataFrame:
     """(posting_a, posting_b, company_link, differing_lines) for postings of one company with
-    the same normalised title and descriptions of equal line count differing in at most one line."""
+    the same normalised title and descriptions of equal line count differing in at most one line.
+
+    The join keys are 64-bit hashes (company, title and line count in `_grp`), so
+    the exploded per-line rows stay narrow; every candidate is then checked
+    against the real company, title and lines.
+    """
     base = (current.where(F.col("title").isNotNull() & F.col("description").isNotNull())
             .select("posting_id", "company_link", text_key(F.col("title")).alias("title_key"),
                     F.split(F.col("description"), "\n", -1).alias("lines")))
-    base = base.select("*", F.size("lines").alias("n_lines"),
-                       F.transform("lines", lambda line, i: F.xxhash64(i, line)).alias("_line_hashes"))
+    base = base.select("*", F.transform("lines", lambda line, i: F.xxhash64(i, line)).alias("_line_hashes"),
+                       F.xxhash64("company_link", "title_key", F.size("lines")).alias("_grp"))
     base = base.withColumn("_all", _xor_all(F.col("_line_hashes")))
-    group = ["company_link", "title_key", "n_lines"]
 
-    def side(df: DataFrame, tag: str, cols: list[str]) -> DataFrame:
-        return df.select(*[F.col(c).alias(c if c in group + ["_pos", "_key"] else f"{c}_{tag}") for c in cols])
+    def pairs(df: DataFrame, keys: list[str], extra=None) -> DataFrame:
+        a = df.select(F.col("posting_id").alias("posting_id_a"), *keys, F.col("_all").alias("_all_a"))
+        b = df.select(F.col("posting_id").alias("posting_id_b"), *keys, F.col("_all").alias("_all_b"))
+        cond = F.col("posting_id_a") < F.col("posting_id_b")
+        if extra is not None:
+            cond = cond & extra
+        return a.join(b, keys).where(cond).select("posting_id_a", "posting_id_b")
 
     # Identical line lists: equal XOR of position-tagged line hashes.
-    ident = base.select("posting_id", *group, F.col("_all").alias("_key"))
-    same = side(ident, "a", ident.columns).join(side(ident, "b", ident.columns), group + ["_key"]) \
-        .where(F.col("posting_id_a") < F.col("posting_id_b"))
+    same = pairs(base.select("posting_id", "_grp", "_all", F.col("_all").alias("_key")), ["_grp", "_key"])
     # Exactly one differing position i: equal hashes of everything but line i.
-    masked = base.select("posting_id", *group, "_all",
-                         F.posexplode("_line_hashes").alias("_pos", "_h"))
-    masked = masked.select("posting_id", *group, "_all", "_pos",
-                           F.col("_all").bitwiseXOR(F.col("_h")).alias("_key"))
-    one = side(masked, "a", masked.columns).join(side(masked, "b", masked.columns), group + ["_pos", "_key"]) \
-        .where((F.col("posting_id_a") < F.col("posting_id_b")) & (F.col("_all_a") != F.col("_all_b")))
-    cand = same.select("posting_id_a", "posting_id_b", "company_link") \
-        .unionByName(one.select("posting_id_a", "posting_id_b", "company_link")).distinct()
-
-    # Exact check of each candidate against the line lists themselves.
-    lines = base.select("posting_id", "lines")
-    checked = (cand.join(lines.withColumnRenamed("posting_id", "posting_id_a").withColumnRenamed("lines", "la"),
-                         "posting_id_a")
-               .join(lines.withColumnRenamed("posting_id", "posting_id_b").withColumnRenamed("lines", "lb"),
-                     "posting_id_b"))
-    differing = F.size(F.filter(F.zip_with("la", "lb", lambda x, y: x != y), lambda d: d))
-    checked = checked.where(F.size("la") == F.size("lb")).withColumn("differing_lines", differing.cast("int"))
+    masked = base.select("posting_id", "_grp", "_all", F.posexplode("_line_hashes").alias("_pos", "_h"))
+    masked = masked.select("posting_id", "_grp", "_all", "_pos", F.col("_all").bitwiseXOR(F.col("_h")).alias("_key"))
+    one = pairs(masked, ["_grp", "_pos", "_key"], F.col("_all_a") != F.col("_all_b"))
+    cand = same.unionByName(one).distinct()
+
+    # Exact check of each candidate against company, title and the line lists themselves.
+    facts = base.select("posting_id", "company_link", "title_key", "lines")
+    a = facts.select(*[F.col(c).alias(f"{c}_a") for c in facts.columns])
+    b = facts.select(*[F.col(c).alias(f"{c}_b") for c in facts.columns])
+    checked = cand.join(a, "posting_id_a").join(b, "posting_id_b").where(
+        (F.col("company_link_a") == F.col("company_link_b")) & (F.col("title_key_a") == F.col("title_key_b"))
+        & (F.size("lines_a") == F.size("lines_b")))
+    differing = F.size(F.filter(F.zip_with("lines_a", "lines_b", lambda x, y: x != y), lambda d: d))
+    checked = checked.withColumn("differing_lines", differing.cast("int"))
     return checked.where(F.col("differing_lines") <= 1).select(
         F.col("posting_id_a").alias("posting_a"), F.col("posting_id_b").alias("posting_b"),
-        "company_link", "differing_lines")
+        F.col("company_link_a").alias("company_link"), "differing_lines")
 
 
 def shingles(text: Column, k: int = 5) -> Column:
