@@ -68,12 +68,18 @@ def repost_pairs(current: DataFrame) -> DataFrame:
         F.col("company_link_a").alias("company_link"), "differing_lines")
 
 
-def shingles(text: Column, k: int = 5) -> Column:
-    """Distinct 64-bit hashes of the runs of k consecutive tokens of the lower-cased text
-    (tokens split on white space); a text with fewer than k tokens is one shingle."""
-    tokens = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda t: t != "")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - (k - 1), F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(tokens, i, k), " ")))
+def tokens(text: Column) -> Column:
+    """Lower-cased tokens of the text, split on (Unicode) white space."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda t: t != "")
+
+
+def shingles(token_column: str, k: int = 5) -> Column:
+    """Distinct 64-bit hashes of the runs of k consecutive tokens of an array column; fewer
+    than k tokens make one shingle.  The tokens must be a column of their own: inside the
+    lambda an expression would be evaluated again for every run."""
+    toks = F.col(token_column)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(toks) - (k - 1), F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(toks, i, k), " ")))
     return F.array_distinct(runs)
 
 
@@ -98,7 +104,8 @@ def similar_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int = 4,
     every candidate's similarity is then computed exactly.
     """
     base = docs.where(F.col("description").isNotNull()) \
-        .select("posting_id", shingles(F.col("description")).alias("sh"))
+        .select("posting_id", tokens(F.col("description")).alias("_tokens")) \
+        .select("posting_id", shingles("_tokens").alias("sh"))
     base = base.withColumn("set_key", F.xxhash64(F.array_sort("sh")))
     # One representative per distinct shingle set.
     reps = base.groupBy("set_key").agg(F.any_value("sh").alias("sh"))
