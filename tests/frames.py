@@ -54,7 +54,7 @@ def diff(spark_df, duck_pdf: pd.DataFrame, digits: int = 9, show: int = 5) -> st
     cols = spark_df.columns
     missing = [c for c in cols if c not in duck_pdf.columns]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"expected result lacks columns {missing}"
     a = spark_rows(spark_df, digits)
     b = rows_of(duck_pdf, cols, digits)
     if a == b:
@@ -63,4 +63,4 @@ def diff(spark_df, duck_pdf: pd.DataFrame, digits: int = 9, show: int = 5) -> st
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:show]
     only_b = list((cb - ca).elements())[:show]
-    return (f"rows spark={len(a)} reference={len(b)}\n only in spark: {only_a}\n only in reference: {only_b}")
+    return (f"rows spark={len(a)} expected={len(b)}\n only in spark: {only_a}\n only in expected: {only_b}")
