@@ -37,8 +37,15 @@ def _projection(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (share * ((1 << BITS) - 1)).astype(np.uint64)
 
 
-def token_rows(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, place, tie, ids): little-endian 32-bit token ids with END_ID last, and the place on the curve.
+def id_type(tokenizer_file: str) -> str:
+    """Two bytes hold the ids of vocabularies of up to 65,536 entries, which halves what is stored and shuffled."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def token_rows(documents: DataFrame, tokenizer_file: str, kind: str) -> DataFrame:
+    """(doc_id, place, tie, ids): token ids as bytes of numpy type kind, END_ID last, and the place on the curve.
 
     tie numbers a task's rows, so that documents with equal places can be spread.
     Words are tokenised once per batch: the tokenizer never joins text across
@@ -57,8 +64,8 @@ def token_rows(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             unique, known = parts.dictionary, []
             for at in range(0, len(unique), 20_000):
                 encoded = tokenizer.encode_batch_fast(unique.slice(at, 20_000).to_pylist(), add_special_tokens=False)
-                known += [np.array(e.ids, np.uint32) for e in encoded]
-            known.append(np.array([END_ID], np.uint32))
+                known += [np.array(e.ids, kind) for e in encoded]
+            known.append(np.array([END_ID], kind))
             # One more part after each document: the end id.
             ends = np.cumsum(counts)
             codes = np.insert(codes.astype(np.int64), ends, len(unique))
@@ -91,16 +98,17 @@ def packed(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids): a
     piece holds length ids of its document from start on, at offset in its
-    sequence.  A null or empty text is its end id alone.  Every range of the
+    sequence; ids are little-endian 32-bit numbers.  A null or empty text is its end id alone.  Every range of the
     curve ends with sequences whose lengths are powers of two, so none is padded.
     """
-    tokens = staged(token_rows(documents, tokenizer_file), "token-ids")
+    kind = id_type(tokenizer_file)
+    tokens = staged(token_rows(documents, tokenizer_file, kind), "token-ids")
     ordered = tokens.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        sequence, room_from, held = TaskContext.get().partitionId() << 40, 0, []
+        sequence, held = TaskContext.get().partitionId() << 40, []
 
         def pieces(final: bool) -> pa.RecordBatch:
             """Cut the held documents; unless final, the tokens after the last full sequence stay held."""
@@ -118,7 +126,7 @@ def packed(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             for a, b, d, s in zip(cuts[:-1].tolist(), cuts[1:].tolist(), doc.tolist(), seq.tolist(), strict=True):
                 doc_id, ids, done = held[d]
                 first = a - int(begins[d]) + done
-                part = ids[first:first + b - a].tobytes()
+                part = ids[first:first + b - a].astype("<u4").tobytes()
                 rows.append((doc_id, first, b - a, zlib.crc32(part), len(ids), sequence + s, a - int(starts[s]), part))
             sequence += len(borders)
             if stop < total:
@@ -134,7 +142,7 @@ def packed(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                                                "offset", "ids"])
 
         for batch in portions(batches, "ids"):
-            held += [(i, np.frombuffer(ids, "<u4"), 0) for i, ids in zip(
+            held += [(i, np.frombuffer(ids, kind), 0) for i, ids in zip(
                 batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True)]
             yield pieces(final=False)
         yield pieces(final=True)

@@ -19,5 +19,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     the table's size, so it broadcasts it in a join only when it is small.
     """
     path = f"{new_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
