@@ -128,7 +128,7 @@ def fit_phone_trees(documents: DataFrame) -> str | None:
         F.transform("phone", lambda s: F.struct(_features(s).alias("f"), F.lit(1.0).alias("label"))),
         F.transform(others, lambda s: F.struct(_features(s).alias("f"), F.lit(0.0).alias("label"))))
     rows = staged(spans.select(F.explode(settled).alias("x")).select("x.f", "x.label", F.pmod(
-        F.xxhash64("x.f", F.monotonically_increasing_id()), F.lit(4)).alias("fold")).coalesce(1), "settled-spans")
+        F.xxhash64("x.f", F.monotonically_increasing_id()), F.lit(4)).alias("fold")), "settled-spans").coalesce(1)
     fitted, kept = rows.where("fold > 0"), rows.where("fold = 0")
     if fitted.select("label").distinct().count() < 2 or kept.where("label = 1").isEmpty():
         return None
