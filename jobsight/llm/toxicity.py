@@ -22,7 +22,7 @@ from jobsight.llm.stored import read_corpus, staged
 from jobsight.llm.words import portions, split_words
 
 #: Labelled rows to fit on; of more, about so many are taken by a hash of their id.
-MAX_LABELLED = 8_000
+MAX_LABELLED = 5_000
 FOLDS = 3
 #: Words are cut to this length, so that inflected forms share a feature, and hashed to one of BUCKETS.
 STEM_CHARS, BUCKETS = 5, 1 << 17
