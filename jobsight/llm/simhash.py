@@ -34,8 +34,9 @@ MAX_BITS = 3
 HASH_SEED = 42
 #: Fingerprints that the trees' upper levels are fitted on; all fingerprints are then placed in them.
 TREE_SAMPLE = 20_000
-#: Leaves of a tree hold at least so many sampled and about so many actual fingerprints.
-LEAST_SAMPLED, LEAF_ROWS = 16, 20_000
+#: Leaves of a tree hold at least so many sampled and about so many actual fingerprints.  A task splits its leaf
+#: further, so large leaves cost no more comparisons, and fewer fingerprints are sent to several leaves.
+LEAST_SAMPLED, LEAF_ROWS = 16, 100_000
 #: Below so many fingerprints all pairs are compared.
 ALL_PAIRS = 768
 
