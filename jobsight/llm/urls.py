@@ -95,7 +95,10 @@ def character_weights(settled: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def _border(scored: DataFrame) -> float | None:
-    """The score from which on blocking agrees best with the verdicts; None without both verdicts."""
+    """The score from which on blocking agrees best with the verdicts, midway to the next lower score that occurs.
+
+    None without both verdicts.
+    """
     steps = scored.groupBy(F.floor(F.col("score") * STEPS_PER_UNIT).alias("step")).agg(
         F.count_if(F.col("verdict") == "block").alias("bad"), F.count_if(F.col("verdict") == "allow").alias("good")) \
         .orderBy(F.desc("step")).collect()
@@ -103,10 +106,10 @@ def _border(scored: DataFrame) -> float | None:
     if not good or not bad:
         return None
     best, border, caught, lost = -1.0, None, 0, 0
-    for s in steps:
+    for s, below in zip(steps, [*steps[1:], steps[-1]], strict=True):
         caught, lost = caught + s.bad, lost + s.good
         if caught / bad - lost / good > best:
-            best, border = caught / bad - lost / good, s.step / STEPS_PER_UNIT
+            best, border = caught / bad - lost / good, (s.step + below.step + 1) / 2 / STEPS_PER_UNIT
     return border
 
 
