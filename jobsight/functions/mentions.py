@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #   usd_suffix      a number then 'USD' or '$'
 #   comma_millions  a number written with ',000,000' at the end
 MENTION_PATTERNS = {
-    "salary_word": r"lương(?:\s+từ)?\s+\d[\d.]*",
+    "salary_word": r"[Ll]ương(?:\s+từ)?\s+\d[\d.]*",
     "dong_amount": r"\d[\d.]*(?:\s*-\s*\d[\d.]*)?\s*(?:triệu\s*)?đồng",
     "dot_millions": r"\d[\d.,]*\.000\.000",
     "million_word": r"\d+(?:\s*-\s*\d+)?\s*(?:triệu|m)(?!\p{L})",

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.sources.tables import collect_bounded
-
 # Vocabulary subjects of the vocab_terms table and the tag column each one fills.
 FRAMEWORK = "framework"
 LANGUAGE = "language"
@@ -20,28 +18,10 @@ KNOWLEDGE = "knowledge"
 DESIGN_PATTERN = "design_pattern"
 SUBJECTS = [FRAMEWORK, LANGUAGE, KNOWLEDGE, DESIGN_PATTERN]
 
-# A vocabulary is a parameter, not data: it is turned into literals of the plan.
-MAX_TERMS = 5_000
-
-
-def vocabulary(vocab_terms: DataFrame, subject: str) -> list[str]:
-    """The subject's terms in position order (duplicate rows of one position count once)."""
-    rows = collect_bounded(
-        vocab_terms.where(F.col("subject") == subject)
-        .select("position", "term")
-        .dropDuplicates(["position"])
-        .orderBy("position"),
-        MAX_TERMS,
-    )
-    return [r.term for r in rows if r.term is not None]
-
 
 def vocabularies(vocab_terms: DataFrame) -> dict[str, list[str]]:
-    """Every subject's terms in position order, read with one bounded collect."""
-    rows = collect_bounded(
-        vocab_terms.select("subject", "position", "term").dropDuplicates(["subject", "position"]),
-        4 * MAX_TERMS,
-    )
+    """Every subject's terms in position order.  A vocabulary is a parameter: it becomes literals of the plan."""
+    rows = vocab_terms.select("subject", "position", "term").dropDuplicates(["subject", "position"]).collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         if r.term is not None and r.subject is not None:

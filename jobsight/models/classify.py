@@ -26,14 +26,14 @@ CATEGORY_FEATURES = ["title", "description"]
 @dataclass
 class Fitted:
     model: PipelineModel
+    labels: list[str]
     holdout_accuracy: float
     majority_share: float
     holdout_rows: int
 
 
-def _pipeline(label_col: str, n_features: int, max_iter: int, reg: float) -> Pipeline:
+def _pipeline(n_features: int, max_iter: int, reg: float) -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=n_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, family="multinomial"),
@@ -45,23 +45,24 @@ def fit_classifier(labelled: DataFrame, label_col: str, holdout: float = 0.2, se
     """Fits on (1 - holdout) of the labelled rows (columns: tokens, label_col) and scores the rest."""
     data = labelled.select("tokens", label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = data.randomSplit([1.0 - holdout, holdout], seed=seed)
-        model = _pipeline(label_col, n_features, max_iter, reg).fit(train)
+        # Labels are indexed apart from the prediction pipeline, which rows without a label pass through too.
+        indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(data)
+        train, test = indexer.transform(data).randomSplit([1.0 - holdout, holdout], seed=seed)
+        model = _pipeline(n_features, max_iter, reg).fit(train)
         scored = model.transform(test)
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         counts = test.groupBy(label_col).count()
         stats = counts.agg(F.max("count").alias("top"), F.sum("count").alias("n")).first()
         n = stats["n"] or 0
-        return Fitted(model, float(acc or 0.0), (stats["top"] or 0) / n if n else 0.0, int(n))
+        return Fitted(model, list(indexer.labels), float(acc or 0.0), (stats["top"] or 0) / n if n else 0.0, int(n))
     finally:
         data.unpersist()
 
 
 def predict_labels(fitted: Fitted, rows: DataFrame, out_col: str) -> DataFrame:
     """rows (with tokens) plus out_col, the predicted label text."""
-    labels = fitted.model.stages[0].labels
     scored = fitted.model.transform(rows)
-    return scored.withColumn(out_col, F.element_at(F.array(*[F.lit(x) for x in labels]),
+    return scored.withColumn(out_col, F.element_at(F.array(*[F.lit(x) for x in fitted.labels]),
                                                    F.col("prediction").cast("int") + 1))
 
 

@@ -2,8 +2,8 @@
 
 One shuffle: the choice of the latest crawl per posting and day.  Everything
 else is a per-row projection of built-in expressions; the exchange rates and
-vocabularies are small parameter tables, read once with a bounded collect and
-turned into literals of the plan.
+vocabularies are small parameter tables, read once and turned into literals of
+the plan.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from jobsight.functions.salary import rate_lookup, salary_band, salary_bounds, s
 from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, tag_terms, vocabularies
 from jobsight.functions.text import split_part
 from jobsight.functions.times import parse_crawl_time, resolve_updated
-from jobsight.sources.tables import collect_bounded
 
 PARTITION_KEYS = ["source", "job_category", "year", "month", "day"]
 DAY_KEY = PARTITION_KEYS + ["posting_id"]
@@ -83,14 +82,11 @@ def daily_order_key(crawl_time: Column, with_digest: bool = True) -> Column:
 
 
 def currency_rates(rates: DataFrame) -> dict[str, float]:
-    """The (small, bounded) exchange-rate table as a dict; it becomes a literal map in the plan."""
-    rows = collect_bounded(rates.select("currency", "vnd_rate"), MAX_RATES)
+    """The exchange rates, a parameter table with a row per currency, as a dict; it becomes a literal map in the plan."""
+    rows = rates.select("currency", "vnd_rate").collect()
     return {r.currency: r.vnd_rate for r in rows if r.currency is not None and r.vnd_rate is not None}
 
 
-MAX_RATES = 1_000
-
-
 # Tag lists of every vocabulary subject, as the tag jobs name them.
 ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "knowledge",
                    DESIGN_PATTERN: "design_patterns"}
@@ -141,12 +137,11 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
 def choose_daily(candidates: DataFrame) -> DataFrame:
     """Keeps the row with the smallest DAILY_ORDER per source, job category, run date and posting.
 
-    row_number = 1 plans with a partial per-partition limit before the shuffle
-    (WindowGroupLimit), so repeated crawls of one posting do not all cross the
-    network.
+    Rows are dealt by posting_id alone, which also suits every later step that
+    needs a posting's rows together, so those add no shuffle of their own.
     """
     w = Window.partitionBy(*DAY_KEY).orderBy(F.col(DAILY_ORDER))
-    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return candidates.repartition("posting_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,

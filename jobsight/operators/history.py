@@ -35,8 +35,8 @@ def lifetimes(clean: DataFrame) -> DataFrame:
     d = run_date()
     return clean.groupBy("posting_id").agg(
         F.min(d).alias("first_run_date"), F.max(d).alias("last_run_date"),
-        F.count_distinct(d).alias("days_seen"), F.count(F.lit(1)).alias("crawls"),
-        F.count_distinct("job_category").alias("categories"))
+        F.size(F.collect_set(d)).cast("long").alias("days_seen"), F.count(F.lit(1)).alias("crawls"),
+        F.size(F.collect_set("job_category")).cast("long").alias("categories"))
 
 
 def cross_category(clean: DataFrame) -> DataFrame:

@@ -38,20 +38,22 @@ def repost_pairs(current: DataFrame) -> DataFrame:
                        F.xxhash64("company_link", "title_key", F.size("lines")).alias("_grp"))
     base = base.withColumn("_all", _xor_all(F.col("_line_hashes")))
 
-    def pairs(df: DataFrame, keys: list[str], extra=None) -> DataFrame:
-        a = df.select(F.col("posting_id").alias("posting_id_a"), *keys, F.col("_all").alias("_all_a"))
-        b = df.select(F.col("posting_id").alias("posting_id_b"), *keys, F.col("_all").alias("_all_b"))
-        cond = F.col("posting_id_a") < F.col("posting_id_b")
-        if extra is not None:
-            cond = cond & extra
-        return a.join(b, keys).where(cond).select("posting_id_a", "posting_id_b")
-
     # Identical line lists: equal XOR of position-tagged line hashes.
-    same = pairs(base.select("posting_id", "_grp", "_all", F.col("_all").alias("_key")), ["_grp", "_key"])
+    same = base.select("_grp", "_all", F.col("posting_id").alias("posting_id_a")) \
+        .join(base.select("_grp", "_all", F.col("posting_id").alias("posting_id_b")), ["_grp", "_all"]) \
+        .where(F.col("posting_id_a") < F.col("posting_id_b")).select("posting_id_a", "posting_id_b")
     # Exactly one differing position i: equal hashes of everything but line i.
-    masked = base.select("posting_id", "_grp", "_all", F.posexplode("_line_hashes").alias("_pos", "_h"))
-    masked = masked.select("posting_id", "_grp", "_all", "_pos", F.col("_all").bitwiseXOR(F.col("_h")).alias("_key"))
-    one = pairs(masked, ["_grp", "_pos", "_key"], F.col("_all_a") != F.col("_all_b"))
+    # Each distinct line list takes part once; its postings are joined to the pairs found.
+    lists = base.groupBy("_grp", "_all").agg(F.any_value("_line_hashes").alias("_line_hashes"))
+    masked = lists.select("_grp", "_all", F.posexplode("_line_hashes").alias("_pos", "_h")) \
+        .select("_grp", "_all", "_pos", F.col("_all").bitwiseXOR(F.col("_h")).alias("_key"))
+    near = masked.withColumnRenamed("_all", "_all_a").join(masked.withColumnRenamed("_all", "_all_b"),
+                                                           ["_grp", "_pos", "_key"]) \
+        .where(F.col("_all_a") < F.col("_all_b")).select("_grp", "_all_a", "_all_b").distinct()
+    members = base.select("_grp", "_all", "posting_id")
+    one = near.join(members.select("_grp", F.col("_all").alias("_all_a"), F.col("posting_id").alias("_a")), ["_grp", "_all_a"]) \
+        .join(members.select("_grp", F.col("_all").alias("_all_b"), F.col("posting_id").alias("_b")), ["_grp", "_all_b"]) \
+        .select(F.least("_a", "_b").alias("posting_id_a"), F.greatest("_a", "_b").alias("posting_id_b"))
     cand = same.unionByName(one).distinct()
 
     # Exact check of each candidate against company, title and the line lists themselves.

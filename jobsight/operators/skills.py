@@ -6,10 +6,13 @@ cut every few rounds with a reliable checkpoint in the session's checkpoint fold
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.operators.graph import connected_components
 from jobsight.session import checkpoint_root
 
 
@@ -54,7 +57,7 @@ def frequent_sets(sets: DataFrame, min_share: float = 0.01) -> DataFrame:
                       F.col("freq").alias("support"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -64,62 +67,42 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) with component = the smallest vertex of its connected component.
-
-    Min-label propagation over the undirected edge list plus a self loop per
-    vertex; stops when no label changes.  Each round is one join and one
-    aggregation (map-side partial minimum), so a hub vertex is not gathered
-    into one task.
-    """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .unionByName(vertices.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))))
-    und = _checkpointed(und)
-    labels = _checkpointed(vertices.select("vertex", F.col("vertex").alias("label")))
-    for round_no in range(max_rounds):
-        new = (und.join(labels, und.src == labels.vertex).groupBy(F.col("dst").alias("vertex"))
-               .agg(F.min("label").alias("label")))
-        new = _checkpointed(new) if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else \
-            new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+def skill_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(vertex, component) with component = the smallest vertex of its connected component."""
+    found = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return vertices.join(found, F.col("vertex") == F.col("node"), "left") \
+        .select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
+             relative_error: float = 1e-4) -> DataFrame:
     """(vertex, rank) of weighted PageRank on an undirected graph; ranks sum to 1.
 
     A vertex passes its rank to neighbours in proportion to edge weight;
     vertices without edges spread theirs evenly; teleport is uniform.  Power
-    iteration until the L1 change between rounds falls below tol (the error of
-    the result is then below tol * damping / (1 - damping)).
+    iteration until every rank is within relative_error of the exact one: no rank
+    is below (1 - damping) / vertices, and the error is at most the last round's L1
+    change times damping / (1 - damping).
     """
     und = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = _checkpointed(und.join(out_w, "src")
+    links = checkpointed(und.join(out_w, "src")
                           .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")))
     has_out = out_w.select(F.col("src").alias("vertex"), F.lit(True).alias("_has_out"))
-    nodes = _checkpointed(vertices.select("vertex").join(has_out, "vertex", "left")
+    nodes = checkpointed(vertices.select("vertex").join(has_out, "vertex", "left")
                           .select("vertex", F.coalesce("_has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
-    ranks = _checkpointed(nodes.select("vertex", "has_out", F.lit(1.0 / n).alias("rank")))
-    for round_no in range(max_rounds):
+    ranks = checkpointed(nodes.select("vertex", "has_out", F.lit(1.0 / n).alias("rank")))
+    tol = relative_error * (1.0 - damping) ** 2 / (damping * max(n, 1))
+    for round_no in itertools.count():
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = (links.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = nodes.join(flow, "vertex", "left").select(
             "vertex", "has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-        new = _checkpointed(new) if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else \
+        new = checkpointed(new) if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else \
             new.persist(StorageLevel.MEMORY_AND_DISK)
         delta = new.join(ranks.select("vertex", F.col("rank").alias("_old")), "vertex") \
             .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]

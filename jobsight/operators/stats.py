@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.sources.tables import small_table
 
 
 def exact_quartiles(current: DataFrame) -> DataFrame:
@@ -30,8 +29,7 @@ def outliers(current: DataFrame) -> DataFrame:
     q = F.percentile("salary_vnd", F.array(F.lit(0.25), F.lit(0.75)))
     fences = paid.groupBy("job_category").agg(q.alias("_q")) \
         .select("job_category", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    # One row per job category: broadcast after a size check.
-    joined = paid.join(small_table(fences, 100_000), "job_category")
+    joined = paid.join(fences, "job_category")
     iqr = F.col("q3") - F.col("q1")
     out = joined.where((F.col("salary_vnd") < F.col("q1") - 1.5 * iqr) | (F.col("salary_vnd") > F.col("q3") + 1.5 * iqr))
     return out.select("posting_id", "job_category", "salary_vnd", "q1", "q3")

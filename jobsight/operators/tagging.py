@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.tagging import (DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE, MAX_TERMS,
-                                        tag_terms, vocabularies)
+from jobsight.functions.tagging import DESIGN_PATTERN, FRAMEWORK, KNOWLEDGE, LANGUAGE
 from jobsight.functions.text import ustrip
-from jobsight.sources.tables import small_table
 
 # Output column of each vocabulary subject.
 TAG_COLUMNS = {
@@ -19,21 +17,9 @@ TAG_COLUMNS = {
 }
 
 
-def tag_postings(df: DataFrame, vocab_terms: DataFrame, subjects: list[str] | None = None,
-                 text_col: str = "description") -> DataFrame:
-    """Adds one tag array per subject; the text is lower-cased once for all terms."""
-    subjects = subjects or list(TAG_COLUMNS)
-    vocab = vocabularies(vocab_terms)
-    return df.select("*", *[tag_terms(text_col, vocab.get(subject, [])).alias(TAG_COLUMNS[subject])
-                            for subject in subjects])
-
-
 def label_knowledge(tagged: DataFrame, term_groups: DataFrame) -> DataFrame:
-    """(posting_id, term, term_group) per knowledge tag; a term outside the taxonomy gets NULL.
-
-    The taxonomy is a bounded lookup table, broadcast after a size check.
-    """
-    taxonomy = small_table(term_groups.select(F.col("term").alias("_term"), "term_group"), 100_000)
+    """(posting_id, term, term_group) per knowledge tag; a term outside the taxonomy gets NULL."""
+    taxonomy = term_groups.select(F.col("term").alias("_term"), "term_group")
     terms = tagged.select("posting_id", F.explode("knowledge").alias("term"), *(
         [c for c in ("salary_vnd",) if c in tagged.columns]))
     return terms.join(taxonomy, terms.term == taxonomy._term, "left").drop("_term")
@@ -58,6 +44,5 @@ def term_hit_counts(tagged: DataFrame, vocab_terms: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("postings")))
     vocab = (vocab_terms.select("subject", "position", "term").dropDuplicates(["subject", "position"])
              .withColumn("term", ustrip(F.col("term"))))
-    # Counts hold at most one row per vocabulary term, so their size is bounded by the vocabulary.
-    joined = vocab.join(small_table(counts, 4 * MAX_TERMS), ["subject", "term"], "left")
+    joined = vocab.join(counts, ["subject", "term"], "left")
     return joined.select("subject", "position", "term", F.coalesce("postings", F.lit(0)).alias("postings"))

@@ -18,11 +18,6 @@ from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, curren
 from jobsight.sources.tables import CURRENCY_RATES, read_table
 
 
-def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed clean postings, one per posting, crawl and day."""
-    return clean(spark, base_dir, tags=True)
-
-
 def upsert_current_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-postings table built in one pass over every run date."""
     return current_postings(clean(spark, base_dir))

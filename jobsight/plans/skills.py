@@ -29,17 +29,17 @@ def _vertices(sets: DataFrame) -> DataFrame:
 
 
 def skill_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    sets = _sets(spark, base_dir)
+    sets = K.checkpointed(_sets(spark, base_dir))
     edges = K.cooccurrence(sets).where(F.col("postings") >= STRONG_PAIR_POSTINGS) \
         .select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"))
-    labels = K.connected_components(_vertices(sets), edges)
+    labels = K.skill_components(_vertices(sets), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("vertex").alias("skill"), "component", "size")
 
 
 def skill_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    sets = _sets(spark, base_dir)
-    pairs = K.cooccurrence(sets)
+    sets = K.checkpointed(_sets(spark, base_dir))
+    pairs = K.checkpointed(K.cooccurrence(sets))
     edges = pairs.select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"),
                          F.col("postings").cast("double").alias("weight"))
     vertices = _vertices(sets).unionByName(pairs.select(F.col("skill_a").alias("vertex"))).distinct()

@@ -7,7 +7,6 @@ local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,6 +22,9 @@ DEFAULT_CONF = {
     # Stored pages vary widely in size: bound the Arrow batches handed to the page
     # parser by bytes as well as by rows, so Python worker memory stays bounded.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Streams that keep every key need state that isn't bounded by executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -66,6 +68,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no other run uses."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/jobsight/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

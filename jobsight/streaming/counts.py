@@ -8,18 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsight.functions.ids import posting_id
 from jobsight.functions.times import parse_crawl_time
-from jobsight.sources.upsert import merge_partitions
+from jobsight.sources.upsert import read_increments, write_increment
 
 KEY = ["job_category", "hour", "posting_id"]
 
 
 def hourly_category_stream(raw: DataFrame, table_path: str, checkpoint: str, available_now: bool = False,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Maintains (job_category, hour, posting_id, crawls) at table_path, partitioned by crawl date.
+    """Adds (job_category, hour, posting_id, crawls) of the keys that each micro-batch changed to table_path.
 
     The running count per key lives in Spark's checkpointed state store; update
     mode hands each micro-batch the new totals of the keys it changed, and the
-    merge keeps the larger total per key, so a replayed batch changes nothing.
+    largest total of a key is its latest.
     No watermark: a crawl arriving days late still counts.
     """
     t = parse_crawl_time(F.col("created_time"))
@@ -28,12 +28,8 @@ def hourly_category_stream(raw: DataFrame, table_path: str, checkpoint: str, ava
             .withColumn("hour", F.date_trunc("hour", F.col("_t")).cast("timestamp_ntz")))
     totals = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("crawls"))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("crawl_date", F.to_date("hour"))
-        merge_partitions(dated, table_path, ["crawl_date"],
-                         lambda df: df.groupBy(*KEY, "crawl_date").agg(F.max("crawls").alias("crawls")))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: write_increment(batch, table_path, number)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
@@ -41,6 +37,6 @@ def hourly_category_stream(raw: DataFrame, table_path: str, checkpoint: str, ava
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """(job_category, hour, postings, crawls) from the maintained per-posting totals."""
-    keyed = spark.read.parquet(table_path)
+    keyed = read_increments(spark, table_path).groupBy(*KEY).agg(F.max("crawls").alias("crawls"))
     return keyed.groupBy("job_category", "hour").agg(F.count(F.lit(1)).alias("postings"),
                                                       F.sum("crawls").alias("crawls"))

@@ -143,5 +143,5 @@ def test_frequent_skill_sets_equal_brute_force(spark, sf001, current_rows):
 def test_connected_components_on_made_graph(spark):
     vertices = spark.createDataFrame([(v,) for v in "abcdefg"], "vertex string")
     edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("f", "e"), ("a", "a")], "src string, dst string")
-    got = {r.vertex: r.component for r in K.connected_components(vertices, edges).collect()}
+    got = {r.vertex: r.component for r in K.skill_components(vertices, edges).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e", "g": "g"}
