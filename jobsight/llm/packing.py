@@ -25,6 +25,8 @@ from jobsight.llm.words import portions
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 15
+#: Documents whose ids are put together at once, after all words of a batch are tokenised.
+ROWS_AT_ONCE = 500
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -57,7 +59,7 @@ def token_rows(documents: DataFrame, tokenizer_file: str, kind: str) -> DataFram
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, seen = Tokenizer.from_file(tokenizer_file), 0
         tokenizer.encode_special_tokens = True
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", 32 << 20):
             lists = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
             parts = lists.flatten().dictionary_encode()
             codes, counts = parts.indices.to_numpy(), lists.value_lengths().to_numpy()
@@ -66,21 +68,25 @@ def token_rows(documents: DataFrame, tokenizer_file: str, kind: str) -> DataFram
                 encoded = tokenizer.encode_batch_fast(unique.slice(at, 20_000).to_pylist(), add_special_tokens=False)
                 known += [np.array(e.ids, kind) for e in encoded]
             known.append(np.array([END_ID], kind))
-            # One more part after each document: the end id.
-            ends = np.cumsum(counts)
-            codes = np.insert(codes.astype(np.int64), ends, len(unique))
-            sizes = np.fromiter(map(len, known), np.int64, len(known))
-            firsts = np.cumsum(sizes) - sizes
-            lengths = sizes[codes]
-            stops = np.cumsum(lengths)
-            ids = np.concatenate(known)[np.repeat(firsts[codes] - stops + lengths, lengths) + np.arange(stops[-1])]
-            bounds = np.concatenate([[0], stops[ends + np.arange(len(ends))]])
-            places = hilbert_keys(_projection(ids, bounds), BITS)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(places.view(np.int64)), pa.array(np.arange(seen, seen + len(ends))),
-                pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
-            ], ["doc_id", "place", "tie", "ids"])
-            seen += len(ends)
+            table, sizes = np.concatenate(known), np.fromiter(map(len, known), np.int64, len(known))
+            firsts, borders = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(counts)])
+            del known
+            for start in range(0, len(counts), ROWS_AT_ONCE):
+                stop = min(start + ROWS_AT_ONCE, len(counts))
+                # One more part after each document: the end id.
+                ends = borders[start + 1:stop + 1] - borders[start]
+                some = np.insert(codes[borders[start]:borders[stop]].astype(np.int64), ends, len(unique))
+                lengths = sizes[some]
+                stops = np.cumsum(lengths)
+                ids = table[np.repeat(firsts[some] - stops + lengths, lengths) + np.arange(stops[-1])]
+                bounds = np.concatenate([[0], stops[ends + np.arange(len(ends))]])
+                places = hilbert_keys(_projection(ids, bounds), BITS)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(start, stop - start), pa.array(places.view(np.int64)),
+                    pa.array(np.arange(seen + start, seen + stop)),
+                    pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                ], ["doc_id", "place", "tie", "ids"])
+            seen += len(counts)
 
     return documents.select(F.col("doc_id").cast("long"), "text") \
         .mapInArrow(per_batch, "doc_id long, place long, tie long, ids binary")

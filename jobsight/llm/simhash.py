@@ -166,8 +166,9 @@ def local_links(prints: np.ndarray, half: np.ndarray, reach: int, max_bits: int)
         if len(at) > ALL_PAIRS and (split := _vantage(half[at], reach, rng)):
             open_sets += [at[side] for side in _branches(half[at], *split, reach)]
             continue
-        for start in range(0, len(at), ALL_PAIRS):
-            rows, others = np.nonzero(_distance(prints[at[start:start + ALL_PAIRS], None], prints[at[start:]]) <= max_bits)
+        height = max(1, ALL_PAIRS ** 2 // len(at))  # bounds the block of distances, however large the set is
+        for start in range(0, len(at), height):
+            rows, others = np.nonzero(_distance(prints[at[start:start + height], None], prints[at[start:]]) <= max_bits)
             linked = others > rows
             a.append(at[start + rows[linked]])
             b.append(at[start + others[linked]])
