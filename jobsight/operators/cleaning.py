@@ -65,7 +65,8 @@ def latest_first(crawl_time: Column, columns: list[str] | None = None) -> list[C
 
 def micros_since_epoch(ts: Column) -> Column:
     """Microseconds of a timestamp_ntz since 1970-01-01, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    minutes = (F.unix_date(ts.cast("date")) * F.lit(24).cast("bigint") + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def daily_order_key(crawl_time: Column, with_digest: bool = True) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsight.operators.current import micros_since_epoch
+from jobsight.operators.cleaning import micros_since_epoch
+from jobsight.operators.current import newest_first_key
+from jobsight.session import checkpointed
 from jobsight.sources.upsert import merge_and_rebuild, posting_bucket
 
 TRACKED_FIELDS = ["title", "min_salary", "max_salary", "currency"]
@@ -100,9 +102,34 @@ def company_directory(clean: DataFrame) -> DataFrame:
         F.min(ct).alias("first_seen"), F.max(ct).alias("last_seen"))
 
 
+def open_per_day(clean: DataFrame) -> DataFrame:
+    """Postings open, opened and last seen per day and job category, days without a crawl included.
+
+    A posting is open from its first to its last run date, under the category of its current row.
+    """
+    d = run_date()
+    postings = clean.groupBy("posting_id").agg(
+        F.min_by("job_category", newest_first_key(clean)).alias("job_category"),
+        F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+    moves = F.array(F.struct(F.col("first_date").alias("on_date"), F.lit(1).alias("opened"), F.lit(0).alias("last_seen")),
+                    F.struct(F.col("last_date").alias("on_date"), F.lit(0).alias("opened"), F.lit(1).alias("last_seen")))
+    # At most one row per category and day; the steps below never touch single postings again.
+    daily = checkpointed(postings.select("job_category", F.inline(moves)).groupBy("job_category", "on_date").agg(
+        F.sum("opened").alias("opened"), F.sum("last_seen").alias("last_seen")))
+    first, last = daily.agg(F.min("on_date"), F.max("on_date")).first()
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    calendar = daily.select("job_category").distinct().select(
+        "job_category", F.explode(days).alias("on_date"), F.lit(0).alias("opened"), F.lit(0).alias("last_seen"))
+    full = daily.unionByName(calendar).groupBy("on_date", "job_category").agg(
+        F.sum("opened").alias("opened"), F.sum("last_seen").alias("last_seen"))
+    so_far = Window.partitionBy("job_category").orderBy("on_date")
+    still_open = F.sum(F.col("opened") - F.col("last_seen")).over(so_far) + F.col("last_seen")
+    return full.select("on_date", "job_category", still_open.alias("open_postings"), "opened", "last_seen")
+
+
 def freshness(current: DataFrame) -> DataFrame:
     cur = current.where(F.col("created_time").isNotNull())
-    age = F.timestamp_diff("MICROSECOND", F.col("last_updated"), F.col("created_time")) / 1e6 / 86400.0
+    age = (micros_since_epoch(F.col("created_time")) - micros_since_epoch(F.col("last_updated"))) / 1e6 / 86400.0
     cur = cur.withColumn("_age", age)
     return cur.groupBy("job_category").agg(
         F.count(F.lit(1)).alias("postings"), F.avg("_age").alias("avg_age_days"),

@@ -7,11 +7,14 @@ salting is needed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.salary import band_order
 from jobsight.functions.text import ustrip
+from jobsight.session import checkpointed
 
 # Requirement tags holding this word ("years old") are age limits.
 AGE_LIMIT_WORD = "tuổi"
@@ -53,6 +56,49 @@ def tag_salary_report(clean: DataFrame, array_col: str, key: str, disclosed_only
     return salary_report(rows, key, disclosed_only)
 
 
+def tag_salary_reports_by_date(clean: DataFrame, array_col: str, key: str, run_dates: list[dt.date],
+                               drop_age_limits: bool = False) -> DataFrame:
+    """The tag_salary_report of every given run date, each over the clean rows up to that date.
+
+    Rows are summed once per tag and crawl date; running totals of those sums
+    then hold for every run date until the tag's next crawl date.
+    """
+    rows = explode_tags(clean, array_col, key, "title", "min_salary", "max_salary",
+                        F.make_date("year", "month", "day").alias("crawled"))
+    if drop_age_limits:
+        rows = exclude_age_requirements(rows, key)
+    totals = {"lowest": F.sum("min_salary"), "highest": F.sum("max_salary"), "rows": F.count(F.lit(1)),
+              "number_of_jobs": F.count("title")}
+    daily = rows.groupBy(key, "crawled").agg(*[total.alias(name) for name, total in totals.items()])
+    by_date = Window.partitionBy(key).orderBy("crawled")
+    running = daily.select(key, "crawled", F.lead("crawled").over(by_date).alias("until"),
+                           *[F.sum(name).over(by_date).alias(name) for name in totals])
+    covered = F.filter(F.array(*[F.lit(d) for d in run_dates]).cast("array<date>"),
+                       lambda d: (d >= F.col("crawled")) & (F.col("until").isNull() | (d < F.col("until"))))
+    dated = running.select("*", F.explode(covered).alias("run_date"))
+    salary = (F.col("lowest") / F.col("rows") + F.col("highest") / F.col("rows")) / 2
+    return dated.select(key, salary.alias("avg_salary"), "number_of_jobs",
+                        F.year("run_date").alias("year"), F.month("run_date").alias("month"),
+                        F.dayofmonth("run_date").alias("day"))
+
+
+def skill_profile(rows: DataFrame, key: str) -> DataFrame:
+    """Share of each key's rows that ask for a skill, beside the skill's share of all rows.
+
+    Every row also counts once under a NULL skill, so the same small table of counts holds the totals.
+    """
+    asked = F.filter(F.coalesce("skills", F.array().cast("array<string>")), lambda s: s.isNotNull())
+    entries = F.concat(F.array_distinct(asked), F.array(F.lit(None).cast("string")))
+    counts = checkpointed(rows.select(key, F.explode(entries).alias("skill")).groupBy(key, "skill").agg(
+        F.count(F.lit(1)).alias("postings")))
+    whole = counts.where(F.col("skill").isNull())
+    total = whole.agg(F.sum("postings")).first()[0]
+    overall = counts.groupBy("skill").agg((F.sum("postings") / F.lit(total)).alias("overall_share"))
+    share = F.col("postings") / F.col("of_key")
+    return counts.join(whole.select(key, F.col("postings").alias("of_key")), key).join(overall, "skill").select(
+        key, "skill", "postings", share.alias("share"), "overall_share", (share / F.col("overall_share")).alias("lift"))
+
+
 def order_report(report: DataFrame, key: str) -> DataFrame:
     """Count descending, then average descending (NULLs last), then key."""
     return report.orderBy(F.col("number_of_jobs").desc(), F.col("avg_salary").desc_nulls_last(),

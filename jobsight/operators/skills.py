@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.operators.graph import connected_components
-from jobsight.session import checkpoint_root
+from jobsight.session import checkpointed
 
 
 def skill_sets(current: DataFrame) -> DataFrame:
@@ -57,11 +57,6 @@ def frequent_sets(sets: DataFrame, min_share: float = 0.01) -> DataFrame:
                       F.col("freq").alias("support"))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # Iterative jobs cut their lineage with a reliable checkpoint this often; in between,
 # each round's plan refers to the previous round exactly once, so it grows linearly.
 CHECKPOINT_EVERY = 5

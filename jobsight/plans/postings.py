@@ -75,6 +75,11 @@ def new_postings_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.new_per_day(clean(spark, base_dir))
 
 
+def open_postings_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings open, opened and last seen on every day of the crawl, per job category."""
+    return H.open_per_day(clean(spark, base_dir))
+
+
 def posting_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.lifetimes(clean(spark, base_dir))
 
@@ -152,6 +157,18 @@ FROM clean GROUP BY 1, 2""")
 NEW_POSTINGS_PER_DAY_SQL = with_clean("""
 SELECT run_date, count(*) AS new_postings
 FROM (SELECT posting_id, min(make_date(year, month, day)) AS run_date FROM clean GROUP BY 1) GROUP BY 1""")
+OPEN_POSTINGS_PER_DAY_SQL = with_clean("""
+SELECT d.on_date, d.job_category, count(p.posting_id) AS open_postings,
+       count(*) FILTER (WHERE p.first_date = d.on_date) AS opened, count(*) FILTER (WHERE p.last_date = d.on_date) AS last_seen
+FROM (SELECT CAST(unnest(generate_series(min(make_date(year, month, day)), max(make_date(year, month, day)), INTERVAL 1 DAY))
+                  AS DATE) AS on_date FROM clean) days
+JOIN (SELECT DISTINCT job_category FROM current) categories ON true
+JOIN LATERAL (SELECT days.on_date, categories.job_category) d ON true
+LEFT JOIN (SELECT posting_id, c.job_category, first_date, last_date
+           FROM current c JOIN (SELECT posting_id, min(make_date(year, month, day)) AS first_date,
+                                       max(make_date(year, month, day)) AS last_date FROM clean GROUP BY 1) USING (posting_id)) p
+  ON p.job_category = d.job_category AND d.on_date BETWEEN p.first_date AND p.last_date
+GROUP BY 1, 2""")
 POSTING_LIFETIMES_SQL = with_clean("""
 SELECT posting_id, min(make_date(year, month, day)) AS first_run_date, max(make_date(year, month, day)) AS last_run_date,
        count(DISTINCT make_date(year, month, day)) AS days_seen, count(*) AS crawls,

@@ -101,6 +101,12 @@ def title_demand_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.vnd_summary(keyed, "title_key").select("title_key", "postings", "avg_salary_vnd")
 
 
+def title_skill_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skills that each job title asks for; a lift above 1 marks a skill typical of the title."""
+    titled = current(spark, base_dir).where(F.col("title").isNotNull())
+    return R.skill_profile(titled.select(text_key(F.col("title")).alias("title_key"), "skills"), "title_key")
+
+
 def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = current(spark, base_dir, tag_subjects=(KNOWLEDGE,))
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
@@ -179,6 +185,15 @@ FROM (SELECT DISTINCT posting_id, salary_vnd, g.term_group
       FROM (SELECT posting_id, salary_vnd, unnest({sql_tags('knowledge', 'description')}) AS term FROM current) t
       JOIN term_groups g ON g.term = t.term) g
 GROUP BY 1""")
+TITLE_SKILL_PROFILE_SQL = with_clean(f"""
+, titled AS (SELECT regexp_replace({sql_ustrip("lower(nfc_normalize(title))")}, '[\\s\\x{{00A0}}\\x{{2000}}-\\x{{200A}}\\x{{202F}}\\x{{3000}}]+', ' ', 'g')
+               AS title_key, posting_id, skills FROM current WHERE title IS NOT NULL),
+asked AS (SELECT DISTINCT title_key, posting_id, unnest(skills) AS skill FROM titled)
+SELECT a.title_key, a.skill, a.postings, a.postings / t.n AS share, s.n / (SELECT count(*) FROM titled) AS overall_share,
+       (a.postings / t.n) / (s.n / (SELECT count(*) FROM titled)) AS lift
+FROM (SELECT title_key, skill, count(*) AS postings FROM asked WHERE skill IS NOT NULL GROUP BY 1, 2) a
+JOIN (SELECT title_key, count(*) AS n FROM titled GROUP BY 1) t USING (title_key)
+JOIN (SELECT skill, count(*) AS n FROM asked GROUP BY 1) s USING (skill)""")
 EXPERIENCE_SALARY_REPORT_SQL = with_clean("""
 SELECT requirement AS experience,
        CASE WHEN starts_with(requirement, 'Không') OR starts_with(requirement, 'Dưới') THEN 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsight.operators import skills as K
 from jobsight.plans.inputs import current, with_clean
+from jobsight.session import checkpointed
 
 # Pairs asked for together by at least this many postings are edges of the cluster graph.
 STRONG_PAIR_POSTINGS = 5
@@ -29,7 +30,7 @@ def _vertices(sets: DataFrame) -> DataFrame:
 
 
 def skill_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    sets = K.checkpointed(_sets(spark, base_dir))
+    sets = checkpointed(_sets(spark, base_dir))
     edges = K.cooccurrence(sets).where(F.col("postings") >= STRONG_PAIR_POSTINGS) \
         .select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"))
     labels = K.skill_components(_vertices(sets), edges)
@@ -38,8 +39,8 @@ def skill_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skill_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    sets = K.checkpointed(_sets(spark, base_dir))
-    pairs = K.checkpointed(K.cooccurrence(sets))
+    sets = checkpointed(_sets(spark, base_dir))
+    pairs = checkpointed(K.cooccurrence(sets))
     edges = pairs.select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"),
                          F.col("postings").cast("double").alias("weight"))
     vertices = _vertices(sets).unionByName(pairs.select(F.col("skill_a").alias("vertex"))).distinct()

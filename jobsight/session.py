@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """rows, computed once and stored in the shared checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no other run uses."""
     root = checkpoint_root(spark)

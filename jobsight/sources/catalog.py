@@ -58,6 +58,13 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table: str, run_date: dt.
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
+def write_snapshots(df: DataFrame, table: str) -> None:
+    """Replaces the partition of every run date (year, month, day) that df holds rows of."""
+    rows = df.select(*table_columns(df.sparkSession, table), "year", "month", "day")
+    (rows.hint("rebalance", "year", "month", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+
+
 def read_snapshot(spark: SparkSession, table: str, run_date: dt.date) -> DataFrame:
     """One run date's rows; the filter on the partition columns prunes the other days."""
     return spark.table(table).where((F.col("year") == run_date.year) & (F.col("month") == run_date.month)

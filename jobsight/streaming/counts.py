@@ -25,7 +25,7 @@ def hourly_category_stream(raw: DataFrame, table_path: str, checkpoint: str, ava
     t = parse_crawl_time(F.col("created_time"))
     rows = (raw.select("job_category", posting_id(F.col("link")).alias("posting_id"), t.alias("_t"))
             .where(F.col("posting_id").isNotNull() & F.col("_t").isNotNull())
-            .withColumn("hour", F.date_trunc("hour", F.col("_t")).cast("timestamp_ntz")))
+            .withColumn("hour", F.col("_t") - F.make_dt_interval(mins=F.minute("_t"), secs=F.second("_t"))))
     totals = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("crawls"))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(
