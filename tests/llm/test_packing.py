@@ -45,3 +45,15 @@ def test_pieces_hold_every_token_once(odd_documents):
 
 def test_empty_table(no_documents):
     assert packed(no_documents, tokenizer_path()).count() == 0
+
+
+def test_unusual_words_keep_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+
+    words = ["Word.", "word,", "WORD..", ".", "don't", "a|b", "ÉİX", "H̱.", "é", "́e", "DŽ,", "ŉa", "漢字.", "7.", "<|endoftext|>"]
+    text = " ".join([*words, *reversed(words)])
+    ids = Tokenizer.from_file(tokenizer_path())
+    ids.encode_special_tokens = True
+    piece, = packed(spark.createDataFrame([(1, text)], "doc_id long, text string").repartition(1), tokenizer_path()) \
+        .where("start = 0").collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids.encode(text, add_special_tokens=False).ids, 1][:piece.length]
