@@ -136,8 +136,8 @@ def freshness(current: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("_age") >= 30, 1.0).otherwise(0.0)).alias("stale_share"))
 
 
-def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> None:
-    """Merges clean rows of new run dates into the versioned history at table_path.
+def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> DataFrame:
+    """Merges clean rows of new run dates into the versioned history at table_path and returns it.
 
     A crawl that arrives late can fall between crawls already merged, so the
     versions of every touched posting are rebuilt from all its crawls (kept at
@@ -146,9 +146,10 @@ def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets:
     """
     crawls = _crawls(clean)
     key = ["source", "job_category", "year", "month", "day", "posting_id"]
-    merge_and_rebuild(crawls, state_path, table_path, key,
-                      lambda state: versions(state.drop("bucket")).withColumn("bucket", posting_bucket(n_buckets)),
-                      n_buckets)
+    return merge_and_rebuild(crawls, state_path, table_path, key,
+                             lambda state: versions(state.drop("bucket"))
+                             .withColumn("bucket", posting_bucket(n_buckets)),
+                             n_buckets)
 
 
 def read_history(spark, table_path: str) -> DataFrame:
@@ -159,15 +160,15 @@ COMPANY_STATE_COLUMNS = ["company_link", "posting_id", "company_name", "company_
                          "source", "job_category", "year", "month", "day"]
 
 
-def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> None:
-    """Merges clean rows of new (or rerun) run dates into the company table by company_link.
+def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> DataFrame:
+    """Merges clean rows of new (or rerun) run dates into the company table by company_link and returns it.
 
     The state keeps each company's clean rows by (source, job_category, run
     date, posting_id), bucketed by company_link; the touched companies' rows of
     the directory are rebuilt from it, so postings counts stay distinct counts.
     """
     key = ["source", "job_category", "year", "month", "day", "posting_id"]
-    merge_and_rebuild(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, key,
-                      lambda state: company_directory(state.drop("bucket"))
-                      .withColumn("bucket", posting_bucket(n_buckets, "company_link")),
-                      n_buckets, bucket_by="company_link")
+    return merge_and_rebuild(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, key,
+                             lambda state: company_directory(state.drop("bucket"))
+                             .withColumn("bucket", posting_bucket(n_buckets, "company_link")),
+                             n_buckets, bucket_by="company_link")

@@ -12,15 +12,17 @@ from jobsight.functions.times import parse_crawl_time, resolve_updated
 from jobsight.operators import history as H
 from jobsight.operators import stats as S
 from jobsight.operators.cleaning import DAY_KEY, DOT, currency_rates, latest_first, with_posting_id
-from jobsight.operators.current import current_postings
+from jobsight.operators.current import upsert_current
 from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, current, raw_postings, sql_part,
                                      sql_salary, sql_updated, with_clean)
+from jobsight.session import new_work_dir
 from jobsight.sources.tables import CURRENCY_RATES, read_table
 
 
-def upsert_current_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current-postings table built in one pass over every run date."""
-    return current_postings(clean(spark, base_dir))
+def upsert_current_postings(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges every run date into the current-postings table under store_dir (a new one when not given)."""
+    root = (store_dir or new_work_dir(spark, "current-postings")).rstrip("/")
+    return upsert_current(clean(spark, base_dir), f"{root}/state/current", f"{root}/current")
 
 
 def posting_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,12 +90,16 @@ def posting_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.changes(clean(spark, base_dir))
 
 
-def posting_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.versions(clean(spark, base_dir))
+def posting_history_scd2(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges every run date into the versioned history under store_dir (a new one when not given)."""
+    root = (store_dir or new_work_dir(spark, "posting-history")).rstrip("/")
+    return H.merge_history(clean(spark, base_dir), f"{root}/state/history", f"{root}/history")
 
 
-def company_directory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.company_directory(clean(spark, base_dir))
+def company_directory(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges every run date into the company table under store_dir (a new one when not given)."""
+    root = (store_dir or new_work_dir(spark, "company-directory")).rstrip("/")
+    return H.upsert_company_directory(clean(spark, base_dir), f"{root}/state/companies", f"{root}/companies")
 
 
 def posting_freshness_report(spark: SparkSession, base_dir: str) -> DataFrame:

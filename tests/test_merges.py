@@ -62,3 +62,21 @@ def test_company_directory_upsert_equals_one_pass(spark, clean_small):
         upsert_company_directory(_of_days(clean_small, days), f"{work}/state", f"{work}/companies", n_buckets=4)
     cols = ["company_link", "company_name", "company_location", "postings", "first_seen", "last_seen"]
     assert _rows(spark.read.parquet(f"{work}/companies"), cols) == _rows(company_directory(clean_small), cols)
+
+
+def test_merge_jobs_return_what_they_store_and_rerun_unchanged(spark, data_root):
+    from jobsight.plans import postings
+    base = os.path.join(data_root, "sf0.001")
+    for job in (postings.upsert_current_postings, postings.posting_history_scd2, postings.company_directory):
+        store = tempfile.mkdtemp(prefix="merge-job-")
+        first = job(spark, base, store)
+        before = _rows(first, first.columns)
+        again = job(spark, base, store)
+        assert before and _rows(again, first.columns) == before
+
+
+def test_merging_no_rows_gives_an_empty_table(spark, clean_small):
+    work = tempfile.mkdtemp(prefix="empty-merge-")
+    assert upsert_current(clean_small.limit(0), f"{work}/state", f"{work}/current", n_buckets=4).count() == 0
+    merged = upsert_current(clean_small, f"{work}/state", f"{work}/current", n_buckets=4)
+    assert _rows(merged, CURRENT_COLUMNS) == _rows(current_postings(clean_small), CURRENT_COLUMNS)
