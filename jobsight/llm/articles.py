@@ -45,6 +45,18 @@ pager popup promo promoted promotion related replies respond share sharing sideb
 toolbar widget widgets
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements inside a line of text; their end tags leave open what began inside them.
+INLINE = frozenset("""
+a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var
+""".split())
+#: Elements that need no end tag: the starts that end them, and the elements that keep them open when they stand between.
+UNENDED = {
+    "head": (BLOCKS - {"head", "title"}, ()), "p": (BLOCKS, ("button",)), "a": ({"a"}, ()), "li": ({"li"}, ("ol", "ul", "menu")),
+    "dt": ({"dt", "dd"}, ("dl",)), "dd": ({"dt", "dd"}, ("dl",)), "td": ({"td", "th", "tr", "tbody", "tfoot"}, ("table",)),
+    "th": ({"td", "th", "tr", "tbody", "tfoot"}, ("table",)), "tr": ({"tr", "tbody", "tfoot"}, ("table",)),
+    "thead": ({"tbody", "tfoot"}, ("table",)), "tbody": ({"tbody", "tfoot"}, ("table",)),
+}
+ENDED_BY = {start: [(name, around) for name, (starts, around) in UNENDED.items() if start in starts] for start in BLOCKS | {"a"}}
 LONG, LEAST_DENSITY, MOST_LINKED = 60, 0.12, 0.4
 
 TOKEN = re.compile(
@@ -57,36 +69,54 @@ WORD = re.compile(r"[^\W\d_]+")
 class Block(NamedTuple):
     text: str
     linked: int
-    outside: bool
     article: int
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The page's blocks in order: text with white space joined, characters inside links, and where it stands.
+    """The page's blocks in order, without what stands beside the article: text with white space joined, characters inside links.
 
     article numbers the article or main element around the block, 0 for none.
     """
     found: list[Block] = []
     parts: list[str] = []
+    # Open elements: name, whether it stands beside the article, and the article around it. Ended inline elements have no name.
     stack: list[tuple[str, bool, int]] = []
-    linked, in_link, articles = 0, False, 0
+    linked, in_link, articles, article, beside = 0, False, 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, outside, article = stack[-1] if stack else ("", False, 0)
-            found.append(Block(text, min(linked, len(text)), outside, article))
+            found.append(Block(text, min(linked, len(text)), article))
         parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not beside:
             text = html.unescape(raw)
             parts.append(text)
             linked += len(text.strip()) if in_link else 0
 
+    def last(name: str) -> int:
+        """The place of the innermost open element of that name, -1 for none."""
+        return next((i for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1) if stack[i][0] == name), -1)
+
+    def end(depth: int) -> None:
+        nonlocal article, beside
+        name, aside, _ = stack[depth]
+        if name in INLINE:
+            beside -= aside
+            stack[depth] = ("", False, 0)
+            while stack and not stack[-1][0]:
+                stack.pop()
+            return
+        while len(stack) > depth:
+            name, aside, around = stack.pop()
+            beside -= aside
+            if name and name not in INLINE:
+                article = around
+
     at = 0
     for token in TOKEN.finditer(page):
         add(page[at:token.start()])
@@ -99,25 +129,26 @@ def blocks_of(page: str) -> list[Block]:
         if name in BLOCKS:
             close()
             in_link = False
-        if not name or name in VOID or name in ("p", "li", "a", "b", "i", "span", "em", "strong") and not token[4]:
+        if not token[2]:
+            for ended, around in ENDED_BY.get(name, ()):
+                depth = last(ended)
+                if depth >= 0 and all(last(a) < depth for a in around):
+                    end(depth)
+        if not name or name in VOID:
             continue
         if token[2]:
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-                if stack[depth][0] == name:
-                    close()
-                    del stack[depth:]
-                    break
+            depth = last(name)
+            if depth >= 0:
+                end(depth)
         elif not token[4].endswith("/"):
-            _, outside, article = stack[-1] if stack else ("", False, 0)
             marks = {w for value in NAMED.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
-            beside = bool(marks & MARKS) and name not in ("html", "body") or \
+            aside = bool(marks & MARKS) and name not in ("html", "body") or \
                 name in OUTSIDE and not (name == "header" and article)
-            if beside or name in ("article", "main"):
-                close()
+            stack.append((name, aside, article))
+            beside += aside
             if name in ("article", "main"):
                 articles += 1
                 article = articles
-            stack.append((name, outside or beside, article))
     add(page[at:])
     close()
     return found
@@ -125,7 +156,7 @@ def blocks_of(page: str) -> list[Block]:
 
 def _verdict(block: Block) -> bool | None:
     """True for text, False for boilerplate, None for open."""
-    if block.outside or block.linked > MOST_LINKED * len(block.text):
+    if block.linked > MOST_LINKED * len(block.text):
         return False
     words = WORD.findall(block.text.lower())
     dense = sum(w in FUNCTION_WORDS for w in words) >= LEAST_DENSITY * max(1, len(words))
@@ -139,7 +170,7 @@ def main_text(page: str | None) -> str:
 
     Where a page has article or main elements with text, only blocks inside them count.
     """
-    blocks = [b for b in blocks_of(page or "") if not b.outside]
+    blocks = blocks_of(page or "")
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     verdicts = [_verdict(b) for b in blocks]

@@ -23,6 +23,17 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(f"<body>{links}<div>Menu</div>{links}<p>{TEXT}</p><p>Yes.</p><p>{TEXT}</p>") == f"{TEXT}\n\nYes.\n\n{TEXT}"
 
 
+def test_marked_parts_of_an_article_end_where_they_should():
+    for part in ('<p class="notice">Gone</p>', '<p class="notice">Gone', '<p><span class="share">Gone</span></p>',
+                 '<a class="comments-link" href="/c">Gone</a>', '<a class="share" href="/c"><div>Gone</a></div>',
+                 '<ul><li class="ad">Gone<li>Kept.</ul>', '<table><tr><td class="ad">Gone<td>Kept.</table>'):
+        kept = "Kept.\n\n" if "Kept" in part else ""
+        assert main_text(f"<article><p>{TEXT}</p>{part}<p>{TEXT}</p></article>") == f"{TEXT}\n\n{kept}{TEXT}", part
+    assert main_text(f'<article><p>{TEXT} <em class="x">One</em> <span class="share">Gone</span> <code>line</code>.</p></article>') \
+        == f"{TEXT} One line."
+    assert main_text(f"<head><title>Title</title><body><p>{TEXT}</p>") == TEXT
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + TEXT
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, deep), (None, "plain"), (5, '<a href="' * 500)],
