@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -81,6 +82,7 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[str] = []
     # Open elements: name, whether it stands beside the article, and the article around it. Ended inline elements have no name.
     stack: list[tuple[str, bool, int]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
     linked, in_link, articles, article, beside = 0, False, 0, 0, 0
 
     def close() -> None:
@@ -100,13 +102,14 @@ def blocks_of(page: str) -> list[Block]:
 
     def last(name: str) -> int:
         """The place of the innermost open element of that name, -1 for none."""
-        return next((i for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1) if stack[i][0] == name), -1)
+        return places[name][-1] if places[name] else -1
 
     def end(depth: int) -> None:
         nonlocal article, beside
         name, aside, _ = stack[depth]
         if name in INLINE:
             beside -= aside
+            places[name].pop()
             stack[depth] = ("", False, 0)
             while stack and not stack[-1][0]:
                 stack.pop()
@@ -114,8 +117,10 @@ def blocks_of(page: str) -> list[Block]:
         while len(stack) > depth:
             name, aside, around = stack.pop()
             beside -= aside
-            if name and name not in INLINE:
-                article = around
+            if name:
+                places[name].pop()
+                if name not in INLINE:
+                    article = around
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -144,6 +149,7 @@ def blocks_of(page: str) -> list[Block]:
             marks = {w for value in NAMED.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
             aside = bool(marks & MARKS) and name not in ("html", "body") or \
                 name in OUTSIDE and not (name == "header" and article)
+            places[name].append(len(stack))
             stack.append((name, aside, article))
             beside += aside
             if name in ("article", "main"):

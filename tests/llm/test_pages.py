@@ -34,6 +34,11 @@ def test_marked_parts_of_an_article_end_where_they_should():
     assert main_text(f"<head><title>Title</title><body><p>{TEXT}</p>") == TEXT
 
 
+def test_menus_end_however_much_is_open_inside():
+    for inside in ("<b>x", "<div>x", '<div><a href="/x">x'):
+        assert main_text(f"<nav>{inside * 1000}</nav><article><p>{TEXT}</p></article>") == TEXT
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + TEXT
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, deep), (None, "plain"), (5, '<a href="' * 500)],
