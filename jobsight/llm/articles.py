@@ -4,14 +4,15 @@ The first pass decides clear blocks: many links or few function words speak
 against a block, a long text with function words for it.  Short or odd blocks stay
 open.  The second pass gives open blocks the verdict of the nearest decided ones.
 What stands in menus, headers, footers, sidebars, notices, adverts, forms, scripts
-or reader comments is left out by its markup.
+or reader comments is left out by its markup.  A class or id can also name such a part
+on a wrapper around the article, so the place that holds the most text is never left out for it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -45,6 +46,12 @@ cookies discussion disqus footer header masthead menu modal nav navbar navigatio
 pager popup promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe
 toolbar widget widgets
 """.split())
+#: Of these, parts of a page; inside a longer name ("fixed-header") they often tell how a wrapper is laid out.
+PARTS = frozenset("""
+banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation sidebar toolbar widget widgets
+""".split())
+#: Beginnings of class names that say what an element holds or is about, not what it is.
+ABOUT = ("has-", "with-", "category-", "tag-")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; their end tags leave open what began inside them.
 INLINE = frozenset("""
@@ -67,29 +74,48 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 WORD = re.compile(r"[^\W\d_]+")
 
 
+class Place(NamedTuple):
+    """The article or main element around, the marked elements around, and the innermost that hides its text; 0 for none."""
+
+    article: int = 0
+    marks: int = 0
+    hidden: int = 0
+
+
 class Block(NamedTuple):
     text: str
     linked: int
-    article: int
+    place: Place
+
+
+def _marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether class, id or role mark the element as something beside the article, and whether it may yet be a wrapper."""
+    if name in ("html", "body", "main"):
+        return False, False
+    names = [n for value in NAMED.findall(attributes) for n in value.lower().strip("\"'").split() if not n.startswith(ABOUT)]
+    marks = {w for n in names for w in re.split(r"[^a-z]+", n)} & MARKS
+    return bool(marks), marks <= PARTS and marks.isdisjoint(names)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, without what stands beside the article: text with white space joined, characters inside links.
 
-    article numbers the article or main element around the block, 0 for none.
+    A marked element hides its text, but not that of an article inside it, nor any when it holds the page's main heading.
     """
     found: list[Block] = []
     parts: list[str] = []
-    # Open elements: name, whether it stands beside the article, and the article around it. Ended inline elements have no name.
-    stack: list[tuple[str, bool, int]] = []
-    places: defaultdict[str, list[int]] = defaultdict(list)
-    linked, in_link, articles, article, beside = 0, False, 0, 0, 0
+    # Open elements: name, whether it is left out, and the place around it. Ended inline elements have no name.
+    stack: list[tuple[str, bool, Place]] = []
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    # Per element that hides its text the one around it, and whether it holds a main heading.
+    hiding, headed = [0], [True]
+    linked, in_link, articles, place, beside = 0, False, 0, Place(), 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, min(linked, len(text)), article))
+            found.append(Block(text, min(linked, len(text)), place))
         parts.clear()
         linked = 0
 
@@ -102,15 +128,15 @@ def blocks_of(page: str) -> list[Block]:
 
     def last(name: str) -> int:
         """The place of the innermost open element of that name, -1 for none."""
-        return places[name][-1] if places[name] else -1
+        return depths[name][-1] if depths[name] else -1
 
     def end(depth: int) -> None:
-        nonlocal article, beside
+        nonlocal place, beside
         name, aside, _ = stack[depth]
         if name in INLINE:
             beside -= aside
-            places[name].pop()
-            stack[depth] = ("", False, 0)
+            depths[name].pop()
+            stack[depth] = ("", False, place)
             while stack and not stack[-1][0]:
                 stack.pop()
             return
@@ -118,9 +144,10 @@ def blocks_of(page: str) -> list[Block]:
             name, aside, around = stack.pop()
             beside -= aside
             if name:
-                places[name].pop()
-                if name not in INLINE:
-                    article = around
+                depths[name].pop()
+                if name not in INLINE and place != around:
+                    close()
+                    place = around
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -146,18 +173,29 @@ def blocks_of(page: str) -> list[Block]:
             if depth >= 0:
                 end(depth)
         elif not token[4].endswith("/"):
-            marks = {w for value in NAMED.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
-            aside = bool(marks & MARKS) and name not in ("html", "body") or \
-                name in OUTSIDE and not (name == "header" and article)
-            places[name].append(len(stack))
-            stack.append((name, aside, article))
+            marked, wrapper = _marks(name, token[4])
+            aside = name in OUTSIDE and not (name == "header" and place.article) or marked and name in INLINE
+            depths[name].append(len(stack))
+            stack.append((name, aside, place))
             beside += aside
             if name in ("article", "main"):
                 articles += 1
-                article = articles
+                place = Place(articles, place.marks)
+            if marked and name not in INLINE:
+                close()
+                place = place._replace(marks=place.marks + 1)
+                if not wrapper:
+                    hiding.append(place.hidden)
+                    headed.append(False)
+                    place = place._replace(hidden=len(hiding) - 1)
+            if name == "h1" and not beside:
+                around = place.hidden
+                while not headed[around]:
+                    headed[around] = True
+                    around = hiding[around]
     add(page[at:])
     close()
-    return found
+    return [block for block in found if headed[block.place.hidden]]
 
 
 def _verdict(block: Block) -> bool | None:
@@ -174,15 +212,22 @@ def _verdict(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """The blocks of the article, joined by blank lines; empty for a page without any.
 
-    Where a page has article or main elements with text, only blocks inside them count.
+    Blocks inside more marked elements than the place with the most text stand beside the article.  Where that
+    place is in an article or main element, or one without marks around it has text, only blocks inside such elements count.
     """
-    blocks = blocks_of(page or "")
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    verdicts = [_verdict(b) for b in blocks]
+    judged = [(block, _verdict(block)) for block in blocks_of(page or "")]
+    sizes: Counter[Place] = Counter()
+    for block, verdict in judged:
+        sizes[block.place] += len(block.text) if verdict else 0
+    inside = [p for p in sizes if p.article] or [Place()]
+    most = max(sizes, key=lambda p: (sizes[p], -p.marks)) if any(sizes.values()) else min(inside, key=lambda p: p.marks)
+    judged = [(b, v) for b, v in judged if b.place.marks <= most.marks]
+    if most.article or any(p.article and not p.marks for p in sizes):
+        judged = [(b, v) for b, v in judged if b.place.article]
+    verdicts = [v for _, v in judged]
     decided = [i for i, v in enumerate(verdicts) if v is not None]
     kept, after = [], 0
-    for i, block in enumerate(blocks):
+    for i, (block, _) in enumerate(judged):
         verdict = verdicts[i]
         if verdict is None:
             while after < len(decided) and decided[after] < i:
@@ -190,7 +235,7 @@ def main_text(page: str | None) -> str:
             near = decided[max(0, after - 1):after + 1]
             # Without any decided block, an article's blocks are its text; equally near ones must not both object.
             distance = min((abs(i - j) for j in near), default=0)
-            verdict = any(verdicts[j] for j in near if abs(i - j) == distance) if near else block.article > 0
+            verdict = any(verdicts[j] for j in near if abs(i - j) == distance) if near else block.place.article > 0
         if verdict:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -39,6 +39,26 @@ def test_menus_end_however_much_is_open_inside():
         assert main_text(f"<nav>{inside * 1000}</nav><article><p>{TEXT}</p></article>") == TEXT
 
 
+def test_wrappers_named_after_what_they_hold():
+    article, beside = f"<article><p>{TEXT}</p><p>{TEXT}</p></article>", f'<div class="comments"><p>{TEXT * 9}</p></div>'
+    for wrapper in ('class="has-sidebar"', 'id="page" class="site fixed-header"', 'class="comments-open"', 'class="widget"'):
+        assert main_text(f"<div {wrapper}>{article}{beside}</div><p>{TEXT}</p>") == f"{TEXT}\n\n{TEXT}", wrapper
+        assert main_text(f"<div {wrapper}><article>Short.</article></div>") == "Short.", wrapper
+        assert main_text(f"<div {wrapper}><h1>Title</h1><p>{TEXT}</p>{beside}</div>") == f"Title\n\n{TEXT}", wrapper
+    assert main_text(f'<div class="fixed-header"><p>{TEXT}</p>{beside}</div>') == TEXT
+    assert main_text(f'<p>{TEXT}</p><x-box class="comments">{TEXT}</x-box><p>{TEXT}</p>') == f"{TEXT}\n\n{TEXT}"
+    teaser = f'<div class="related"><article>{TEXT}</article></div>'
+    assert main_text(f'<div class="fixed-header"><p>{TEXT}</p><p>{TEXT}</p></div>{teaser}').startswith(f"{TEXT}\n\n{TEXT}")
+    assert main_text(f'<main class="widget"><p>{TEXT}</p></main>') == TEXT
+
+
+def test_articles_of_others_stay_beside():
+    others = f"<article><p>{TEXT}</p></article>" * 9
+    for part in ('id="comments"', 'class="related-posts"', 'class="sidebar-left"'):
+        for text in (f"<article><p>{TEXT}</p><p>{TEXT}</p></article>", f"<p>{TEXT}</p><p>{TEXT}</p>"):
+            assert main_text(f"{text}<div {part}>{others}</div>") == f"{TEXT}\n\n{TEXT}", part
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + TEXT
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, deep), (None, "plain"), (5, '<a href="' * 500)],
