@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.llm.hilbert import hilbert_keys
@@ -88,6 +88,22 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero((scores >= least[:, None] - 1e-9) & (scores > -np.inf))
 
 
+def _with_held(rows: DataFrame, k: int) -> DataFrame:
+    """rows with columns held (the vector can be among a query's k nearest) and copied (it stands in more than k rows).
+
+    Of equal vectors only the k + 1 smallest ids can, as a query may be one of them.  They are found in parts first, so
+    that no task gets all copies of a frequent vector.
+    """
+    digest = {"digest": F.xxhash64("vector"), "other": F.xxhash64(F.lit(1), "vector")}
+    nth = lambda *keys: F.row_number().over(Window.partitionBy(*digest, *keys).orderBy("vec_id"))
+    limits = rows.withColumns(digest | {"part": F.pmod(F.xxhash64("vec_id"), F.lit(16))}).select("vec_id", "part", *digest) \
+        .withColumn("nth", nth("part")).where(F.col("nth") <= k + 1) \
+        .withColumn("nth", nth()).where(F.col("nth") == k + 1).select(*digest, F.col("vec_id").alias("last"))
+    return rows.withColumns(digest).join(staged(limits, "copied-vectors"), list(digest), "left").withColumns({
+        "held": F.col("last").isNull() | (F.col("vec_id") <= F.col("last")),
+        "copied": F.col("last").isNotNull()}).drop(*digest, "last")
+
+
 def nearest(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the largest inner product for each vector asked for.
 
@@ -111,19 +127,25 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
     count = max(1, round(sizes["n"] / RANGE_ROWS))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once per curve in its range, and each query in every range that its window touches."""
+        """Each candidate once per curve in its range, and each query in every range that its window touches.
+
+        Of a vector with many copies few are candidates; they stand in every range that the copies fill.
+        """
         for batch in batches:
-            ids, asked_for = batch.column("vec_id"), batch.column("asked").to_numpy(zero_copy_only=False).astype(bool)
+            ids = batch.column("vec_id")
+            asked_for, held, copied = (batch.column(c).to_numpy(zero_copy_only=False).astype(bool)
+                                       for c in ("asked", "held", "copied"))
             matrix = batch.column("vector").flatten().to_numpy().reshape(len(ids), -1)
             for curve, places in enumerate(curves.places(matrix)):
                 first, last = curves.ranges(places, curve, count)
                 own = first + ids.to_numpy() % (last - first + 1)
                 reach = int(np.ceil(curves.half * count))
-                begin = np.maximum(first[asked_for] - reach, 0)
-                lengths = np.minimum(last[asked_for] + reach, count - 1) - begin + 1
-                steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                for at, cell, query in ((np.arange(len(ids)), own, False),
-                                        (np.repeat(np.flatnonzero(asked_for), lengths), np.repeat(begin, lengths) + steps, True)):
+                for rows_in, begin, end, query in (
+                        (held, np.where(copied, first, own), np.where(copied, last, own), False),
+                        (asked_for, np.maximum(first - reach, 0), np.minimum(last + reach, count - 1), True)):
+                    lengths = (end - begin + 1)[rows_in]
+                    steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                    at, cell = np.repeat(np.flatnonzero(rows_in), lengths), np.repeat(begin[rows_in], lengths) + steps
                     for start in range(0, len(at), 20_000):
                         part = pa.array(at[start:start + 20_000])
                         yield pa.RecordBatch.from_arrays(
@@ -133,8 +155,6 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id")
         asked_for, held = group[group["query"]], group[~group["query"]]
-        # Of equal vectors only the first ids can be among the nearest.
-        held = held[held.groupby(held["vector"].map(lambda v: v.tobytes())).cumcount() <= k]
         if asked_for.empty or held.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
         left, right = np.stack(asked_for["vector"].to_list()), np.stack(held["vector"].to_list())
@@ -151,7 +171,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
                       for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
         return pd.DataFrame(found, columns=["query_id", "ids", "scores"])
 
-    partial = rows.select("vec_id", "vector", "asked") \
+    partial = _with_held(rows, k).select("vec_id", "vector", "asked", "held", "copied") \
         .mapInArrow(place, "cell long, query boolean, vec_id long, vector array<double>") \
         .groupBy("cell").applyInPandas(compare, result)
     pairs = F.zip_with("scores", "ids", lambda s, i: F.struct((-s).alias("below"), i.alias("vec_id")))

@@ -29,6 +29,24 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert len(got) == 150 and shared >= 0.9 * 150 * 20
 
 
+def test_smallest_ids_of_a_frequent_vector(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_ROWS", 50)
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 4)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    # Long enough to be the nearest of every query on its side.
+    frequent = rng.random(3000) < 1 / 3
+    points[frequent] = 2 * points[0]
+    queries = np.flatnonzero(~frequent & (np.arange(3000) % 20 == 0) & (points @ points[frequent][0] > 1))
+    found = neighbours.nearest(vectors(spark, [(i, p.tolist()) for i, p in enumerate(points)]), F.col("vec_id") % 20 == 0)
+    got = {int(q): set() for q in queries}
+    for row in found.collect():
+        if row.query_id in got and frequent[row.vec_id]:
+            got[row.query_id].add(row.vec_id)
+    smallest = set(np.flatnonzero(frequent)[:20].tolist())
+    assert len(got) > 10 and all(ids == smallest for ids in got.values())
+
+
 def test_ties_and_unusable_vectors(spark):
     nan = float("nan")
     rows = [(i, [1.0, 0.0]) for i in range(40, 0, -1)] + [
