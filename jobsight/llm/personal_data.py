@@ -30,7 +30,7 @@ FORMATS = {
 #: Seven to fifteen digits in groups, not part of a longer number or word.
 NUMBER = r"(?<![0-9A-Za-z+.,-])[(]?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![0-9A-Za-z])"
 CONTACT_WORDS = r"(?i)(tel|phone|call|fax|mobil|cell|contact|whatsapp|sms)[^0-9A-Za-z]*$"
-#: Documents that the trees are fitted on; of more, about so many are taken by a hash of their text.
+#: Documents that the trees are fitted on; of more, about so many are taken by a hash of their id and text.
 MAX_FITTED = 20_000
 #: Share of accepted candidates that must be right on spans kept out of the fit.
 PRECISION = 0.95
@@ -118,11 +118,15 @@ def _tree_sql(node) -> str:
             f"ELSE {_tree_sql(node.rightChild())} END")
 
 
+def _fitted_part(documents: DataFrame) -> DataFrame:
+    """About MAX_FITTED documents; copies of a text are taken one by one, not all or none."""
+    share = min(1.0, MAX_FITTED / max(1, documents.count()))
+    return documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+
+
 def fit_phone_trees(documents: DataFrame) -> str | None:
     """SQL condition on a feature array f under which a number is a phone number; None without examples of both kinds."""
-    share = min(1.0, MAX_FITTED / max(1, documents.count()))
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    spans = with_spans(documents.where(part).select(F.col("text").alias("content")))
+    spans = with_spans(_fitted_part(documents).select(F.col("text").alias("content")))
     others = F.concat("card", "ip")
     settled = F.concat(
         F.transform("phone", lambda s: F.struct(_features(s).alias("f"), F.lit(1.0).alias("label"))),

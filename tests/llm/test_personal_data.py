@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from jobsight.llm import personal_data
 from jobsight.llm.personal_data import KINDS, fit_phone_trees, mask_personal_data, with_personal_data
 from tests.llm.conftest import prose
 
@@ -59,6 +60,12 @@ def test_trees_find_phone_numbers_without_prefix(spark):
     assert [s.value for s in with_personal_data(asked, rule).first().more] == ["1 (555) 321-4567"]
 
 
+def test_fitted_part_is_bounded_with_copies(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "MAX_FITTED", 300)
+    copies = spark.range(3000).selectExpr("id as doc_id", "'the same text' as text")
+    assert 200 < personal_data._fitted_part(copies).count() < 400
+
+
 def test_no_examples_no_rule(spark, no_documents):
     assert fit_phone_trees(no_documents) is None
     assert mask_personal_data(no_documents, None).count() == 0
