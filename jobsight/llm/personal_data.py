@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and international phone numbers ar
 found by their format.  Wider patterns then propose further spans (phone numbers
 written without a country prefix), and gradient-boosted trees decide on them by
 their format and the words before them.  The trees learn from the spans whose
-kind the fixed formats settle.  Everything runs as column expressions: the fitted
+kind the fixed formats settle, and from ordinary numbers: dates, ranges of years, and
+digits without any sign of a phone number.  Everything runs as column expressions: the fitted
 trees become one SQL expression over the candidates of a row, so no document is
 shuffled.
 """
@@ -30,6 +31,11 @@ FORMATS = {
 #: Seven to fifteen digits in groups, not part of a longer number or word.
 NUMBER = r"(?<![0-9A-Za-z+.,-])[(]?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![0-9A-Za-z])"
 CONTACT_WORDS = r"(?i)(tel|phone|call|fax|mobil|cell|contact|whatsapp|sms)[^0-9A-Za-z]*$"
+#: Dates and ranges of years, and the words before other numbers that aren't phone numbers.
+DATE = (r"^[(]?(?:(?:19|20)[0-9]{2}([-. ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-. ])[0-9]{1,2}\2(?:19|20)[0-9]{2}"
+        r"|(?:19|20)[0-9]{2} ?- ?(?:19|20)[0-9]{2})(?![0-9])")
+COUNTED_WORDS = (r"(?i)(?<![a-z])(order|invoice|number|no|nr|id|isbn|issn|ref|reference|account|article|case|ticket|serial|item)"
+                 r"[^0-9A-Za-z]*$")
 #: Documents that the trees are fitted on; of more, about so many are taken by a hash of their id and text.
 MAX_FITTED = 20_000
 #: Share of accepted candidates that must be right on spans kept out of the fit.
@@ -105,6 +111,19 @@ def _features(span: Column) -> Column:
         span["before"].rlike(CONTACT_WORDS), span["before"].rlike(r"[$€£#=/]\s*$"))))
 
 
+def _ordinary(span: Column) -> Column:
+    """Whether a number is a date, or counts something by the words before it."""
+    calls = span["before"].rlike(CONTACT_WORDS.replace("[^0-9A-Za-z]*$", ""))
+    return span["value"].rlike(DATE) | span["before"].rlike(COUNTED_WORDS) & ~calls
+
+
+def _plain_numbers(phone: Column) -> Column:
+    """A phone number's digits as a number without signs and as a date, so that there are as many examples as phones."""
+    digits = _digits(phone["value"])
+    return F.array(*(F.struct(value.alias("value"), F.lit("").alias("before")) for value in (
+        digits, F.regexp_replace(digits, "^(..)(..)(..).*", "20$1-$2-$3"))))
+
+
 def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
@@ -127,7 +146,9 @@ def _fitted_part(documents: DataFrame) -> DataFrame:
 def fit_phone_trees(documents: DataFrame) -> str | None:
     """SQL condition on a feature array f under which a number is a phone number; None without examples of both kinds."""
     spans = with_spans(_fitted_part(documents).select(F.col("text").alias("content")))
-    others = F.concat("card", "ip")
+    examples = lambda spans: F.transform(spans, lambda s: F.struct(s["value"].alias("value"), s["before"].alias("before")))
+    numbers = F.filter("number", lambda s: _ordinary(s) & ~_overlaps(s, F.col("phone")))
+    others = F.concat(examples("card"), examples("ip"), examples(numbers), F.flatten(F.transform("phone", _plain_numbers)))
     settled = F.concat(
         F.transform("phone", lambda s: F.struct(_features(s).alias("f"), F.lit(1.0).alias("label"))),
         F.transform(others, lambda s: F.struct(_features(s).alias("f"), F.lit(0.0).alias("label"))))
@@ -162,8 +183,8 @@ def with_personal_data(documents: DataFrame, phone_rule: str | None) -> DataFram
     if phone_rule is None:
         return spans.withColumn("more", F.slice("number", 1, 0)).drop("number")
     fixed = F.concat(*KINDS)
-    free = spans.withColumn("number", F.when(F.size("number") > 0, F.filter("number", lambda s: ~_overlaps(s, fixed)))
-                            .otherwise(F.col("number")))
+    free = spans.withColumn("number", F.when(
+        F.size("number") > 0, F.filter("number", lambda s: ~_overlaps(s, fixed) & ~_ordinary(s))).otherwise(F.col("number")))
     judged = free.withColumn("judged", F.transform("number", lambda s: F.struct(s.alias("span"), _features(s).alias("f"))))
     rule = phone_rule.replace("f[", "x.f[")
     return judged.withColumn("more", F.expr(f"transform(filter(judged, x -> {rule}), x -> x.span)")) \

@@ -60,6 +60,18 @@ def test_trees_find_phone_numbers_without_prefix(spark):
     assert [s.value for s in with_personal_data(asked, rule).first().more] == ["1 (555) 321-4567"]
 
 
+def test_ordinary_numbers_are_no_phones(spark):
+    rows = []
+    for i in range(120):
+        phone = (f"+1-{200 + i}-555-{4000 + i}", f"+4930{1234567 + i}", f"+44 20 {7946 + i} {1000 + i}")[i % 3]
+        rows.append((i, f"{prose(i, 5)} {"call " * (i % 2)}{phone} or 10.{i}.3.{i} {prose(i, 4)} 4111 1111 1111 1111"))
+    rule = fit_phone_trees(spark.createDataFrame(rows, "doc_id long, text string"))
+    ordinary = ["on 2024-01-15 we", "from 15.01.2024 on", "order no. 555-321-4567", "about 12345678 people", "in 1999-2004 it"]
+    asked = spark.createDataFrame([*enumerate(ordinary), (9, "please call 1-555-321-4567 soon")], "doc_id long, text string")
+    found = {r.document.doc_id: [s.value for s in r.more] for r in with_personal_data(asked, rule).collect()}
+    assert found == {i: [] for i in range(len(ordinary))} | {9: ["1-555-321-4567"]}
+
+
 def test_fitted_part_is_bounded_with_copies(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "MAX_FITTED", 300)
     copies = spark.range(3000).selectExpr("id as doc_id", "'the same text' as text")
