@@ -32,6 +32,20 @@ TEMPLATES = (
      The above copyright notice and this permission notice shall be included in all copies or substantial portions of
      the Software."""),
     ("reserved", "All rights reserved"),
+    # Names that other licences share too few words with to be taken for them; the standard notices hold them.
+    ("agpl", "GNU Affero General Public License"),
+    ("bsd", "the BSD License"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-sa", "Attribution-ShareAlike 4.0 International"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("cc0", """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+     rights to this software to the public domain worldwide."""),
+    ("epl", "Eclipse Public License"),
+    ("isc", "the ISC License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("mit", "the MIT License"),
+    ("mpl", "Mozilla Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 #: Phrases that give their label wherever their words stand in a row.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsight.llm.languages import log_chances, trigram_counts, with_language
 from jobsight.llm.licence_templates import TEMPLATES
-from jobsight.llm.licences import LicenceScanner, SuffixAutomaton, with_licences
+from jobsight.llm.licences import LEAST_COVER, LicenceScanner, SuffixAutomaton, with_licences
 from jobsight.llm.words import split_words
 from tests.llm.conftest import prose
 
@@ -34,6 +34,16 @@ def test_every_template_is_found_in_prose_with_changed_words():
         assert found[1][label][0] > 0.9 and 0 not in found
 
 
+def test_names_of_common_licences():
+    texts = {"mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+             "bsd": "Licensed under the BSD License", "cc-by-sa": "Licensed under CC BY-SA 4.0", "epl": "under the Eclipse Public License 2.0",
+             "lgpl": "under the GNU Lesser General Public License", "agpl": "under the GNU Affero General Public License",
+             "gpl": "This work is licensed under the GNU General Public License, version 3"}
+    found = LicenceScanner(TEMPLATES).scan(split_words(pa.array(list(texts.values()))))
+    for row, label in enumerate(texts):
+        assert [name for name, cover in found[row].items() if cover[0] >= LEAST_COVER] == [label]
+
+
 def test_phrases_and_odd_rows(spark, odd_documents, no_documents):
     rows = [(1, "CC-BY. All rights, reserved! cc by"), (2, None), (3, "cc"), (4, "by cc")]
     got = {r.doc_id: r for r in with_licences(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()}
