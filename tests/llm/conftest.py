@@ -32,3 +32,11 @@ def odd_documents(spark):
 @pytest.fixture(scope="session")
 def no_documents(odd_documents):
     return odd_documents.limit(0)
+
+
+@pytest.fixture(scope="session")
+def odd_corpus(odd_documents, tmp_path_factory):
+    """The odd documents as a stored table."""
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    odd_documents.write.parquet(f"{folder}/documents.parquet")
+    return folder
