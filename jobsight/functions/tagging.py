@@ -8,6 +8,10 @@ each side.  Hits come back once each, in vocabulary order, with padding trimmed.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +33,40 @@ def vocabularies(vocab_terms: DataFrame) -> dict[str, list[str]]:
     return {subject: [t for _, t in sorted(terms)] for subject, terms in out.items()}
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal holding value exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def tag_terms(text: Column, vocab: dict[str, list[str]]) -> Column:
+    """struct<subject: array<string>, ...>: the terms of each vocabulary found in text; [] for NULL text or no hit.
 
+    An Aho-Corasick automaton finds the terms of all subjects in one pass over a text, however many there are.
+    """
+    lists = ", ".join(f"`{subject}`: array<string>" for subject in vocab)
+    places = [(subject, position) for subject, terms in vocab.items() for position in range(len(terms))]
 
-def tag_terms(text_column: str, terms: list[str]) -> Column:
-    """array<string> of the terms found in the named text column; [] for NULL text or no hit.
+    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
 
-    The column is lower-cased once per row (shared by every term and, through
-    common-subexpression elimination, by every subject of one projection).  The
-    expression is handed to Spark as one SQL text, so a long vocabulary costs one
-    call to build instead of one per term.
-    """
-    if not terms:
-        return F.array().cast("array<string>")
-    low = f"lower(`{text_column}`)"
-    hits = ", ".join(f"CASE WHEN contains({low}, {sql_string(t.lower())}) THEN {sql_string(t.strip())} END"
-                     for t in terms)
-    return F.expr(f"array_distinct(array_compact(array({hits})))")
+        # Equal terms of several subjects share one entry; the empty term is part of every text.
+        places_of: defaultdict[str, list[int]] = defaultdict(list)
+        for number, (subject, position) in enumerate(places):
+            places_of[vocab[subject][position].lower()].append(number)
+        always = places_of.pop("", [])
+        automaton = ahocorasick.Automaton()
+        for term, numbers in places_of.items():
+            automaton.add_word(term, tuple(numbers))
+        automaton.make_automaton()
+        search = automaton.iter if places_of else lambda text: ()
+
+        def tags(text: str | None) -> dict[str, list[str]]:
+            hits: dict[str, dict[str, None]] = {subject: {} for subject in vocab}
+            if text is not None:
+                for number in sorted({n for numbers in {x for _, x in search(text)} for n in numbers}.union(always)):
+                    subject, position = places[number]
+                    hits[subject][vocab[subject][position].strip()] = None
+            return {subject: list(terms) for subject, terms in hits.items()}
+
+        kind = pa.struct([(subject, pa.list_(pa.string())) for subject in vocab])
+        for batch in texts:
+            # Crawls of one posting often repeat its text.
+            unique = batch.dictionary_encode("encode")
+            yield pa.array([tags(text) for text in unique.dictionary.to_pylist()], kind).take(unique.indices)
+
+    return F.arrow_udf(found, f"struct<{lists}>")(F.lower(text))

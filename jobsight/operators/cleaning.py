@@ -94,25 +94,21 @@ ALL_TAG_COLUMNS = {FRAMEWORK: "frameworks", LANGUAGE: "languages", KNOWLEDGE: "k
 
 
 def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, list[str]],
-                     keep_description: bool = False, tag_subjects: tuple[str, ...] = (),
-                     tags: bool = True) -> DataFrame:
+                     keep_description: bool = False, tags: bool = True) -> DataFrame:
     """Every raw record with a posting id as a clean row, plus its daily order key (DAILY_ORDER).
 
     Purely per-row: no shuffle.  The batch clean and the streaming clean both
     choose among these rows with choose_daily.  Two projections in all, so the
     plan stays small to analyse.  tags=False leaves out the framework and
     language lists (and with them every read of the description), for jobs
-    that need neither.  tag_subjects adds the tag list of each named vocabulary
-    subject, under its name in ALL_TAG_COLUMNS.
+    that need neither.
     """
-    tag_cols = [tag_terms("description", vocab.get(FRAMEWORK, [])).alias("framework"),
-                tag_terms("description", vocab.get(LANGUAGE, [])).alias("language")] if tags else []
-    tag_cols += [tag_terms("description", vocab.get(s, [])).alias(ALL_TAG_COLUMNS[s])
-                 for s in tag_subjects if not (tags and s in (FRAMEWORK, LANGUAGE))]
-    with_digest = tags or keep_description or bool(tag_subjects)
+    subjects = (FRAMEWORK, LANGUAGE) if tags else ()
+    found = [tag_terms(F.col("description"), {s: vocab.get(s, []) for s in subjects}).alias("_tags")] if tags else []
+    with_digest = tags or keep_description
     digest = [F.md5(F.col("description")).alias(DESCRIPTION_DIGEST)] if with_digest else []
     rows = with_posting_id(raw.select(*RAW_COLUMNS)).select(
-        "*", *tag_cols, *digest,
+        "*", *found, *digest,
         parse_crawl_time(F.col("created_time")).alias("_crawl_time"),
         salary_bounds(F.get(F.col("salary"), 0)).alias("_pay"))
     pay = F.col("_pay")
@@ -127,10 +123,9 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
         "created_time": F.col("_crawl_time"),
         "last_updated": resolve_updated(F.col("last_updated"), F.col("_crawl_time")),
     }
-    if tags:
-        computed.update(frameworks=F.col("framework"), languages=F.col("language"))
-    extra = (["description"] if keep_description else []) + [ALL_TAG_COLUMNS[s] for s in tag_subjects]
-    columns = [c for c in CLEAN_COLUMNS if tags or c not in ("framework", "language")] + extra
+    computed.update({subject: F.col("_tags")[subject] for subject in subjects})
+    columns = [c for c in CLEAN_COLUMNS if tags or c not in (FRAMEWORK, LANGUAGE)]
+    columns += ["description"] if keep_description else []
     return rows.select(*[computed.get(c, F.col(c)).alias(c) for c in columns],
                        daily_order_key(F.col("_crawl_time"), with_digest).alias(DAILY_ORDER))
 
@@ -138,24 +133,26 @@ def clean_candidates(raw: DataFrame, rates: dict[str, float], vocab: dict[str, l
 def choose_daily(candidates: DataFrame) -> DataFrame:
     """Keeps the row with the smallest DAILY_ORDER per source, job category, run date and posting.
 
-    Rows are dealt by posting_id alone, which also suits every later step that
-    needs a posting's rows together, so those add no shuffle of their own.
+    Spark keeps the first row of each key in every map task already, so repeated crawls don't cross the shuffle.
     """
     w = Window.partitionBy(*DAY_KEY).orderBy(F.col(DAILY_ORDER))
-    return candidates.repartition("posting_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame,
-               keep_description: bool = False, tag_subjects: tuple[str, ...] = (), tags: bool = True) -> DataFrame:
+def with_tags(rows: DataFrame, vocab: dict[str, list[str]], subjects: tuple[str, ...]) -> DataFrame:
+    """rows plus the tag list of each subject found in their description (named as in ALL_TAG_COLUMNS)."""
+    tagged = rows.withColumn("_tags", tag_terms(F.col("description"), {s: vocab.get(s, []) for s in subjects}))
+    return tagged.withColumns({ALL_TAG_COLUMNS[s]: F.col("_tags")[s] for s in subjects}).drop("_tags")
+
+
+def clean_rows(raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame, keep_description: bool = False,
+               tags: bool = True) -> DataFrame:
     """Typed clean postings, one per posting, crawl and day (see CLEAN_COLUMNS).
 
     Descriptions are tagged on the map side, before the one shuffle (the daily
     choice of crawl); unless keep_description, only their tags and a digest
-    for tie-breaking cross it.  tag_subjects adds the tag lists of those
-    vocabulary subjects (ALL_TAG_COLUMNS); tags=False leaves out framework and
-    language (see clean_candidates).
+    for tie-breaking cross it.  tags=False leaves out framework and language.
     """
-    vocab = vocabularies(vocab_terms) if (tags or tag_subjects) else {}
-    candidates = clean_candidates(raw, currency_rates(rates), vocab,
-                                  keep_description=keep_description, tag_subjects=tag_subjects, tags=tags)
+    candidates = clean_candidates(raw, currency_rates(rates), vocabularies(vocab_terms) if tags else {},
+                                  keep_description=keep_description, tags=tags)
     return choose_daily(candidates).drop(DAILY_ORDER)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators.cleaning import clean_rows
-from jobsight.operators.current import current_rows
+from jobsight.functions.tagging import vocabularies
+from jobsight.operators.cleaning import clean_candidates, clean_rows, currency_rates, with_tags
+from jobsight.operators.current import latest_rows
 from jobsight.sources.tables import (CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table)
 
 
@@ -13,23 +14,29 @@ def raw_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_POSTINGS)
 
 
-def clean(spark: SparkSession, base_dir: str, keep_description: bool = False,
-          tag_subjects: tuple[str, ...] = (), tags: bool = False) -> DataFrame:
+def clean(spark: SparkSession, base_dir: str, keep_description: bool = False, tags: bool = False) -> DataFrame:
     """Clean rows of every run date in the data set.
 
     Without tags (the default) the framework and language lists are left out and
     the description is never read; jobs that report on tags ask for them.
     """
     return clean_rows(raw_postings(spark, base_dir), read_table(spark, base_dir, CURRENCY_RATES),
-                      read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description,
-                      tag_subjects=tag_subjects, tags=tags)
+                      read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description, tags=tags)
 
 
 def current(spark: SparkSession, base_dir: str, keep_description: bool = False,
-            tag_subjects: tuple[str, ...] = (), tags: bool = False) -> DataFrame:
-    """Current postings with the clean columns (and the description or tag lists when asked)."""
-    return current_rows(clean(spark, base_dir, keep_description=keep_description, tag_subjects=tag_subjects,
-                              tags=tags))
+            tag_subjects: tuple[str, ...] = ()) -> DataFrame:
+    """Current postings with the clean columns, and the description or tag lists when asked.
+
+    Tags are looked up after the choice, so only in the texts of current postings.
+    """
+    rates = currency_rates(read_table(spark, base_dir, CURRENCY_RATES))
+    rows = latest_rows(clean_candidates(raw_postings(spark, base_dir), rates, {}, tags=False,
+                                        keep_description=keep_description or bool(tag_subjects)))
+    if not tag_subjects:
+        return rows
+    tagged = with_tags(rows, vocabularies(read_table(spark, base_dir, VOCAB_TERMS)), tag_subjects)
+    return tagged if keep_description else tagged.drop("description")
 
 
 # ---------------------------------------------------------------------------

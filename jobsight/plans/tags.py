@@ -14,7 +14,7 @@ from jobsight.sources.tables import TERM_GROUPS, VOCAB_TERMS, read_table
 
 
 def _tagged(spark: SparkSession, base_dir: str, subjects: tuple[str, ...] = tuple(SUBJECTS)) -> DataFrame:
-    """Current postings with the tag lists of the given subjects (tagged before any shuffle)."""
+    """Current postings with the tag lists of the given subjects."""
     return current(spark, base_dir, tag_subjects=subjects)
 
 

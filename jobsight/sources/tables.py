@@ -15,6 +15,8 @@ LINK_FILES = "link_files"
 VOCAB_TERMS = "vocab_terms"
 TERM_GROUPS = "term_groups"
 CURRENCY_RATES = "currency_rates"
+# Tables that grow with the crawl; the others are small parameter tables.
+GROWING = {RAW_POSTINGS, JOB_PAGES, LISTING_PAGES, LINK_FILES}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -23,4 +25,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread(df) if name in GROWING else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """df dealt over all cores when its scan has fewer partitions than that.
+
+    A file with one row group is read by one task, which would then also parse, tag and clean every row.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
