@@ -6,14 +6,17 @@ are counted from the start.  As soon as both phrases that a longer one consists
 is counted too, from the next shard on, and every phrase is done after one full
 cycle.  So phrases of all lengths are counted in the same reads.
 
-Which phrases are under way is kept in a table of fixed size: for the hash of a
-phrase, the step after which it was seen often enough.  Phrases that share a
-place only start a longer phrase early, which changes no count.
+Only 128-bit hashes of phrases are counted and shuffled; one more read looks up
+the words of those that turn out frequent.  Which phrases are under way is kept in
+a table of fixed size: for a part of a phrase's hash, the step after which it was seen
+often enough.  Phrases that share a place only start a longer phrase early, which
+changes no count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +27,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.llm.stored import read_corpus, staged
-from jobsight.llm.words import LOWER, portions, split_words
+from jobsight.llm.words import LOWER, Words, portions, split_words
 from jobsight.session import new_work_dir
 
 LONGEST = 5
 LEAST_COUNT = 100
 BEST_PER_LANG = 2000
-#: The documents are read in so many parts; a phrase may start to be counted after each.
-SHARDS = 4
+#: The documents are read in so many parts; a phrase may start to be counted after each, which is a job of its own.
+SHARDS = 2
 #: 2^24 places for phrases seen often enough: 16 MB in a task.
 PLACE_BITS = 24
 NEVER = 255
-COUNTS = "lang string, words int, phrase string, place int, since int, n long"
-KEYS = ["lang", "words", "phrase", "place", "since"]
+#: since is the step after which a phrase started to be counted.
+COUNTS = "high long, low long, words int, since int, n long"
+KEYS = ["high", "low", "words", "since"]
+TEXTS = "high long, low long, lang string, phrase string"
+FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 #: Phrases don't reach across these characters; words end at them and at white space.
 BREAK = np.zeros(256, bool)
@@ -46,6 +52,12 @@ SPACED[BREAK] = ord(" ")
 SPACED[ord("\t")] = ord(" ")
 
 
+def places(high: np.ndarray) -> np.ndarray:
+    """Where the table of phrases under way keeps phrases, by one half of their hashes."""
+    mixed = high.view(np.uint64) ^ high.view(np.uint64) >> np.uint64(31)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
 class Started(NamedTuple):
     """Places of the phrases seen often enough, and after which step each first was."""
 
@@ -75,55 +87,70 @@ def _pieces(texts: pa.Array) -> np.ndarray:
     return np.cumsum(breaks)[starts]
 
 
-def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each distinct row of some columns of equal length, and how often the row occurs."""
-    names = [str(i) for i in range(len(keys))]
-    table = pa.table([*map(pa.array, keys), pa.array(np.arange(len(keys[0])))], [*names, "at"])
-    found = table.group_by(names, use_threads=False).aggregate([("at", "min"), ([], "count_all")])
-    return found["at_min"].to_numpy(), found["count_all"].to_numpy()
+class Runs(NamedTuple):
+    """All runs of so many words in a batch: both halves of their hashes, and which stay within a piece."""
+
+    size: int
+    hashes: np.ndarray
+    whole: np.ndarray
+
+
+def _hashes(values: pa.Array) -> np.ndarray:
+    """Two 64-bit hashes of every string."""
+    found = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, values.to_numpy(zero_copy_only=False))), np.uint64)
+    return found.reshape(-1, 2).T
+
+
+def _runs_of(words: Words, texts: pa.Array, langs: pa.DictionaryArray) -> Iterator[Runs]:
+    """Runs of 0 to LONGEST words; run i starts with word i.  A run of no words stands for its language."""
+    of_lang = _hashes(langs.dictionary)[:, langs.indices.to_numpy()[words.rows()]]
+    of_word, pieces = _hashes(words.vocabulary)[:, words.codes], _pieces(texts)
+    hashes = of_lang
+    for size in range(LONGEST + 1):
+        if size:
+            hashes = hashes[:, :len(words.codes) - size + 1] * FACTORS + of_word[:, size - 1:]
+        if not hashes.shape[1]:
+            return
+        yield Runs(size, hashes, pieces[:hashes.shape[1]] == pieces[max(0, size - 1):])
 
 
-def _phrase_counts(texts: pa.Array, langs: pa.Array, started: np.ndarray, step: int) -> Iterator[pa.RecordBatch]:
+def _grouped(hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Each distinct hash with the smallest value of every column, and how often it occurs (n)."""
+    table = pa.table({"high": hashes[0].view(np.int64), "low": hashes[1].view(np.int64), **columns})
+    found = table.group_by(["high", "low"], use_threads=False).aggregate([*((c, "min") for c in columns), ([], "count_all")])
+    return found.rename_columns(["high", "low", *columns, "n"])
+
+
+def _phrase_counts(texts: pa.Array, langs: pa.Array, started: np.ndarray, step: int) -> Iterator[pa.Table]:
     """Rows of COUNTS: how often every phrase that is being counted at this step occurs in the texts."""
+    parts = None
+    for size, hashes, whole in _runs_of(split_words(texts, SPACED), texts, langs.dictionary_encode()):
+        if size < 2:
+            since = np.full(len(whole), -1, np.int32)
+            active = np.full(len(whole), step < SHARDS)
+        else:
+            # Both runs with a word less have been seen often enough.
+            since = np.maximum(parts[:-1], parts[1:]).astype(np.int32)
+            active = whole & (since < step) & (step <= since + SHARDS)
+        if size:
+            parts = started[places(hashes[0])]
+        if active.any():
+            found = _grouped(hashes[:, active], since=since[active])
+            yield found.append_column("words", pa.array(np.full(len(found), size, np.int32)))
+
+
+def _phrase_texts(texts: pa.Array, langs: pa.Array, frequent: np.ndarray) -> Iterator[pa.Table]:
+    """Rows of TEXTS for all phrases of the texts whose place is taken in the table of frequent ones."""
     words, langs = split_words(texts, SPACED), langs.dictionary_encode()
-    codes, pieces = words.codes, _pieces(texts)
     lang = langs.indices.to_numpy()[words.rows()]
-    hashed = lambda values: np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)),
-                                        np.uint64, len(values))
-    of_word, of_lang = hashed(words.vocabulary)[codes], hashed(langs.dictionary)[lang]
-
-    def rows(at: np.ndarray, size: int, places: np.ndarray, since: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        parts = [words.vocabulary.take(pa.array(codes[at + i])) for i in range(size)]
-        return pa.RecordBatch.from_arrays([
-            langs.dictionary.take(pa.array(lang[at])), pa.array(np.full(len(at), size, np.int32)),
-            pc.binary_join_element_wise(*parts, " ") if size else pa.array([""] * len(at), pa.string()),
-            pa.array(places.astype(np.int32)), pa.array(since.astype(np.int32)), pa.array(n)], [c.split()[0] for c in COUNTS.split(", ")])
-
-    hashes = of_lang + of_word
-    places = None
-    for size in range(1, LONGEST + 1):
-        if size > 1:
-            # Hashes of all phrases of this size; those that would leave their piece are never used.
-            hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + of_word[size - 1:]
-        if not len(hashes):
-            return
-        if size == 1 and step < SHARDS:
-            at, n = _counted([lang])
-            yield rows(at, 0, np.zeros(len(at)), np.full(len(at), -1), n)
-            active, since = np.arange(len(codes)), np.full(len(codes), -1)
-        elif size == 1:
-            active, since = np.empty(0, np.int64), np.empty(0)
-        else:
-            both = started[places]
-            both = np.maximum(both[:-1], both[1:])
-            active = np.flatnonzero((both < step) & (step <= both.astype(np.int16) + SHARDS)
-                                    & (pieces[:len(both)] == pieces[size - 1:]))
-            since = both[active]
-        mixed = hashes ^ hashes >> np.uint64(31)
-        places = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
-        if len(active):
-            first, n = _counted([lang[active], *(codes[active + i] for i in range(size))])
-            yield rows(active[first], size, places[active[first]], since[first], n)
+    for size, hashes, whole in _runs_of(words, texts, langs):
+        at = np.flatnonzero(whole & (frequent[places(hashes[0])] != NEVER))
+        found = _grouped(hashes[:, at], at=at)
+        at = found["at"].to_numpy()
+        parts = [words.vocabulary.take(pa.array(words.codes[at + i])) for i in range(size)]
+        phrase = pc.binary_join_element_wise(*parts, " ") if size else pa.array([""] * len(at), pa.string())
+        yield pa.table({"high": found["high"], "low": found["low"], "lang": langs.dictionary.take(pa.array(lang[at])),
+                        "phrase": phrase})
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -137,18 +164,21 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFram
     documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
                      dealt.alias("shard")).write.option("compression", "zstd").partitionBy("shard").parquet(folder + "/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(folder + "/texts")
-    started, total, step, last = Started(np.empty(0, np.int64), np.empty(0, np.uint8)), None, 0, 0
+    def scanned(part: DataFrame, started: Started, look: Callable[..., Iterator[pa.Table]], columns: str) -> DataFrame:
+        names = [column.split()[0] for column in columns.split(", ")]
 
-    def counts(step: int, started: Started) -> DataFrame:
         def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = started.table()
-            for batch in portions(batches, "text", 16 << 20):
-                yield from _phrase_counts(batch.column("text"), batch.column("lang"), table, step)
+            for batch in portions(batches, "text"):
+                for rows in look(batch.column("text"), batch.column("lang"), table):
+                    yield from rows.select(names).to_batches()
 
-        return texts.where(F.col("shard") == step % SHARDS).select("text", "lang").mapInArrow(per_batch, COUNTS)
+        return part.select("text", "lang").mapInArrow(per_batch, columns)
 
+    started, total, step, last = Started(np.empty(0, np.int64), np.empty(0, np.uint8)), None, 0, 0
     while step < SHARDS or step <= last + SHARDS:
-        found = counts(step, started).withColumn("added", F.col("n"))
+        found = scanned(texts.where(F.col("shard") == step % SHARDS), started, partial(_phrase_counts, step=step), COUNTS)
+        found = found.withColumn("added", F.col("n"))
         if total is not None:
             found = found.unionByName(total.withColumn("added", F.lit(0).cast("long")))
         under_way = (F.col("words") == 0) | (F.col("n") >= least) | (F.col("since") + SHARDS > step)
@@ -156,13 +186,15 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFram
                        "phrase-counts")
         reached = total.where(F.col("words").between(1, LONGEST - 1) & (F.col("n") >= least)
                               & (F.col("n") - F.col("added") < least))
-        places = reached.select("place").distinct().toArrow()["place"].to_numpy()
-        places = np.setdiff1d(places, started.places)
-        if len(places):
+        new = np.setdiff1d(places(reached.select("high").toArrow()["high"].to_numpy()), started.places)
+        if len(new):
             last = step
-            started = Started(np.append(started.places, places), np.append(started.steps, np.full(len(places), step, np.uint8)))
+            started = Started(np.append(started.places, new), np.append(started.steps, np.full(len(new), step, np.uint8)))
         total, step = total.drop("added"), step + 1
-    return total.select("lang", "words", "phrase", "n")
+    frequent = np.unique(places(total.select("high").toArrow()["high"].to_numpy()))
+    found = scanned(texts, Started(frequent, np.zeros(len(frequent), np.uint8)), _phrase_texts, TEXTS)
+    named = found.groupBy("high", "low").agg(F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
+    return staged(named.join(total, ["high", "low"]).select("lang", "words", "phrase", "n"), "phrases")
 
 
 def collocations(documents: DataFrame, least: int = LEAST_COUNT, best: int = BEST_PER_LANG) -> DataFrame:
