@@ -6,8 +6,8 @@ are counted from the start.  As soon as both phrases that a longer one consists
 is counted too, from the next shard on, and every phrase is done after one full
 cycle.  So phrases of all lengths are counted in the same reads.
 
-Only 128-bit hashes of phrases are counted and shuffled; one more read looks up
-the words of those that turn out frequent.  Which phrases are under way is kept in
+Only 128-bit hashes of phrases are counted and shuffled, each with one document that
+holds the phrase; the words of frequent ones are looked up there.  Which phrases are under way is kept in
 a table of fixed size: for a part of a phrase's hash, the step after which it was seen
 often enough.  Phrases that share a place only start a longer phrase early, which
 changes no count.
@@ -16,7 +16,7 @@ changes no count.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +39,7 @@ SHARDS = 2
 PLACE_BITS = 24
 NEVER = 255
 #: since is the step after which a phrase started to be counted.
-COUNTS = "high long, low long, words int, since int, n long"
+COUNTS = "high long, low long, words int, since int, row long, n long"
 KEYS = ["high", "low", "words", "since"]
 TEXTS = "high long, low long, lang string, phrase string"
 FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
@@ -53,9 +53,8 @@ SPACED[ord("\t")] = ord(" ")
 
 
 def places(high: np.ndarray) -> np.ndarray:
-    """Where the table of phrases under way keeps phrases, by one half of their hashes."""
-    mixed = high.view(np.uint64) ^ high.view(np.uint64) >> np.uint64(31)
-    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+    """Where the table of phrases under way keeps phrases: the first bits of their hashes."""
+    return (high >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
 class Started(NamedTuple):
@@ -121,10 +120,12 @@ def _grouped(hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return found.rename_columns(["high", "low", *columns, "n"])
 
 
-def _phrase_counts(texts: pa.Array, langs: pa.Array, started: np.ndarray, step: int) -> Iterator[pa.Table]:
+def _phrase_counts(batch: pa.RecordBatch, started: np.ndarray, step: int) -> Iterator[pa.Table]:
     """Rows of COUNTS: how often every phrase that is being counted at this step occurs in the texts."""
-    parts = None
-    for size, hashes, whole in _runs_of(split_words(texts, SPACED), texts, langs.dictionary_encode()):
+    texts, parts = batch.column("text"), None
+    words = split_words(texts, SPACED)
+    row = batch.column("row").to_numpy()[words.rows()]
+    for size, hashes, whole in _runs_of(words, texts, batch.column("lang").dictionary_encode()):
         if size < 2:
             since = np.full(len(whole), -1, np.int32)
             active = np.full(len(whole), step < SHARDS)
@@ -135,17 +136,19 @@ def _phrase_counts(texts: pa.Array, langs: pa.Array, started: np.ndarray, step:
         if size:
             parts = started[places(hashes[0])]
         if active.any():
-            found = _grouped(hashes[:, active], since=since[active])
+            found = _grouped(hashes[:, active], since=since[active], row=row[:len(whole)][active])
             yield found.append_column("words", pa.array(np.full(len(found), size, np.int32)))
 
 
-def _phrase_texts(texts: pa.Array, langs: pa.Array, frequent: np.ndarray) -> Iterator[pa.Table]:
-    """Rows of TEXTS for all phrases of the texts whose place is taken in the table of frequent ones."""
-    words, langs = split_words(texts, SPACED), langs.dictionary_encode()
+def _phrase_texts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    """Rows of TEXTS: the phrases whose hashes are listed beside each text, in columns high and low."""
+    texts, langs = batch.column("text"), batch.column("lang").dictionary_encode()
+    words = split_words(texts, SPACED)
     lang = langs.indices.to_numpy()[words.rows()]
+    wanted = pa.table({half: batch.column(half).flatten() for half in ("high", "low")})
     for size, hashes, whole in _runs_of(words, texts, langs):
-        at = np.flatnonzero(whole & (frequent[places(hashes[0])] != NEVER))
-        found = _grouped(hashes[:, at], at=at)
+        at = np.flatnonzero(whole & np.isin(hashes[0].view(np.int64), wanted["high"].to_numpy()))
+        found = _grouped(hashes[:, at], at=at).join(wanted, ["high", "low"], join_type="left semi")
         at = found["at"].to_numpy()
         parts = [words.vocabulary.take(pa.array(words.codes[at + i])) for i in range(size)]
         phrase = pc.binary_join_element_wise(*parts, " ") if size else pa.array([""] * len(at), pa.string())
@@ -153,6 +156,16 @@ def _phrase_texts(texts: pa.Array, langs: pa.Array, frequent: np.ndarray) -> Ite
                         "phrase": phrase})
 
 
+def _scanned(texts: DataFrame, look: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]], columns: str) -> DataFrame:
+    names = [column.split()[0] for column in columns.split(", ")]
+
+    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in look(portions(batches, "text")):
+            yield from rows.select(names).to_batches()
+
+    return texts.mapInArrow(per_batch, columns)
+
+
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, words, phrase, n): all phrases of up to LONGEST words that occur at least so often in a language.
 
@@ -160,41 +173,39 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFram
     words stands for all words of the language.
     """
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "phrase-shards")
-    dealt = F.monotonically_increasing_id() % SHARDS
+    row = F.monotonically_increasing_id()
     documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                     dealt.alias("shard")).write.option("compression", "zstd").partitionBy("shard").parquet(folder + "/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(folder + "/texts")
-    def scanned(part: DataFrame, started: Started, look: Callable[..., Iterator[pa.Table]], columns: str) -> DataFrame:
-        names = [column.split()[0] for column in columns.split(", ")]
+                     row.alias("row"), (row % SHARDS).cast("int").alias("shard")) \
+        .write.option("compression", "zstd").partitionBy("shard").parquet(folder + "/texts")
+    texts = spark.read.schema("lang string, text string, row long, shard int").parquet(folder + "/texts")
+    started, total, step, last = Started(np.empty(0, np.int64), np.empty(0, np.uint8)), None, 0, 0
 
-        def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(step: int, started: Started) -> DataFrame:
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             table = started.table()
-            for batch in portions(batches, "text"):
-                for rows in look(batch.column("text"), batch.column("lang"), table):
-                    yield from rows.select(names).to_batches()
+            for batch in batches:
+                yield from _phrase_counts(batch, table, step)
 
-        return part.select("text", "lang").mapInArrow(per_batch, columns)
+        return _scanned(texts.where(F.col("shard") == step % SHARDS), look, COUNTS)
 
-    started, total, step, last = Started(np.empty(0, np.int64), np.empty(0, np.uint8)), None, 0, 0
     while step < SHARDS or step <= last + SHARDS:
-        found = scanned(texts.where(F.col("shard") == step % SHARDS), started, partial(_phrase_counts, step=step), COUNTS)
-        found = found.withColumn("added", F.col("n"))
-        if total is not None:
-            found = found.unionByName(total.withColumn("added", F.lit(0).cast("long")))
+        found = counts(step, started)
+        found = found if total is None else found.unionByName(total)
         under_way = (F.col("words") == 0) | (F.col("n") >= least) | (F.col("since") + SHARDS > step)
-        total = staged(found.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("added").alias("added")).where(under_way),
+        total = staged(found.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.min("row").alias("row")).where(under_way),
                        "phrase-counts")
-        reached = total.where(F.col("words").between(1, LONGEST - 1) & (F.col("n") >= least)
-                              & (F.col("n") - F.col("added") < least))
-        new = np.setdiff1d(places(reached.select("high").toArrow()["high"].to_numpy()), started.places)
+        reached = total.where(F.col("words").between(1, LONGEST - 1) & (F.col("n") >= least))
+        place = F.call_function("shiftrightunsigned", "high", F.lit(64 - PLACE_BITS)).alias("place")
+        new = np.setdiff1d(reached.select(place).distinct().toArrow()["place"].to_numpy(), started.places)
         if len(new):
             last = step
             started = Started(np.append(started.places, new), np.append(started.steps, np.full(len(new), step, np.uint8)))
-        total, step = total.drop("added"), step + 1
-    frequent = np.unique(places(total.select("high").toArrow()["high"].to_numpy()))
-    found = scanned(texts, Started(frequent, np.zeros(len(frequent), np.uint8)), _phrase_texts, TEXTS)
-    named = found.groupBy("high", "low").agg(F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
-    return staged(named.join(total, ["high", "low"]).select("lang", "words", "phrase", "n"), "phrases")
+        step += 1
+    wanted = total.groupBy("row").agg(F.collect_list("high").alias("high"), F.collect_list("low").alias("low"))
+    named = _scanned(texts.join(wanted, "row").select("text", "lang", "high", "low"),
+                     lambda batches: chain.from_iterable(map(_phrase_texts, batches)), TEXTS)
+    return staged(named.dropDuplicates(["high", "low"]).join(total, ["high", "low"]).select("lang", "words", "phrase", "n"),
+                  "phrases")
 
 
 def collocations(documents: DataFrame, least: int = LEAST_COUNT, best: int = BEST_PER_LANG) -> DataFrame:
