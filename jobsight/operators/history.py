@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators.cleaning import micros_since_epoch
 from jobsight.operators.current import newest_first_key
+from jobsight.schemas import COMPANY, POSTING_VERSION
 from jobsight.session import checkpointed
-from jobsight.sources.upsert import merge_and_rebuild, posting_bucket
+from jobsight.sources.upsert import merge_days, read_merged
 
 TRACKED_FIELDS = ["title", "min_salary", "max_salary", "currency"]
 
@@ -136,39 +137,33 @@ def freshness(current: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("_age") >= 30, 1.0).otherwise(0.0)).alias("stale_share"))
 
 
-def merge_history(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> DataFrame:
+def merge_history(clean: DataFrame, state_path: str, table_path: str) -> DataFrame:
     """Merges clean rows of new run dates into the versioned history at table_path and returns it.
 
     A crawl that arrives late can fall between crawls already merged, so the
-    versions of every touched posting are rebuilt from all its crawls (kept at
-    state_path, by posting bucket): the version that a new crawl supersedes is
-    closed, and merging run dates one by one equals one pass over all of them.
+    versions of every touched posting are rebuilt from all its crawls: the version
+    that a new crawl supersedes is closed, and merging run dates one by one equals
+    one pass over all of them (see merge_days).
     """
-    crawls = _crawls(clean)
-    key = ["source", "job_category", "year", "month", "day", "posting_id"]
-    return merge_and_rebuild(crawls, state_path, table_path, key,
-                             lambda state: versions(state.drop("bucket"))
-                             .withColumn("bucket", posting_bucket(n_buckets)),
-                             n_buckets)
+    return merge_days(_crawls(clean), state_path, table_path, "posting_id", versions)
 
 
-def read_history(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("bucket")
+def read_history(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_merged(spark, table_path, POSTING_VERSION, "posting_id")
 
 
 COMPANY_STATE_COLUMNS = ["company_link", "posting_id", "company_name", "company_location", "created_time",
                          "source", "job_category", "year", "month", "day"]
 
 
-def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str, n_buckets: int = 64) -> DataFrame:
+def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str) -> DataFrame:
     """Merges clean rows of new (or rerun) run dates into the company table by company_link and returns it.
 
-    The state keeps each company's clean rows by (source, job_category, run
-    date, posting_id), bucketed by company_link; the touched companies' rows of
-    the directory are rebuilt from it, so postings counts stay distinct counts.
+    The rows of the companies that those days name are rebuilt from all their
+    clean rows, so postings counts stay distinct counts (see merge_days).
     """
-    key = ["source", "job_category", "year", "month", "day", "posting_id"]
-    return merge_and_rebuild(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, key,
-                             lambda state: company_directory(state.drop("bucket"))
-                             .withColumn("bucket", posting_bucket(n_buckets, "company_link")),
-                             n_buckets, bucket_by="company_link")
+    return merge_days(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, "company_link", company_directory)
+
+
+def read_companies(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_merged(spark, table_path, COMPANY, "company_link")

@@ -56,30 +56,42 @@ def tag_salary_report(clean: DataFrame, array_col: str, key: str, disclosed_only
     return salary_report(rows, key, disclosed_only)
 
 
-def tag_salary_reports_by_date(clean: DataFrame, array_col: str, key: str, run_dates: list[dt.date],
-                               drop_age_limits: bool = False) -> DataFrame:
-    """The tag_salary_report of every given run date, each over the clean rows up to that date.
+CATEGORY, REQUIREMENT = "category", "requirement"
 
-    Rows are summed once per tag and crawl date; running totals of those sums
-    then hold for every run date until the tag's next crawl date.
+
+def daily_salary_sums(clean: DataFrame) -> DataFrame:
+    """What the category and requirement reports add up, per tag and run date.
+
+    (report, tag, lowest, highest, listed, number_of_jobs, year, month, day), age limits left out.  Days are
+    independent of each other, so each can be stored once and reports of any run date made from the stored sums.
     """
-    rows = explode_tags(clean, array_col, key, "title", "min_salary", "max_salary",
-                        F.make_date("year", "month", "day").alias("crawled"))
-    if drop_age_limits:
-        rows = exclude_age_requirements(rows, key)
-    totals = {"lowest": F.sum("min_salary"), "highest": F.sum("max_salary"), "rows": F.count(F.lit(1)),
-              "number_of_jobs": F.count("title")}
-    daily = rows.groupBy(key, "crawled").agg(*[total.alias(name) for name, total in totals.items()])
-    by_date = Window.partitionBy(key).orderBy("crawled")
-    running = daily.select(key, "crawled", F.lead("crawled").over(by_date).alias("until"),
-                           *[F.sum(name).over(by_date).alias(name) for name in totals])
+    def entries(report: str) -> Column:
+        tags = F.coalesce(report, F.array().cast("array<string>"))
+        return F.transform(tags, lambda tag: F.struct(F.lit(report).alias("report"), tag.alias("tag")))
+
+    rows = clean.select(F.inline(F.concat(entries(CATEGORY), entries(REQUIREMENT))), "title", "min_salary", "max_salary", "year", "month", "day")
+    age_limit = (F.col("report") == REQUIREMENT) & F.coalesce(F.col("tag").contains(AGE_LIMIT_WORD), F.lit(True))
+    return rows.where(~age_limit).groupBy("report", "tag", "year", "month", "day").agg(
+        F.sum("min_salary").alias("lowest"), F.sum("max_salary").alias("highest"), F.count(F.lit(1)).alias("listed"),
+        F.count("title").alias("number_of_jobs"))
+
+
+def salary_reports_of_dates(sums: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """(report, tag, avg_salary, number_of_jobs, year, month, day): every given run date's reports, over all days up to it.
+
+    The running totals of a tag hold for every run date until the tag's next crawl date.
+    """
+    totals = ["lowest", "highest", "listed", "number_of_jobs"]
+    by_date = Window.partitionBy("report", "tag").orderBy("crawled")
+    running = sums.withColumn("crawled", F.make_date("year", "month", "day")).select(
+        "report", "tag", "crawled", F.lead("crawled").over(by_date).alias("until"),
+        *[F.sum(name).over(by_date).alias(name) for name in totals])
     covered = F.filter(F.array(*[F.lit(d) for d in run_dates]).cast("array<date>"),
                        lambda d: (d >= F.col("crawled")) & (F.col("until").isNull() | (d < F.col("until"))))
     dated = running.select("*", F.explode(covered).alias("run_date"))
-    salary = (F.col("lowest") / F.col("rows") + F.col("highest") / F.col("rows")) / 2
-    return dated.select(key, salary.alias("avg_salary"), "number_of_jobs",
-                        F.year("run_date").alias("year"), F.month("run_date").alias("month"),
-                        F.dayofmonth("run_date").alias("day"))
+    salary = (F.col("lowest") / F.col("listed") + F.col("highest") / F.col("listed")) / 2
+    return dated.select("report", "tag", salary.alias("avg_salary"), "number_of_jobs", F.year("run_date").alias("year"),
+                        F.month("run_date").alias("month"), F.dayofmonth("run_date").alias("day"))
 
 
 def skill_profile(rows: DataFrame, key: str) -> DataFrame:

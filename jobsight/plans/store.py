@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators import reports as R
 from jobsight.operators.history import run_date
 from jobsight.plans.inputs import with_clean
-from jobsight.plans.layers import clean_store, merge_tables, new_database, store_layout
+from jobsight.plans.layers import clean_store, days_of, merge_tables, new_database, publish_dates, store_layout
 from jobsight.schemas import CLEAN_POSTING
 from jobsight.session import new_work_dir
 from jobsight.sources import catalog as C
@@ -22,17 +21,13 @@ def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_term
     stored rows.  Filling again changes nothing; later dates may follow in a later call or in daily runs.
     """
     root = store_dir.rstrip("/")
-    # One entry per day of crawling.
-    days = sorted(r[0] for r in raw.select(run_date()).distinct().collect() if r[0] is not None)
+    days = days_of(raw)
     folder = store_layout(root)["clean"]
     clean_store(spark, raw, rates, vocab_terms, folder)
-    stored = spark.read.schema(CLEAN_POSTING).parquet(folder)
-    merge_tables(stored.where(run_date().isin(days)), root)
+    stored = spark.read.schema(CLEAN_POSTING).parquet(folder).where(run_date().isin(days))
+    merge_tables(stored, root)
     C.create_report_tables(spark, database, f"{root}/reports")
-    category = R.tag_salary_reports_by_date(stored, "category", "category", days)
-    requirement = R.tag_salary_reports_by_date(stored, "requirement", "requirement", days, drop_age_limits=True)
-    C.write_snapshots(category, f"{database}.{C.CATEGORY_REPORT}")
-    C.write_snapshots(requirement, f"{database}.{C.REQUIREMENT_REPORT}")
+    publish_dates(stored, database)
 
 
 def backfill_report_store(spark: SparkSession, base_dir: str, store_dir: str | None = None,

@@ -1,14 +1,17 @@
 """Report tables in the session catalog, one partition per run date.
 
-A snapshot write replaces exactly one (year, month, day) partition with a
-static-partition INSERT OVERWRITE, so other days stay intact; a snapshot with
-no rows drops its partition.  Errors propagate and fail the job.
+Snapshots are written to a new folder, and only then does the catalog point their
+(year, month, day) partitions at it.  So a job that stops at any point leaves
+either the old snapshot or the new one, and other days stay intact; a run date
+without rows loses its partition.  Errors propagate and fail the job.  Folders that
+no partition points at any more can be removed when no reader uses them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 POSTING_TABLE = "postings"
 CATEGORY_REPORT = "category_salary_report"
 REQUIREMENT_REPORT = "requirement_salary_report"
+# What each day adds to both reports; see operators.reports.daily_salary_sums.
+SALARY_SUMS = "daily_salary_sums"
 
-_DATE_PARTITION = "PARTITIONED BY (year, month, day)"
+DATE = ["year", "month", "day"]
 
 REPORT_TABLE_DDL = {
     POSTING_TABLE: (
@@ -29,6 +34,7 @@ REPORT_TABLE_DDL = {
         "source STRING, job_category STRING"),
     CATEGORY_REPORT: "category STRING, avg_salary DOUBLE, number_of_jobs BIGINT",
     REQUIREMENT_REPORT: "requirement STRING, avg_salary DOUBLE, number_of_jobs BIGINT",
+    SALARY_SUMS: "report STRING, tag STRING, lowest BIGINT, highest BIGINT, listed BIGINT, number_of_jobs BIGINT",
 }
 
 
@@ -38,31 +44,31 @@ def create_report_tables(spark: SparkSession, database: str, location: str | Non
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for table, columns in REPORT_TABLE_DDL.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}, year INT, month INT, day INT) "
-                  f"USING parquet {_DATE_PARTITION}")
-
-
-def table_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c for c in spark.table(table).columns if c not in ("year", "month", "day")]
-
-
-def write_snapshot(spark: SparkSession, df: DataFrame, table: str, run_date: dt.date) -> None:
-    """Replaces the run date's partition of table with df (columns matched by name)."""
-    view = f"_snapshot_{uuid.uuid4().hex}"
-    df.select(*table_columns(spark, table)).createOrReplaceTempView(view)
-    spec = f"year={run_date.year}, month={run_date.month}, day={run_date.day}"
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-    if read_snapshot(spark, table, run_date).limit(1).count() == 0:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
-
-
-def write_snapshots(df: DataFrame, table: str) -> None:
-    """Replaces the partition of every run date (year, month, day) that df holds rows of."""
-    rows = df.select(*table_columns(df.sparkSession, table), "year", "month", "day")
-    (rows.hint("rebalance", "year", "month", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+                  f"USING parquet PARTITIONED BY ({', '.join(DATE)})")
+
+
+def write_snapshots(df: DataFrame, table: str, run_dates: Iterable[dt.date] = ()) -> list[dt.date]:
+    """Replaces the partition of every run date that is given or occurs in df with df's rows of that (year, month, day).
+
+    Returns these run dates, oldest first.
+    """
+    spark = df.sparkSession
+    place = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{place}_snapshots/{uuid.uuid4().hex}"
+    rows = df.select(*spark.table(table).columns)
+    rows.hint("rebalance", *DATE).write.partitionBy(*DATE).parquet(folder)
+    filled = {dt.date(*day) for day in spark.read.schema(rows.schema).parquet(folder).select(*DATE).distinct().collect()}
+    replaced = sorted(filled.union(run_dates))
+    for day in replaced:
+        spec = f"PARTITION (year={day.year}, month={day.month}, day={day.day})"
+        if day in filled:
+            new = f"'{folder}/year={day.year}/month={day.month}/day={day.day}'"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {new}")
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {new}")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(table)
+    return replaced
 
 
 def read_snapshot(spark: SparkSession, table: str, run_date: dt.date) -> DataFrame:

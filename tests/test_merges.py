@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsight.operators.current import CURRENT_COLUMNS, current_postings, read_current, upsert_current
-from jobsight.operators.history import merge_history, read_history, versions
+from jobsight.operators.history import (company_directory, merge_history, read_companies, read_history,
+                                         upsert_company_directory, versions)
 from jobsight.plans.inputs import clean
 
 
@@ -40,7 +41,7 @@ def test_current_merge_in_any_order_and_twice(spark, clean_small):
     groups = _day_groups(clean_small, 3)
     random.Random(3).shuffle(groups)
     for days in groups + groups[:1]:
-        upsert_current(_of_days(clean_small, days), f"{work}/state", f"{work}/current", n_buckets=4)
+        upsert_current(_of_days(clean_small, days), f"{work}/state", f"{work}/current")
     assert _rows(read_current(spark, f"{work}/current"), CURRENT_COLUMNS) == \
         _rows(current_postings(clean_small), CURRENT_COLUMNS)
 
@@ -48,20 +49,19 @@ def test_current_merge_in_any_order_and_twice(spark, clean_small):
 def test_history_merged_by_date_equals_one_pass(spark, clean_small):
     work = tempfile.mkdtemp(prefix="history-merge-")
     for days in _day_groups(clean_small, 3):
-        merge_history(_of_days(clean_small, days), f"{work}/state", f"{work}/history", n_buckets=4)
+        merge_history(_of_days(clean_small, days), f"{work}/state", f"{work}/history")
     cols = ["posting_id", "version", "title", "min_salary", "max_salary", "currency", "valid_from", "valid_to",
             "is_current"]
     assert _rows(read_history(spark, f"{work}/history"), cols) == _rows(versions(clean_small), cols)
 
 
 def test_company_directory_upsert_equals_one_pass(spark, clean_small):
-    from jobsight.operators.history import company_directory, upsert_company_directory
     work = tempfile.mkdtemp(prefix="company-merge-")
     groups = _day_groups(clean_small, 3)
     for days in groups + groups[-1:]:
-        upsert_company_directory(_of_days(clean_small, days), f"{work}/state", f"{work}/companies", n_buckets=4)
+        upsert_company_directory(_of_days(clean_small, days), f"{work}/state", f"{work}/companies")
     cols = ["company_link", "company_name", "company_location", "postings", "first_seen", "last_seen"]
-    assert _rows(spark.read.parquet(f"{work}/companies"), cols) == _rows(company_directory(clean_small), cols)
+    assert _rows(read_companies(spark, f"{work}/companies"), cols) == _rows(company_directory(clean_small), cols)
 
 
 def test_merge_jobs_return_what_they_store_and_rerun_unchanged(spark, data_root):
@@ -77,6 +77,37 @@ def test_merge_jobs_return_what_they_store_and_rerun_unchanged(spark, data_root)
 
 def test_merging_no_rows_gives_an_empty_table(spark, clean_small):
     work = tempfile.mkdtemp(prefix="empty-merge-")
-    assert upsert_current(clean_small.limit(0), f"{work}/state", f"{work}/current", n_buckets=4).count() == 0
-    merged = upsert_current(clean_small, f"{work}/state", f"{work}/current", n_buckets=4)
+    assert upsert_current(clean_small.limit(0), f"{work}/state", f"{work}/current").count() == 0
+    merged = upsert_current(clean_small, f"{work}/state", f"{work}/current")
     assert _rows(merged, CURRENT_COLUMNS) == _rows(current_postings(clean_small), CURRENT_COLUMNS)
+
+
+def _files(folder):
+    return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names}
+
+
+def test_a_daily_merge_writes_its_day_and_changes_no_file(spark, clean_small):
+    work = tempfile.mkdtemp(prefix="daily-merge-")
+    first, last = _day_groups(clean_small, 100)[:-1], _day_groups(clean_small, 100)[-1]
+    upsert_current(_of_days(clean_small, [day for days in first for day in days]), f"{work}/state", f"{work}/current")
+    before = _files(work)
+    day = _of_days(clean_small, last)
+    upsert_current(day, f"{work}/state", f"{work}/current")
+    after = _files(work)
+    assert before.items() <= after.items()
+    new = spark.read.parquet(*{os.path.dirname(p) for p in after if p not in before and "/current/" in p})
+    assert new.count() == day.select("posting_id").distinct().count() < clean_small.select("posting_id").distinct().count()
+
+
+def test_a_day_merged_again_without_a_posting_forgets_it(spark, clean_small):
+    work = tempfile.mkdtemp(prefix="rerun-merge-")
+    upsert_current(clean_small, f"{work}/state", f"{work}/current")
+    keys = ["source", "job_category", "year", "month", "day"]
+    largest = clean_small.groupBy(*keys).count().orderBy(F.desc("count"), *keys).first()
+    place = F.struct(*keys) == F.struct(*(F.lit(largest[k]) for k in keys))
+    seen_once = clean_small.groupBy("posting_id").count().where("count = 1").select("posting_id")
+    once = clean_small.where(place).join(seen_once, "posting_id").orderBy("posting_id").first()
+    kept = F.col("posting_id") != once.posting_id
+    upsert_current(clean_small.where(place & kept), f"{work}/state", f"{work}/current")
+    assert _rows(read_current(spark, f"{work}/current"), CURRENT_COLUMNS) == \
+        _rows(current_postings(clean_small.where(kept)), CURRENT_COLUMNS)
