@@ -1,7 +1,7 @@
 """Supervised models over postings: salary band from the posting's content, role category from
 its text.  Spark ML pipelines (hashed token bags, IDF, multinomial logistic regression),
-trained on a seeded 80/20 split so the hold-out accuracy can be reported next to the
-share of the most frequent class, the accuracy of always guessing it."""
+trained without a fixed fifth of the postings, so the accuracy on those can be reported next
+to the share of the most frequent class, the accuracy of always guessing it."""
 
 from __future__ import annotations
 
@@ -11,25 +11,30 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.functions.ids import role_category
 from jobsight.functions.salary import BANDS
 from jobsight.models.features import posting_tokens
 
 # Fields the models read.  For salary bands, title and requirements (seniority, experience,
 # degree) carry the signal; the other fields measurably add noise on a held-out split.
 SALARY_FEATURES = ["title", "requirement"]
-CATEGORY_FEATURES = ["title", "description"]
+ROLE_FEATURES = ["title", "description"]
 
 
 @dataclass
 class Fitted:
-    model: PipelineModel
+    """A model and its labels; without a model every prediction is the first label, or NULL."""
+
+    model: PipelineModel | None
     labels: list[str]
-    holdout_accuracy: float
-    majority_share: float
-    holdout_rows: int
+
+
+def held_out() -> Column:
+    """A fifth of all postings by a hash of their id: the same ones on every run."""
+    return F.pmod(F.xxhash64("posting_id"), F.lit(5)) == 0
 
 
 def _pipeline(n_features: int, max_iter: int, reg: float) -> Pipeline:
@@ -40,27 +45,23 @@ def _pipeline(n_features: int, max_iter: int, reg: float) -> Pipeline:
     ])
 
 
-def fit_classifier(labelled: DataFrame, label_col: str, holdout: float = 0.2, seed: int = 42,
-                   n_features: int = 1 << 16, max_iter: int = 40, reg: float = 0.05) -> Fitted:
-    """Fits on (1 - holdout) of the labelled rows (columns: tokens, label_col) and scores the rest."""
-    data = labelled.select("tokens", label_col).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_classifier(labelled: DataFrame, label_col: str, n_features: int = 1 << 16, max_iter: int = 40,
+                   reg: float = 0.05) -> Fitted:
+    """Fits on the labelled rows (posting_id, tokens, label_col) that aren't held out."""
+    train = labelled.where(~held_out()).select("tokens", label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Labels are indexed apart from the prediction pipeline, which rows without a label pass through too.
-        indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(data)
-        train, test = indexer.transform(data).randomSplit([1.0 - holdout, holdout], seed=seed)
-        model = _pipeline(n_features, max_iter, reg).fit(train)
-        scored = model.transform(test)
-        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        counts = test.groupBy(label_col).count()
-        stats = counts.agg(F.max("count").alias("top"), F.sum("count").alias("n")).first()
-        n = stats["n"] or 0
-        return Fitted(model, list(indexer.labels), float(acc or 0.0), (stats["top"] or 0) / n if n else 0.0, int(n))
+        indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(train)
+        labels = list(indexer.labels)
+        return Fitted(_pipeline(n_features, max_iter, reg).fit(indexer.transform(train)) if len(labels) > 1 else None, labels)
     finally:
-        data.unpersist()
+        train.unpersist()
 
 
 def predict_labels(fitted: Fitted, rows: DataFrame, out_col: str) -> DataFrame:
     """rows (with tokens) plus out_col, the predicted label text."""
+    if fitted.model is None:
+        return rows.withColumn(out_col, F.lit(fitted.labels[0] if fitted.labels else None).cast("string"))
     scored = fitted.model.transform(rows)
     return scored.withColumn(out_col, F.element_at(F.array(*[F.lit(x) for x in fitted.labels]),
                                                    F.col("prediction").cast("int") + 1))
@@ -72,13 +73,16 @@ def salary_band_data(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("salary_range").isin(*BANDS)), rows.where(F.col("salary_range") == "Unknown")
 
 
-def category_data(current: DataFrame) -> DataFrame:
-    return current.select("posting_id", "job_category",
-                          posting_tokens(current, CATEGORY_FEATURES).alias("tokens"))
+def role_data(current: DataFrame) -> DataFrame:
+    """(posting_id, role, tokens) per current posting; needs their links and descriptions."""
+    return current.select("posting_id", role_category(F.col("link")).alias("role"),
+                          posting_tokens(current, ROLE_FEATURES).alias("tokens"))
 
 
-def model_quality(spark: SparkSession, name: str, fitted: Fitted) -> DataFrame:
-    """One row: the model's hold-out size, accuracy and the majority-class share."""
-    return spark.createDataFrame(
-        [(name, fitted.holdout_rows, fitted.holdout_accuracy, fitted.majority_share)],
-        "model string, holdout_rows bigint, holdout_accuracy double, majority_share double")
+def model_quality(labelled: DataFrame, label_col: str, name: str) -> DataFrame:
+    """One row: how many labelled rows are held out, the model's accuracy on them and their most frequent label's share."""
+    test = predict_labels(fit_classifier(labelled, label_col), labelled.where(held_out()), "predicted")
+    right = test.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted") == F.col(label_col)).cast("int"))
+                                        .alias("hits"))
+    return right.agg(F.lit(name).alias("model"), F.coalesce(F.sum("n"), F.lit(0)).alias("holdout_rows"),
+                     (F.sum("hits") / F.sum("n")).alias("holdout_accuracy"), (F.max("n") / F.sum("n")).alias("majority_share"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsight.functions.tagging import vocabularies
-from jobsight.operators.cleaning import clean_candidates, clean_rows, currency_rates, with_tags
+from jobsight.operators.cleaning import DAILY_ORDER, clean_candidates, clean_rows, currency_rates, with_tags
 from jobsight.operators.current import latest_rows
 from jobsight.sources.tables import (CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table)
 
@@ -24,15 +25,16 @@ def clean(spark: SparkSession, base_dir: str, keep_description: bool = False, ta
                       read_table(spark, base_dir, VOCAB_TERMS), keep_description=keep_description, tags=tags)
 
 
-def current(spark: SparkSession, base_dir: str, keep_description: bool = False,
+def current(spark: SparkSession, base_dir: str, keep_description: bool = False, keep_link: bool = False,
             tag_subjects: tuple[str, ...] = ()) -> DataFrame:
-    """Current postings with the clean columns, and the description or tag lists when asked.
+    """Current postings with the clean columns, and the description, link or tag lists when asked.
 
     Tags are looked up after the choice, so only in the texts of current postings.
     """
     rates = currency_rates(read_table(spark, base_dir, CURRENCY_RATES))
-    rows = latest_rows(clean_candidates(raw_postings(spark, base_dir), rates, {}, tags=False,
-                                        keep_description=keep_description or bool(tag_subjects)))
+    candidates = clean_candidates(raw_postings(spark, base_dir), rates, {}, tags=False,
+                                  keep_description=keep_description or bool(tag_subjects))
+    rows = latest_rows(candidates.withColumn("link", F.col(DAILY_ORDER)["link"]) if keep_link else candidates)
     if not tag_subjects:
         return rows
     tagged = with_tags(rows, vocabularies(read_table(spark, base_dir, VOCAB_TERMS)), tag_subjects)
