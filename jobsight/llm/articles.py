@@ -1,8 +1,8 @@
 """The main text of web pages by two passes over their blocks.
 
-The first pass decides clear blocks: many links or few function words speak
-against a block, a long text with function words for it.  Short or odd blocks stay
-open.  The second pass gives open blocks the verdict of the nearest decided ones.
+The first pass decides clear blocks: nothing but links speaks against a block, a long
+text with function words for it.  In languages whose function words aren't known here, length
+alone does.  Short or odd blocks stay open.  The second pass gives open blocks the verdict of the nearest decided ones.
 What stands in menus, headers, footers, sidebars, notices, adverts, forms, scripts
 or reader comments is left out by its markup.  A class or id can also name such a part
 on a wrapper around the article, so the place that holds the most text is never left out for it.
@@ -66,6 +66,8 @@ UNENDED = {
 }
 ENDED_BY = {start: [(name, around) for name, (starts, around) in UNENDED.items() if start in starts] for start in BLOCKS | {"a"}}
 LONG, LEAST_DENSITY, MOST_LINKED = 60, 0.12, 0.4
+#: Characters of scripts without spaces between words (Thai to Khmer, Chinese, Japanese); each says as much as three letters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>"
@@ -83,8 +85,11 @@ class Place(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A block's text, how many characters of it are inside links, and whether it has words outside of them."""
+
     text: str
     linked: int
+    own_words: bool
     place: Place
 
 
@@ -109,22 +114,25 @@ def blocks_of(page: str) -> list[Block]:
     depths: defaultdict[str, list[int]] = defaultdict(list)
     # Per element that hides its text the one around it, and whether it holds a main heading.
     hiding, headed = [0], [True]
-    linked, in_link, articles, place, beside = 0, False, 0, Place(), 0
+    linked, own_words, in_link, articles, place, beside = 0, False, False, 0, Place(), 0
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, own_words
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, min(linked, len(text)), place))
+            found.append(Block(text, min(linked, len(text)), own_words, place))
         parts.clear()
-        linked = 0
+        linked, own_words = 0, False
 
     def add(raw: str) -> None:
-        nonlocal linked
+        nonlocal linked, own_words
         if raw and not beside:
             text = html.unescape(raw)
             parts.append(text)
-            linked += len(text.strip()) if in_link else 0
+            if in_link:
+                linked += len(text.strip())
+            else:
+                own_words = own_words or WORD.search(text) is not None
 
     def last(name: str) -> int:
         """The place of the innermost open element of that name, -1 for none."""
@@ -198,15 +206,34 @@ def blocks_of(page: str) -> list[Block]:
     return [block for block in found if headed[block.place.hidden]]
 
 
-def _verdict(block: Block) -> bool | None:
-    """True for text, False for boilerplate, None for open."""
-    if block.linked > MOST_LINKED * len(block.text):
-        return False
+class Measured(NamedTuple):
+    """Whether a block is long, mostly links, and how many of its words are function words."""
+
+    long: bool
+    linked: bool
+    function_words: int
+    words: int
+
+
+def _measured(block: Block) -> Measured:
     words = WORD.findall(block.text.lower())
-    dense = sum(w in FUNCTION_WORDS for w in words) >= LEAST_DENSITY * max(1, len(words))
-    if len(block.text) >= LONG and dense:
-        return True
-    return None
+    return Measured(len(block.text) + 2 * len(UNSPACED.findall(block.text)) >= LONG,
+                    block.linked > MOST_LINKED * len(block.text), sum(w in FUNCTION_WORDS for w in words), len(words))
+
+
+def _verdicts(blocks: list[Block]) -> list[bool | None]:
+    """True for text, False for boilerplate, None for open."""
+    measured = [_measured(block) for block in blocks]
+    prose = [m for m in measured if m.long and not m.linked]
+    # Long texts with hardly any listed word are in another language.
+    known = sum(m.function_words for m in prose) >= LEAST_DENSITY / 2 * sum(m.words for m in prose)
+    found: list[bool | None] = []
+    for block, m in zip(blocks, measured, strict=True):
+        if m.linked:
+            found.append(None if block.own_words else False)
+        else:
+            found.append(m.long and (not known or m.function_words >= LEAST_DENSITY * max(1, m.words)) or None)
+    return found
 
 
 def main_text(page: str | None) -> str:
@@ -215,7 +242,8 @@ def main_text(page: str | None) -> str:
     Blocks inside more marked elements than the place with the most text stand beside the article.  Where that
     place is in an article or main element, or one without marks around it has text, only blocks inside such elements count.
     """
-    judged = [(block, _verdict(block)) for block in blocks_of(page or "")]
+    blocks = blocks_of(page or "")
+    judged = list(zip(blocks, _verdicts(blocks), strict=True))
     sizes: Counter[Place] = Counter()
     for block, verdict in judged:
         sizes[block.place] += len(block.text) if verdict else 0
@@ -225,7 +253,8 @@ def main_text(page: str | None) -> str:
     if most.article or any(p.article and not p.marks for p in sizes):
         judged = [(b, v) for b, v in judged if b.place.article]
     verdicts = [v for _, v in judged]
-    decided = [i for i, v in enumerate(verdicts) if v is not None]
+    # Where nothing was found to be text, links say nothing about the other blocks.
+    decided = [i for i, v in enumerate(verdicts) if v is not None] if any(verdicts) else []
     kept, after = [], 0
     for i, (block, _) in enumerate(judged):
         verdict = verdicts[i]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from jobsight.llm.articles import main_text, with_main_text
 from jobsight.llm.urls import judged
 
@@ -23,6 +25,33 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(f"<body>{links}<div>Menu</div>{links}<p>{TEXT}</p><p>Yes.</p><p>{TEXT}</p>") == f"{TEXT}\n\nYes.\n\n{TEXT}"
 
 
+# Invented news in Polish, Vietnamese and Chinese, whose function words the rules don't list.
+NEWS = {
+    "pl": ("Rada miasta przyjęła wczoraj budżet, który przewiduje większe wydatki na szkoły oraz drogi lokalne.",
+           "Mieszkańcy mogą zgłaszać uwagi jeszcze przez trzy tygodnie, potem projekt trafi pod głosowanie."),
+    "vi": ("Hội đồng thành phố hôm qua đã thông qua ngân sách mới với nhiều khoản chi hơn cho trường học.",
+           "Người dân có thể gửi ý kiến trong ba tuần tới trước khi dự án được đưa ra biểu quyết lần cuối."),
+    "zh": ("市议会昨天通过了新的预算案，其中学校和地方道路的支出将会明显增加。", "居民可以在未来三周内提出意见，之后该项目将进行最后的投票表决。"),
+}
+
+
+@pytest.mark.parametrize("language", NEWS)
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize("links", ["", '<ul><li><a href="/1">abc</a><li><a href="/2">def</a></ul>'])
+def test_articles_in_other_languages(language, around, links):
+    first, second = NEWS[language]
+    menu = '<nav><a href="/">Start</a></nav><div><a href="/a">Menu</a> <a href="/b">Login</a></div>'
+    assert main_text(f"<body>{menu}{around.format(f'<p>{first}</p>{links}<p>{second}</p>')}") == f"{first}\n\n{second}"
+    assert main_text(f"<body>{menu}{around.format(f'<p>{first}</p><p>{second}</p>{links}')}") == f"{first}\n\n{second}"
+
+
+def test_linked_paragraphs_and_short_articles_stay():
+    linked = 'As <a href="/r">the long report of the city council</a> said.'
+    assert main_text(f"<article><p>{TEXT}</p><p>{linked}</p><p>{TEXT}</p></article>") \
+        == f"{TEXT}\n\nAs the long report of the city council said.\n\n{TEXT}"
+    assert main_text('<article><p>One line.</p><p>Two.</p><p><a href="/x">More</a></p></article>') == "One line.\n\nTwo."
+
+
 def test_marked_parts_of_an_article_end_where_they_should():
     for part in ('<p class="notice">Gone</p>', '<p class="notice">Gone', '<p><span class="share">Gone</span></p>',
                  '<a class="comments-link" href="/c">Gone</a>', '<a class="share" href="/c"><div>Gone</a></div>',
