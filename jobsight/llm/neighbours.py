@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.llm.hilbert import hilbert_keys
-from jobsight.llm.stored import read_corpus, staged
+from jobsight.llm.stored import read_corpus, sampled, staged
 
 CURVES, DIMENSIONS, BITS = 4, 4, 15
 #: Vectors that curves and windows are fitted on; all vectors are then placed on the curves.
@@ -121,8 +121,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == sizes["size"])
-    share = F.lit(int(min(1.0, SAMPLE / sizes["n"]) * 1_000_000))
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("vector").toArrow()
+    sample = sampled(rows, SAMPLE, sizes["n"], "vec_id").select("vector").toArrow()
     curves = Curves(np.array(sample["vector"].to_pylist() or [[1.0] * sizes["size"]]), sizes["longest"], k)
     count = max(1, round(sizes["n"] / RANGE_ROWS))
 

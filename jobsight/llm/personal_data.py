@@ -12,12 +12,14 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm.stored import read_corpus, staged
+from jobsight.llm.stored import read_corpus, sampled, staged
 
 KINDS = ("email", "ip", "card", "phone")
 # An address starts where its run of characters does, or where the last match ended inside the run;
@@ -42,21 +44,45 @@ MAX_FITTED = 20_000
 PRECISION = 0.95
 
 
+#: Growing an array copies it, so long lists are built in runs of this length.
+RUN = 256
+#: Behind the end of any text.
+END = 2 ** 31 - 1
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of a value that is computed once, however often body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _runs(values: Column) -> Column:
+    """values cut into arrays of at most RUN."""
+    return _let(values, lambda all_values: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_values) - 1) / RUN).cast("int")),
+        lambda i: F.slice(all_values, i * RUN + 1, RUN)))
+
+
+def _before(numbers: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """For every number what merge makes of start and all numbers before it; numbers isn't empty."""
+    steps = lambda values: F.aggregate(values, F.array(F.lit(start)), lambda done, x: F.array_append(
+        done, merge(F.element_at(done, -1), x)))
+    return _let(F.transform(_runs(numbers), steps), lambda runs: F.flatten(F.zip_with(
+        runs, F.slice(steps(F.transform(runs, lambda run: F.element_at(run, -1))), 1, F.size(runs)),
+        lambda run, before: F.transform(F.slice(run, 1, F.size(run) - 1), lambda x: merge(before, x)))))
+
+
 def _located(text: str, pattern: str, found: str) -> Column:
     """The matches in column found with their places: array<struct<start, end, value, before>>, end exclusive."""
     gaps = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     steps = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(24)).alias("before")))
-    places = F.aggregate(
-        steps, F.struct(F.lit(0).alias("end"), empty.alias("spans")),
-        lambda done, x: F.struct(
-            (done["end"] + x["gap"] + F.length(x["value"])).alias("end"),
-            F.array_append(done["spans"], F.struct(
-                (done["end"] + x["gap"]).alias("start"), (done["end"] + x["gap"] + F.length(x["value"])).alias("end"),
-                x["value"].alias("value"), x["before"].alias("before"))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(F.size(found) > 0, places).otherwise(empty)
+        F.length(gap).alias("gap"), F.length(value).alias("length"), value.alias("value"),
+        F.right(gap, F.lit(24)).alias("before")))
+    ends = lambda steps: _before(F.transform(steps, lambda x: x["gap"] + x["length"]), lambda a, b: a + b, 0)
+    places = _let(steps, lambda steps: F.zip_with(steps, ends(steps), lambda x, at: F.struct(
+        (at + x["gap"]).alias("start"), (at + x["gap"] + x["length"]).alias("end"), x["value"].alias("value"),
+        x["before"].alias("before"))))
+    return F.when(F.size(found) > 0, places).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string,before:string>>"))
 
 
 def _digits(value: Column) -> Column:
@@ -124,8 +150,19 @@ def _plain_numbers(phone: Column) -> Column:
         digits, F.regexp_replace(digits, "^(..)(..)(..).*", "20$1-$2-$3"))))
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _free(spans: Column, others: Column) -> Column:
+    """The spans, of which there are some, that overlap none of the others."""
+    sides = lambda spans, free: F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(free).alias("free"), s["value"].alias("value"), s["before"].alias("before")))
+    # In order of their starts, a span is free when all others before it have ended and the next one starts after it.
+    latest = lambda spans: _before(F.transform(spans, lambda s: F.when(s["free"], 0).otherwise(s["end"])), F.greatest, 0)
+    next_start = lambda spans: F.reverse(_before(F.reverse(F.transform(
+        spans, lambda s: F.when(s["free"], END).otherwise(s["start"]))), F.least, END))
+    judged = _let(F.array_sort(F.concat(sides(spans, True), sides(others, False))), lambda spans: F.zip_with(
+        spans, F.arrays_zip(latest(spans).alias("latest"), next_start(spans).alias("next")),
+        lambda s, around: F.when(s["free"] & (around["latest"] <= s["start"]) & (around["next"] >= s["end"]), F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before")))))
+    return F.array_compact(judged)
 
 
 def _tree_sql(node) -> str:
@@ -139,15 +176,14 @@ def _tree_sql(node) -> str:
 
 def _fitted_part(documents: DataFrame) -> DataFrame:
     """About MAX_FITTED documents; copies of a text are taken one by one, not all or none."""
-    share = min(1.0, MAX_FITTED / max(1, documents.count()))
-    return documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    return sampled(documents, MAX_FITTED, documents.count(), "doc_id", "text")
 
 
 def fit_phone_trees(documents: DataFrame) -> str | None:
     """SQL condition on a feature array f under which a number is a phone number; None without examples of both kinds."""
     spans = with_spans(_fitted_part(documents).select(F.col("text").alias("content")))
     examples = lambda spans: F.transform(spans, lambda s: F.struct(s["value"].alias("value"), s["before"].alias("before")))
-    numbers = F.filter("number", lambda s: _ordinary(s) & ~_overlaps(s, F.col("phone")))
+    numbers = F.filter(F.when(F.size("number") > 0, _free(F.col("number"), F.col("phone"))).otherwise(F.col("number")), _ordinary)
     others = F.concat(examples("card"), examples("ip"), examples(numbers), F.flatten(F.transform("phone", _plain_numbers)))
     settled = F.concat(
         F.transform("phone", lambda s: F.struct(_features(s).alias("f"), F.lit(1.0).alias("label"))),
@@ -184,7 +220,7 @@ def with_personal_data(documents: DataFrame, phone_rule: str | None) -> DataFram
         return spans.withColumn("more", F.slice("number", 1, 0)).drop("number")
     fixed = F.concat(*KINDS)
     free = spans.withColumn("number", F.when(
-        F.size("number") > 0, F.filter("number", lambda s: ~_overlaps(s, fixed) & ~_ordinary(s))).otherwise(F.col("number")))
+        F.size("number") > 0, F.filter(_free(F.col("number"), fixed), lambda s: ~_ordinary(s))).otherwise(F.col("number")))
     judged = free.withColumn("judged", F.transform("number", lambda s: F.struct(s.alias("span"), _features(s).alias("f"))))
     rule = phone_rule.replace("f[", "x.f[")
     return judged.withColumn("more", F.expr(f"transform(filter(judged, x -> {rule}), x -> x.span)")) \
@@ -212,18 +248,28 @@ def _marks(kind: str, spans: str) -> Column:
         s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind}]").alias("mark")))
 
 
+def _masked(content: str, marks: str) -> Column:
+    """content with the marks put in place of their spans; marks are in order, not empty, and may overlap."""
+    placed = F.zip_with(marks, _before(F.transform(marks, lambda s: s["end"]), F.greatest, 0), lambda s, at: F.struct(
+        at.alias("at"), s["start"].alias("start"), F.greatest(at, s["end"]).alias("end"), s["mark"].alias("mark")))
+
+    def run_text(run: Column) -> Column:
+        # Looking up a place takes time in proportion to it, so each run gets its own part of the text.
+        first = run[0]["at"]
+        part = F.substring(content, first + 1, F.element_at(run, -1)["end"] - first)
+        return _let(part, lambda part: F.array_join(F.transform(run, lambda s: F.when(s["start"] >= s["at"], F.concat(
+            F.substring(part, s["at"] - first + 1, s["start"] - s["at"]), s["mark"])).otherwise("")), ""))
+
+    last = F.array_max(F.transform(marks, lambda s: s["end"]))
+    return F.concat(F.array_join(F.transform(_runs(placed), run_text), ""), F.substring(content, last + 1, F.length(content)))
+
+
 def mask_personal_data(documents: DataFrame, phone_rule: str | None) -> DataFrame:
     """documents with every span replaced by its kind in brackets; n_chars, where present, is counted anew."""
     found = with_personal_data(documents, phone_rule)
     marked = F.array_sort(F.concat(*(_marks(k, k) for k in KINDS), _marks("phone", "more")))
-    text = F.aggregate(
-        "marked", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(s["end"].alias("at"), F.concat(
-            done["parts"], F.array(F.substring("content", done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
-                                   F.when(s["start"] >= done["at"], s["mark"]).otherwise(F.lit("")))).alias("parts"))),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("content", done["at"] + 1, F.length("content"))))
     masked = found.withColumn("marked", marked).withColumn(
-        "masked", F.when(F.size("marked") > 0, text).otherwise(F.col("document.text")))
+        "masked", F.when(F.size("marked") > 0, _masked("content", "marked")).otherwise(F.col("document.text")))
     changed = {"text": F.col("masked"), "n_chars": F.when(F.size("marked") > 0, F.length("masked").cast("long"))
                .otherwise(F.col("document.n_chars")) if "n_chars" in documents.columns else None}
     return masked.select(*(changed[c].alias(c) if c in changed else F.col("document")[c].alias(c)

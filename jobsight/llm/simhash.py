@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm.stored import read_corpus, staged
+from jobsight.llm.stored import read_corpus, sampled, staged
 from jobsight.llm.words import LOWER, Words, portions, split_words
 from jobsight.operators.graph import connected_components
 
@@ -186,12 +186,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     per leaf instead of by all pairs.
     """
     reach = max_bits // 2
-    fraction = min(1.0, TREE_SAMPLE / max(1, prints.count()))
-    picked = F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
-    sample = np.array([r[0] for r in prints.where(picked).collect()], np.int64).view(np.uint64)
+    count = prints.count()
+    sample = np.array([r[0] for r in sampled(prints, TREE_SAMPLE, count, "fingerprint").collect()], np.int64).view(np.uint64)
     low = np.uint64(0xFFFFFFFF)
     halves = [lambda v: v & low, lambda v: v >> np.uint64(32)]
-    least = max(LEAST_SAMPLED, int(LEAF_ROWS * fraction))
+    least = max(LEAST_SAMPLED, int(LEAF_ROWS * min(1.0, TREE_SAMPLE / max(1, count))))
     trees = [fit_tree(side(sample), reach, least) for side in halves]
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm.stored import read_corpus, staged
+from jobsight.llm.stored import read_corpus, sampled, staged
 from jobsight.llm.words import portions, split_words
 
 #: Labelled rows to fit on; of more, about so many are taken by a hash of their id.
@@ -134,9 +134,8 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
     Uses every complete labelled row, or about max_labelled of them by a hash of the id.
     """
     complete = labels.dropna(subset=["doc_id", *categories]).dropDuplicates(["doc_id"])
-    share = min(1.0, max_labelled / max(1, complete.count()))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    chosen = staged(complete.where(picked).select("doc_id", *categories), "labelled-ids")
+    picked = sampled(complete, max_labelled, complete.count(), "doc_id")
+    chosen = staged(picked.select("doc_id", *categories), "labelled-ids")
     sample = documents.select("doc_id", "text").join(chosen, "doc_id").toArrow().combine_chunks().sort_by("doc_id")
     if sample.num_rows == 0 or any(pc.count_distinct(sample[c]).as_py() < 2 for c in categories):
         return None

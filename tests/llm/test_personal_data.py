@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from jobsight.llm import personal_data
@@ -50,6 +51,24 @@ def test_masks_spans_and_keeps_the_rest(spark):
     assert tuple(masked[2]) == rows[1] and tuple(masked[3]) == rows[2]
 
 
+def test_many_numbers_take_time_in_proportion(spark):
+    rng = random.Random(4)
+    kinds = ["12 345", "10.0.0.{}", "+49 30 1234{}", "555-1{}-4567", "a{}@b.example", "é", "4111 1111 1111 1111;"]
+    text = " x ".join(rng.choice(kinds).format(rng.randint(100, 255)) for _ in range(200_000))
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = with_personal_data(documents, "true").first()
+    want = expected(text)
+    assert {kind: [(s.start, s.end) for s in row[kind]] for kind in KINDS} == want
+    assert len(row.more) == text.count("555-1") and {text[s.start:s.end][:5] for s in row.more} == {"555-1"}
+    marks = sorted((*span, f"[{kind}]") for kind in KINDS for span in want[kind])
+    marks = sorted(marks + [(s.start, s.end, "[phone]") for s in row.more])
+    parts, at = [], 0
+    for start, end, mark in marks:
+        parts += [text[at:start], mark] if start >= at else []
+        at = max(at, end)
+    assert mask_personal_data(documents, "true").first().text == "".join(parts) + text[at:]
+
+
 def test_trees_find_phone_numbers_without_prefix(spark):
     rows = []
     for i in range(120):
