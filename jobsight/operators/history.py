@@ -128,6 +128,22 @@ def open_per_day(clean: DataFrame) -> DataFrame:
     return full.select("on_date", "job_category", still_open.alias("open_postings"), "opened", "last_seen")
 
 
+def survival(postings: DataFrame) -> DataFrame:
+    """(job_category, days, at_risk, closed, survival) of postings (job_category, first_date, last_date, latest).
+
+    A posting last seen on its category's latest run date may still be open: it counts as at risk up to its
+    age, but never as closed.
+    """
+    ages = postings.groupBy("job_category", F.date_diff("last_date", "first_date").alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("last_date") < F.col("latest")).alias("closed"))
+    # From here on there is one row per category and age.
+    by_age = Window.partitionBy("job_category")
+    at_risk = ages.withColumn("at_risk", F.sum("n").over(by_age.orderBy(F.desc("days")))).where("closed > 0")
+    shares = F.collect_list(1 - F.col("closed") / F.col("at_risk")).over(by_age.orderBy("days"))
+    return at_risk.select("job_category", "days", "at_risk", "closed",
+                          F.aggregate(shares, F.lit(1.0), lambda a, b: a * b).alias("survival"))
+
+
 def freshness(current: DataFrame) -> DataFrame:
     cur = current.where(F.col("created_time").isNotNull())
     age = (micros_since_epoch(F.col("created_time")) - micros_since_epoch(F.col("last_updated"))) / 1e6 / 86400.0

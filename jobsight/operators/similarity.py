@@ -14,10 +14,14 @@ candidates meet, then verify each candidate exactly:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import text_key
+from jobsight.operators.graph import connected_components
+
 
 def _xor_all(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseXOR(x))
@@ -70,6 +74,62 @@ def repost_pairs(current: DataFrame) -> DataFrame:
         F.col("company_link_a").alias("company_link"), "differing_lines")
 
 
+def _seeded(seed: int) -> Callable[[Column, Column], Column]:
+    return lambda line, i: F.xxhash64(F.lit(seed), i, line)
+
+
+def line_lists(postings: DataFrame) -> DataFrame:
+    """postings with a title and a description, plus list_key: equal for one company's postings with the same title and text."""
+    told = postings.where(F.col("title").isNotNull() & F.col("description").isNotNull())
+    return told.withColumn("title_key", text_key(F.col("title"))) \
+        .withColumn("list_key", F.md5(F.to_json(F.struct("company_link", "title_key", "description"))))
+
+
+def masked_lists(lists: DataFrame, keep: Column) -> DataFrame:
+    """(list_key, masked, keep): each distinct text once for every line, with a 128-bit hash of all it says but that line.
+
+    Texts of one company and title that repeat each other with at most one line
+    changed share such a hash.  keep is an aggregate over the postings of a text.
+    """
+    distinct = lists.groupBy("list_key").agg(
+        *[F.any_value(c).alias(c) for c in ("company_link", "title_key", "description")], keep.alias("keep"))
+    lines = distinct.withColumn("lines", F.split("description", "\n", -1))
+    hashes = lines.withColumns({half: F.transform("lines", _seeded(seed))
+                                for seed, half in enumerate(("high", "low"))})
+    sums = hashes.withColumns({"all_high": _xor_all(F.col("high")), "all_low": _xor_all(F.col("low"))})
+    each = sums.select("list_key", "keep", "all_high", "all_low", F.md5(F.to_json(F.struct(
+        "company_link", "title_key", F.size("lines").alias("n")))).alias("of"), F.posexplode(F.arrays_zip("high", "low")).alias("at", "line"))
+    masked = F.struct("of", "at", F.col("all_high").bitwiseXOR(F.col("line.high")).alias("high"),
+                      F.col("all_low").bitwiseXOR(F.col("line.low")).alias("low"))
+    return each.select("list_key", masked.alias("masked"), "keep")
+
+
+def repeats(postings: DataFrame) -> DataFrame:
+    """posting_id of those (posting_id, company_link, title, description, first_date) that repeat an earlier one.
+
+    Of every masked text just the earliest posting is kept, so no two postings are ever paired.
+    """
+    order = F.struct("first_date", "posting_id")
+    lists = line_lists(postings)
+    masked = masked_lists(lists, F.min(order))
+    earliest = masked.groupBy("masked").agg(F.min("keep").alias("earliest"))
+    found = masked.join(earliest, "masked").groupBy("list_key").agg(F.min("earliest").alias("earliest"))
+    return lists.join(found, "list_key").where(F.col("earliest") < order).select("posting_id")
+
+
+def openings(postings: DataFrame) -> DataFrame:
+    """(posting_id, opening_id): postings that repeat each other, directly or in steps, share their smallest posting id."""
+    lists = line_lists(postings)
+    masked = masked_lists(lists, F.min("posting_id"))
+    least = masked.groupBy("masked").agg(F.min("list_key").alias("b"))
+    groups = connected_components(masked.join(least, "masked").select(F.col("list_key").alias("a"), "b"))
+    named = lists.join(groups, F.col("list_key") == F.col("node"), "left") \
+        .select("posting_id", F.coalesce("component", "list_key").alias("opening"))
+    ids = named.groupBy("opening").agg(F.min("posting_id").alias("opening_id"))
+    return postings.select("posting_id").join(named.join(ids, "opening"), "posting_id", "left") \
+        .select("posting_id", F.coalesce("opening_id", "posting_id").alias("opening_id"))
+
+
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of the text, split on (Unicode) white space."""
     return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda t: t != "")

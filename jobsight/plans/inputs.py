@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.tagging import vocabularies
-from jobsight.operators.cleaning import DAILY_ORDER, clean_candidates, clean_rows, currency_rates, with_tags
+from jobsight.operators.cleaning import DAILY_ORDER, clean_candidates, clean_rows, currency_rates, with_posting_id, with_tags
 from jobsight.operators.current import latest_rows
 from jobsight.sources.tables import (CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table)
 
@@ -41,6 +41,13 @@ def current(spark: SparkSession, base_dir: str, keep_description: bool = False,
     return tagged if keep_description else tagged.drop("description")
 
 
+def crawl_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(posting_id, first_date, last_date): the first and last run date that each posting was crawled on."""
+    rows = with_posting_id(raw_postings(spark, base_dir).select("link", "year", "month", "day"))
+    day = F.make_date("year", "month", "day")
+    return rows.groupBy("posting_id").agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for checking the jobs: the same definitions written
 # as plain SQL over the stored tables, registered as views under their names.

@@ -13,7 +13,7 @@ from jobsight.operators import history as H
 from jobsight.operators import stats as S
 from jobsight.operators.cleaning import DAY_KEY, DOT, currency_rates, latest_first, with_posting_id
 from jobsight.operators.current import upsert_current
-from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, current, raw_postings, sql_part,
+from jobsight.plans.inputs import (SQL_CRAWL_TIME, SQL_POSTING_ID, clean, crawl_dates, current, raw_postings, sql_part,
                                      sql_salary, sql_updated, with_clean)
 from jobsight.session import new_work_dir
 from jobsight.sources.tables import CURRENCY_RATES, read_table
@@ -86,6 +86,15 @@ def posting_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.lifetimes(clean(spark, base_dir))
 
 
+def posting_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of postings open for longer than so many days, per job category (Kaplan-Meier estimate)."""
+    dates = crawl_dates(spark, base_dir)
+    latest = raw_postings(spark, base_dir).where(posting_id(F.col("link")).isNotNull()).groupBy("job_category").agg(
+        F.max(F.make_date("year", "month", "day")).alias("latest"))
+    postings = current(spark, base_dir).select("posting_id", "job_category").join(dates, "posting_id").join(latest, "job_category")
+    return H.survival(postings)
+
+
 def posting_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.changes(clean(spark, base_dir))
 
@@ -222,3 +231,16 @@ SELECT c.posting_id, c.job_category, c.salary_vnd, q.q1, q.q3
 FROM current c JOIN (SELECT job_category, quantile_cont(salary_vnd, 0.25) AS q1, quantile_cont(salary_vnd, 0.75) AS q3
                      FROM current WHERE salary_vnd IS NOT NULL GROUP BY 1) q USING (job_category)
 WHERE c.salary_vnd < q.q1 - 1.5 * (q.q3 - q.q1) OR c.salary_vnd > q.q3 + 1.5 * (q.q3 - q.q1)""")
+
+POSTING_SURVIVAL_SQL = with_clean("""
+SELECT job_category, days, at_risk, closed, exp(sum(CASE WHEN closed = at_risk THEN -1e9 ELSE ln(1 - closed / at_risk) END)
+         OVER (PARTITION BY job_category ORDER BY days)) AS survival
+FROM (SELECT job_category, days, sum(n) OVER (PARTITION BY job_category ORDER BY days DESC) AS at_risk, closed
+      FROM (SELECT c.job_category, last_date - first_date AS days, count(*) AS n, count(*) FILTER (WHERE last_date < latest) AS closed
+            FROM current c
+            JOIN (SELECT posting_id, min(make_date(year, month, day)) AS first_date, max(make_date(year, month, day)) AS last_date
+                  FROM clean GROUP BY 1) d ON d.posting_id = c.posting_id
+            JOIN (SELECT job_category, max(make_date(year, month, day)) AS latest FROM clean GROUP BY 1) l
+              ON l.job_category = c.job_category
+            GROUP BY 1, 2))
+WHERE closed > 0""")

@@ -10,6 +10,7 @@ from jobsight.functions.text import text_key
 from jobsight.operators import reports as R
 from jobsight.operators.tagging import knowledge_groups
 from jobsight.plans.inputs import clean, current, sql_tags, sql_ustrip, with_clean
+from jobsight.session import new_work_dir
 from jobsight.sources.tables import TERM_GROUPS, read_table
 
 
@@ -107,6 +108,27 @@ def title_skill_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.skill_profile(titled.select(text_key(F.col("title")).alias("title_key"), "skills"), "title_key")
 
 
+CUBE = ["job_category", "city", "work_type", "work_time_type"]
+
+
+def dashboard_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Demand, companies and pay for every combination of dashboard filters, totals included.
+
+    Written as one table under out_dir (a new folder when not given), which dashboards read by grouped_by, the
+    filters that are set.
+    """
+    rows = current(spark, base_dir).withColumn("city", R.city_of(F.col("location")))
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
+    table = rows.cube(*CUBE).agg(
+        F.concat_ws(",", *named).alias("grouped_by"), F.count(F.lit(1)).alias("postings"),
+        F.count_distinct("company_link").alias("companies"), F.count("salary_vnd").alias("disclosed"),
+        F.avg("salary_vnd").alias("avg_salary_vnd"), F.median("salary_vnd").alias("median_salary_vnd")).select(
+        "grouped_by", *CUBE, "postings", "companies", "disclosed", "avg_salary_vnd", "median_salary_vnd")
+    out = f"{out_dir or new_work_dir(spark, 'dashboard-cube')}/table"
+    table.write.mode("overwrite").parquet(out)
+    return spark.read.schema(table.schema).parquet(out)
+
+
 def knowledge_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = current(spark, base_dir, tag_subjects=(KNOWLEDGE,))
     return knowledge_groups(tagged, read_table(spark, base_dir, TERM_GROUPS))
@@ -169,6 +191,12 @@ FROM (SELECT category, work_type, count(title) AS number_of_jobs
 CITY_DEMAND_REPORT_SQL = with_clean(f"""
 SELECT city, count(*) AS postings, avg(salary_vnd) AS avg_salary_vnd
 FROM (SELECT {sql_ustrip("string_split(location, ',')[-1]")} AS city, salary_vnd FROM current) GROUP BY 1""")
+DASHBOARD_CUBE_SQL = with_clean(f"""
+SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CUBE)}) AS grouped_by,
+       {', '.join(CUBE)}, count(*) AS postings, count(DISTINCT company_link) AS companies, count(salary_vnd) AS disclosed,
+       avg(salary_vnd) AS avg_salary_vnd, median(salary_vnd) AS median_salary_vnd
+FROM (SELECT *, {sql_ustrip("string_split(location, ',')[-1]")} AS city FROM current)
+GROUP BY CUBE ({', '.join(CUBE)}) HAVING count(*) > 0""")
 DISCLOSED_SALARY_SHARE_SQL = with_clean("""
 SELECT job_category, count(*) AS postings, count(salary_vnd) AS disclosed, count(salary_vnd) / count(*) AS share
 FROM current GROUP BY 1""")

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators import reports as R
-from jobsight.operators.current import current_rows
 from jobsight.operators.history import run_date
-from jobsight.operators.similarity import repost_pairs
-from jobsight.plans.inputs import clean, current, sql_ustrip, with_clean
+from jobsight.operators.similarity import repeats
+from jobsight.plans.inputs import clean, crawl_dates, current, sql_ustrip, with_clean
 
 REMOTE, HYBRID = "Làm từ xa", "Hybrid"
 
@@ -38,17 +37,11 @@ def skill_demand_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_hiring_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """New postings per company and week, and how many of them repeat an earlier posting of the company."""
-    rows = clean(spark, base_dir, keep_description=True)
-    now = current_rows(rows)
-    first = rows.groupBy("posting_id").agg(F.min(run_date()).alias("first_date"))
-    pairs = repost_pairs(now)
-    dated = pairs.join(first.select(F.col("posting_id").alias("posting_a"), F.col("first_date").alias("date_a")), "posting_a") \
-        .join(first.select(F.col("posting_id").alias("posting_b"), F.col("first_date").alias("date_b")), "posting_b")
-    later = F.greatest(F.struct(F.col("date_a").alias("date"), F.col("posting_a").alias("posting_id")),
-                       F.struct(F.col("date_b").alias("date"), F.col("posting_b").alias("posting_id")))
-    repeats = dated.select(later["posting_id"].alias("posting_id"), F.lit(1).alias("repeat")).distinct()
-    new = now.select("posting_id", "company_link").join(first, "posting_id").join(repeats, "posting_id", "left")
-    return new.groupBy("company_link", week_of(F.col("first_date")).alias("week_start")).agg(
+    dated = current(spark, base_dir, keep_description=True) \
+        .select("posting_id", "company_link", "title", "description").join(crawl_dates(spark, base_dir), "posting_id")
+    repeated = repeats(dated).select("posting_id", F.lit(1).alias("repeat"))
+    return dated.join(repeated, "posting_id", "left").groupBy(
+        "company_link", week_of(F.col("first_date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("new_postings"), F.count("repeat").alias("reposts"),
         (F.count("repeat") / F.count(F.lit(1))).alias("repost_share"))
 

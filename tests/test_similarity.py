@@ -8,7 +8,10 @@ import unicodedata
 import regex
 
 from jobsight.functions.mentions import MENTION_PATTERNS
+from jobsight.operators import similarity as S
 from jobsight.operators.similarity import repost_pairs, similar_pairs
+from jobsight.plans import duplicates
+from jobsight.plans.inputs import crawl_dates, current
 
 BASE = "\n".join(f"line {i} about the role" for i in range(8))
 
@@ -111,3 +114,22 @@ def test_pay_mentions_equal_python_regex(spark):
             for t in texts]
     assert got == want
     assert ("million_word", "25m") in got[4] and all(m != "10 m" for _, m in got[4])
+
+
+def test_openings_and_repeats_equal_those_of_all_pairs(spark, sf001):
+    postings = current(spark, sf001, keep_description=True).join(crawl_dates(spark, sf001), "posting_id").persist()
+    first = {r.posting_id: (r.first_date, r.posting_id) for r in postings.select("posting_id", "first_date").collect()}
+    pairs = [(r.posting_a, r.posting_b) for r in S.repost_pairs(postings).collect()]
+    assert {r.posting_id for r in S.repeats(postings).collect()} == {max(pair, key=first.get) for pair in pairs}
+    root = {posting: posting for posting in first}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            least = min(root[a], root[b])
+            changed |= (root[a], root[b]) != (least, least)
+            root[a] = root[b] = least
+    assert {r.posting_id: r.opening_id for r in S.openings(postings).collect()} == root
+    openings = duplicates.job_openings(spark, sf001).toPandas()
+    assert openings.postings.sum() == len(first) and set(openings.opening_id) == set(root.values())
+    assert len(openings) < len(first)
