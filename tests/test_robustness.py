@@ -36,6 +36,15 @@ def test_deeply_nested_page_stops_nothing(spark, sf001):
     assert found.count() == pages.count() + 1 == 51
 
 
+def test_ingest_tells_how_many_pages_it_stored(spark, sf001):
+    pages = read_table(spark, sf001, "job_pages")
+    root = tempfile.mkdtemp(prefix="ingest-counts-")
+    counts = layers.ingest(spark, pages, root)
+    failed = {r.reason: r["count"] for r in layers.read_quarantine(spark, root).groupBy("reason").count().collect()}
+    assert counts == failed | {"stored": pages.count() - sum(failed.values())}
+    assert layers.ingest(spark, pages, root) == {}
+
+
 def test_ingest_restarted_after_any_write_equals_one_run(spark, sf001, monkeypatch):
     pages = read_table(spark, sf001, "job_pages")
 
