@@ -1,6 +1,6 @@
 """Structured Streaming versions of the ingest, clean and current-postings jobs.
 
-Each stream reads new files of a stored table as they arrive and adds every
-micro-batch to its output table under the batch's number, so a batch replayed
-after a failure leaves the same table.  Readers choose each key's winning row.  Progress lives in each query's checkpoint folder.
+Each stream reads new files of a stored table as they arrive and merges every
+micro-batch into its output table, so that a batch replayed after a failure
+leaves the same table.  Progress lives in each query's checkpoint folder.
 """
