@@ -159,6 +159,6 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """documents without those that hold a benchmark passage."""
-    keyed = documents.withColumn("_key", F.md5("text"))
-    found = staged(find_passages(keyed, benchmark, "_key").select("_key"), "benchmark-passages")
-    return keyed.join(found, "_key", "left_anti").select(*documents.columns)
+    keyed = documents.select(F.struct("*").alias("document"), "text", F.md5("text").alias("text_key"))
+    found = staged(find_passages(keyed, benchmark, "text_key").select("text_key"), "benchmark-passages")
+    return keyed.join(found, "text_key", "left_anti").select("document.*")

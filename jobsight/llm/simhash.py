@@ -242,5 +242,5 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = near_duplicates(documents).groupBy("root").agg(F.min(order).alias("keep")).select("keep.row_key")
-    rows = documents.withColumn("row_key", row_key()).join(staged(kept, "kept-rows"), "row_key", "left_semi")
-    return rows.dropDuplicates(["row_key"]).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("document"), row_key().alias("row_key"))
+    return rows.join(staged(kept, "kept-rows"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")

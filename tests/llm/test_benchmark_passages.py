@@ -52,6 +52,7 @@ def test_only_clean_documents_stay(odd_documents, benchmark):
     want = expected(odd_documents.collect(), benchmark.collect())
     assert kept.columns == odd_documents.columns
     assert kept.count() == sum(n for key, n in want.items() if key[2] == 0)
+    assert set(kept.collect()) <= set(odd_documents.collect())
 
 
 def test_empty_tables(odd_documents, no_documents, benchmark):

@@ -46,6 +46,7 @@ def test_one_document_of_each_group_stays(odd_documents):
     prints = [fingerprint(r.text) for r in odd_documents.collect()]
     assert kept.count() == len(set(components(prints)))
     assert {r.doc_id for r in kept.collect()} >= {0, 3, 5}
+    assert set(kept.collect()) <= set(odd_documents.collect())
 
 
 def test_empty_table(no_documents):
