@@ -59,14 +59,13 @@ def write_snapshots(df: DataFrame, table: str, run_dates: Iterable[dt.date] = ()
     rows.hint("rebalance", *DATE).write.partitionBy(*DATE).parquet(folder)
     filled = {dt.date(*day) for day in spark.read.schema(rows.schema).parquet(folder).select(*DATE).distinct().collect()}
     replaced = sorted(filled.union(run_dates))
-    for day in replaced:
-        spec = f"PARTITION (year={day.year}, month={day.month}, day={day.day})"
-        if day in filled:
-            new = f"'{folder}/year={day.year}/month={day.month}/day={day.day}'"
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {new}")
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {new}")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+    spec = {day: f"PARTITION (year={day.year}, month={day.month}, day={day.day})" for day in replaced}
+    new = {day: f"LOCATION '{folder}/year={day.year}/month={day.month}/day={day.day}'" for day in filled}
+    held = {dt.date(*(int(part.split("=")[1]) for part in r[0].split("/"))) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if filled - held:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"{spec[day]} {new[day]}" for day in filled - held))
+    for day in held.intersection(replaced):
+        spark.sql(f"ALTER TABLE {table} {spec[day]} SET {new[day]}" if day in filled else f"ALTER TABLE {table} DROP {spec[day]}")
     spark.catalog.refreshTable(table)
     return replaced
 
