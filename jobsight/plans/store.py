@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsight.operators.history import run_date
 from jobsight.plans.inputs import with_clean
-from jobsight.plans.layers import clean_store, days_of, merge_tables, new_database, publish_dates, store_layout
+from jobsight.plans.layers import (clean_store, days_of, exclude_company, merge_tables, new_database, publish_dates,
+                                     store_layout, without_excluded, write_clean)
 from jobsight.schemas import CLEAN_POSTING
 from jobsight.session import new_work_dir
 from jobsight.sources import catalog as C
@@ -21,6 +23,7 @@ def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_term
     stored rows.  Filling again changes nothing; later dates may follow in a later call or in daily runs.
     """
     root = store_dir.rstrip("/")
+    raw = without_excluded(raw, root)
     days = days_of(raw)
     folder = store_layout(root)["clean"]
     clean_store(spark, raw, rates, vocab_terms, folder)
@@ -42,6 +45,38 @@ def backfill_report_store(spark: SparkSession, base_dir: str, store_dir: str | N
     return spark.table(f"{database}.{C.REQUIREMENT_REPORT}")
 
 
+def take_down_company(spark: SparkSession, company_link: str, store_dir: str, new_dir: str, database: str) -> None:
+    """Writes the store at store_dir to new_dir as if company_link had never been crawled, and publishes its reports.
+
+    The new store keeps the company out when later runs add to it.  Nothing of the
+    company is left in the new folder and database; the old ones are the owner's to remove.
+    """
+    exclude_company(spark, company_link, store_dir, new_dir)
+    stored = spark.read.schema(CLEAN_POSTING).parquet(store_layout(store_dir)["clean"])
+    folder = store_layout(new_dir)["clean"]
+    write_clean(without_excluded(stored, new_dir), folder)
+    kept = spark.read.schema(CLEAN_POSTING).parquet(folder)
+    merge_tables(kept, new_dir)
+    C.create_report_tables(spark, database, f"{new_dir.rstrip('/')}/reports")
+    publish_dates(kept, database)
+
+
+def largest_company(raw: DataFrame) -> str | None:
+    """The company_link with the most raw records, the smallest of equals."""
+    first = raw.groupBy("company_link").count().orderBy(F.desc("count"), "company_link").first()
+    return first.company_link if first else None
+
+
+def takedown_company(spark: SparkSession, base_dir: str, company_link: str | None = None) -> DataFrame:
+    """Fills a store from all raw postings, takes one company down (the largest when not given), and returns the
+    requirement reports of what is left."""
+    raw = read_table(spark, base_dir, RAW_POSTINGS)
+    old, new, database = new_work_dir(spark, "store"), new_work_dir(spark, "store"), new_database("job_store")
+    backfill_report_store(spark, base_dir, old)
+    take_down_company(spark, company_link or largest_company(raw) or "", old, new, database)
+    return spark.table(f"{database}.{C.REQUIREMENT_REPORT}")
+
+
 # Reference SQL (DuckDB), over the `clean` CTE.
 BACKFILL_REPORT_STORE_SQL = with_clean("""
 SELECT requirement, (avg(min_salary) + avg(max_salary)) / 2 AS avg_salary, count(title) AS number_of_jobs,
