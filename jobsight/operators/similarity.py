@@ -9,7 +9,8 @@ candidates meet, then verify each candidate exactly:
   that i, so a join on (company, title, line count, i, masked hash) finds them;
 - similar descriptions: MinHash signatures over 5-token shingles, split into
   bands (locality-sensitive hashing); identical shingle sets are collapsed to
-  one representative first, so copies do not flood the buckets.
+  one representative first, so copies do not flood the buckets, and a short
+  sketch of each set rules out unlike texts that share a bucket by chance.
 """
 
 from __future__ import annotations
@@ -156,6 +157,30 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+#: Bits of a sketch, in 64-bit words.
+SKETCH_WORDS = 8
+
+
+def sketch(shingle_hashes: Column) -> Column:
+    """array<bigint>: each shingle flips one of 64 * SKETCH_WORDS bits."""
+    def word(w: Column) -> Column:
+        own = F.filter(shingle_hashes, lambda x: F.pmod(x, F.lit(SKETCH_WORDS)) == w)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.shiftrightunsigned(x, 32) % 64).cast("int"))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1)), word)
+
+
+def may_be_similar(sketch_a: Column, size_a: Column, sketch_b: Column, size_b: Column, min_similarity: float) -> Column:
+    """False only for sets whose Jaccard similarity is below min_similarity.
+
+    Sketches differ in at most as many bits as there are shingles in just one of
+    the sets, and that many is (1 - s) / (1 + s) of both sizes at similarity s.
+    """
+    differing = sum((F.bit_count(sketch_a[w].bitwiseXOR(sketch_b[w])) for w in range(SKETCH_WORDS)), F.lit(0))
+    return differing * (1 + min_similarity) <= (size_a + size_b) * (1 - min_similarity) + 1e-6
+
+
 def similar_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int = 4,
                   min_similarity: float = 0.8) -> DataFrame:
     """(posting_a, posting_b, similarity) for postings whose shingle sets have Jaccard
@@ -171,13 +196,16 @@ def similar_pairs(docs: DataFrame, bands: int = 10, rows_per_band: int = 4,
     base = base.withColumn("set_key", F.xxhash64(F.array_sort("sh")))
     # One representative per distinct shingle set.
     reps = base.groupBy("set_key").agg(F.any_value("sh").alias("sh"))
-    sig = reps.select("set_key", "sh", minhash(F.col("sh"), bands * rows_per_band).alias("sig"))
-    buckets = sig.select("set_key", F.posexplode(F.transform(
+    sig = reps.select("set_key", F.size("sh").alias("size"), sketch(F.col("sh")).alias("sketch"),
+                      minhash(F.col("sh"), bands * rows_per_band).alias("sig"))
+    buckets = sig.select("set_key", "size", "sketch", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    a = buckets.withColumnRenamed("set_key", "key_a")
-    b = buckets.withColumnRenamed("set_key", "key_b")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
+    a = buckets.withColumnsRenamed({"set_key": "key_a", "size": "size_a", "sketch": "sketch_a"})
+    b = buckets.withColumnsRenamed({"set_key": "key_b", "size": "size_b", "sketch": "sketch_b"})
+    # Unlike texts share buckets in proportion to the square of the table: they go before anything is stored of a pair.
+    near = may_be_similar(F.col("sketch_a"), F.col("size_a"), F.col("sketch_b"), F.col("size_b"), min_similarity)
+    cand = a.join(b, ["band", "bucket"]).where((F.col("key_a") < F.col("key_b")) & near).select("key_a", "key_b").distinct()
     sets = reps.select("set_key", "sh")
     scored = (cand.join(sets.withColumnRenamed("set_key", "key_a").withColumnRenamed("sh", "sa"), "key_a")
               .join(sets.withColumnRenamed("set_key", "key_b").withColumnRenamed("sh", "sb"), "key_b")

@@ -6,6 +6,7 @@ import itertools
 import unicodedata
 
 import regex
+from pyspark.sql import functions as F
 
 from jobsight.functions.mentions import MENTION_PATTERNS
 from jobsight.operators import similarity as S
@@ -102,9 +103,21 @@ def test_similar_pairs_against_exact_jaccard(spark):
             assert pair in got, pair
 
 
-def test_pay_mentions_equal_python_regex(spark):
-    from pyspark.sql import functions as F
+def test_sketches_rule_out_unlike_texts_only(spark):
+    """Texts (made up here) with every share of common words: none at the limit or above it is lost, hardly any far below it stays."""
+    docs = [(f"{size}-{kept}-{i}", " ".join(f"w{n}" for n in range(size)), " ".join(
+        [f"w{n}" for n in range(kept)] + [f"v{i}x{n}" for n in range(size - kept)]))
+        for size in (1, 12, 100, 900) for kept in range(0, size + 1, max(1, size // 50)) for i in range(3)]
+    df = spark.createDataFrame(docs, "id string, a string, b string").select("id", S.tokens(F.col("a")).alias("a"), S.tokens(F.col("b")).alias("b")) \
+        .select("id", S.shingles("a").alias("a"), S.shingles("b").alias("b"))
+    rows = df.select(S.jaccard(F.col("a"), F.col("b")).alias("exact"), S.may_be_similar(
+        S.sketch(F.col("a")), F.size("a"), S.sketch(F.col("b")), F.size("b"), 0.8).alias("near")).collect()
+    assert all(r.near for r in rows if r.exact >= 0.8)
+    unlike = [r.near for r in rows if r.exact < 0.4]
+    assert len(unlike) > 100 and sum(unlike) == 0
+
 
+def test_pay_mentions_equal_python_regex(spark):
     from jobsight.functions.mentions import pay_mentions
     texts = ["Lương 15.000.000 đồng, thưởng 2-3 triệu", "Salary up to $1200 net; 500 USD bonus",
              "Income from 39,000,000 VND gross", "lương từ 20 triệu", "10 members, 25m budget", None, ""]
