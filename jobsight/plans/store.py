@@ -40,7 +40,7 @@ def backfill_report_store(spark: SparkSession, base_dir: str, store_dir: str | N
     Without store_dir or database the run gets new ones of its own.
     """
     database = database or new_database("job_store")
-    fill_store(spark, read_table(spark, base_dir, RAW_POSTINGS), read_table(spark, base_dir, CURRENCY_RATES),
+    fill_store(spark, read_table(spark, base_dir, RAW_POSTINGS, dealt=False), read_table(spark, base_dir, CURRENCY_RATES),
                read_table(spark, base_dir, VOCAB_TERMS), store_dir or new_work_dir(spark, "store"), database)
     return spark.table(f"{database}.{C.REQUIREMENT_REPORT}")
 
@@ -54,7 +54,7 @@ def take_down_company(spark: SparkSession, company_link: str, store_dir: str, ne
     exclude_company(spark, company_link, store_dir, new_dir)
     stored = spark.read.schema(CLEAN_POSTING).parquet(store_layout(store_dir)["clean"])
     folder = store_layout(new_dir)["clean"]
-    write_clean(without_excluded(stored, new_dir), folder)
+    write_clean(without_excluded(stored, new_dir), folder, in_place=True)
     kept = spark.read.schema(CLEAN_POSTING).parquet(folder)
     merge_tables(kept, new_dir)
     C.create_report_tables(spark, database, f"{new_dir.rstrip('/')}/reports")
