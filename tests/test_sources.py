@@ -6,8 +6,10 @@ import json
 import os
 import tempfile
 
+from jobsight.plans.inputs import clean, current
 from jobsight.sources import link_lists as L
 from jobsight.sources.raw_store import read_raw
+from jobsight.sources.tables import TASK_BYTES, spread
 
 # A made-up raw posting, stored the way the crawler wrote one file per posting.
 POSTING = {
@@ -52,3 +54,17 @@ def test_link_list_and_text_files_from_a_folder(spark):
                      ("jobLinks_0.json", 0, "https://a.example/1?x"), ("jobLinks_0.json", 1, "https://a.example/2?x")]
     texts = [(r.file_name, r.text) for r in L.text_files(files).collect()]
     assert texts == [("failed_links_0.txt", bodies["links/it/failed_links_0.txt"])]
+
+
+def test_portions_of_a_table_keep_their_size_as_it_grows(spark):
+    rows = spark.range(100)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores, 3 * cores, 30 * cores):
+        assert spread(rows.coalesce(1), tasks * TASK_BYTES).rdd.getNumPartitions() == tasks
+    assert spread(rows.coalesce(1), 0).rdd.getNumPartitions() == cores
+
+
+def test_choosing_crawls_takes_one_shuffle(spark, sf001, capsys):
+    for rows in (clean(spark, sf001, tags=True), current(spark, sf001, tag_subjects=("framework",))):
+        rows.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
