@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,23 +37,26 @@ def held_out() -> Column:
     return F.pmod(F.xxhash64("posting_id"), F.lit(5)) == 0
 
 
-def _pipeline(n_features: int, max_iter: int, reg: float) -> Pipeline:
-    return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=n_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, family="multinomial"),
-    ])
-
-
 def fit_classifier(labelled: DataFrame, label_col: str, n_features: int = 1 << 16, max_iter: int = 40,
                    reg: float = 0.05) -> Fitted:
     """Fits on the labelled rows (posting_id, tokens, label_col) that aren't held out."""
-    train = labelled.where(~held_out()).select("tokens", label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    counter = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=n_features)
+    # Every pass of the fit reads the token counts, so they are what is kept.
+    train = counter.transform(labelled.where(~held_out())).select("tf", label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Labels are indexed apart from the prediction pipeline, which rows without a label pass through too.
         indexer = StringIndexer(inputCol=label_col, outputCol="label").fit(train)
         labels = list(indexer.labels)
-        return Fitted(_pipeline(n_features, max_iter, reg).fit(indexer.transform(train)) if len(labels) > 1 else None, labels)
+        if len(labels) < 2:
+            return Fitted(None, labels)
+        fitted = Pipeline(stages=[
+            IDF(inputCol="tf", outputCol="idf", minDocFreq=2),
+            # A place of the token bag that is the same in all rows gets no weight.  Without these places the
+            # gradients that tasks exchange in every iteration are as short as the vocabulary.
+            VarianceThresholdSelector(featuresCol="idf", outputCol="features"),
+            LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, family="multinomial"),
+        ]).fit(indexer.transform(train))
+        return Fitted(PipelineModel([counter, *fitted.stages]), labels)
     finally:
         train.unpersist()
 

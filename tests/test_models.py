@@ -35,3 +35,12 @@ def test_too_few_labels(spark, labels):
                                  "posting_id string, tokens array<string>, kind string")
     more = spark.createDataFrame([("x", ["b"])], "posting_id string, tokens array<string>")
     assert predict_labels(fit_classifier(rows, "kind"), more, "guess").first().guess == (labels or [None])[0]
+
+
+def test_a_model_is_as_wide_as_its_vocabulary(spark):
+    rows = spark.createDataFrame([(str(i), ["all", f"w{i % 3}"], f"k{i % 3}") for i in range(60)],
+                                 "posting_id string, tokens array<string>, kind string")
+    fitted = fit_classifier(rows, "kind")
+    assert fitted.model.stages[-1].numFeatures == 3
+    found = predict_labels(fitted, rows, "guess")
+    assert found.where("guess = kind").count() == 60
