@@ -12,11 +12,11 @@ from jobsight.plans.layers import (clean_store, days_of, exclude_company, merge_
 from jobsight.schemas import CLEAN_POSTING
 from jobsight.session import new_work_dir
 from jobsight.sources import catalog as C
-from jobsight.sources.tables import CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table
+from jobsight.sources.tables import CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table, table_portions
 
 
 def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame, store_dir: str,
-               database: str) -> None:
+               database: str, portions: int | None = None) -> None:
     """Adds every run date of raw to the store, as one daily run per date, oldest first, would have.
 
     The dates are cleaned and merged together, and the reports of all of them come from one pass over the
@@ -26,7 +26,7 @@ def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_term
     raw = without_excluded(raw, root)
     days = days_of(raw)
     folder = store_layout(root)["clean"]
-    clean_store(spark, raw, rates, vocab_terms, folder)
+    clean_store(spark, raw, rates, vocab_terms, folder, portions)
     stored = spark.read.schema(CLEAN_POSTING).parquet(folder).where(run_date().isin(days))
     merge_tables(stored, root)
     C.create_report_tables(spark, database, f"{root}/reports")
@@ -41,7 +41,8 @@ def backfill_report_store(spark: SparkSession, base_dir: str, store_dir: str | N
     """
     database = database or new_database("job_store")
     fill_store(spark, read_table(spark, base_dir, RAW_POSTINGS, dealt=False), read_table(spark, base_dir, CURRENCY_RATES),
-               read_table(spark, base_dir, VOCAB_TERMS), store_dir or new_work_dir(spark, "store"), database)
+               read_table(spark, base_dir, VOCAB_TERMS), store_dir or new_work_dir(spark, "store"), database,
+               table_portions(spark, base_dir, RAW_POSTINGS))
     return spark.table(f"{database}.{C.REQUIREMENT_REPORT}")
 
 
@@ -54,7 +55,7 @@ def take_down_company(spark: SparkSession, company_link: str, store_dir: str, ne
     exclude_company(spark, company_link, store_dir, new_dir)
     stored = spark.read.schema(CLEAN_POSTING).parquet(store_layout(store_dir)["clean"])
     folder = store_layout(new_dir)["clean"]
-    write_clean(without_excluded(stored, new_dir), folder, in_place=True)
+    write_clean(without_excluded(stored, new_dir), folder)
     kept = spark.read.schema(CLEAN_POSTING).parquet(folder)
     merge_tables(kept, new_dir)
     C.create_report_tables(spark, database, f"{new_dir.rstrip('/')}/reports")
