@@ -23,6 +23,13 @@ def test_portions_grow_with_the_table_not_with_the_session(spark, data_root, mon
     assert job(spark, base).rdd.getNumPartitions() == -(-stored // (1 << 10)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_rows_stored_in_few_bytes_are_dealt_out_by_number(spark, tmp_path):
+    rows = spark.sparkContext.defaultParallelism * tables.TASK_ROWS + 1
+    spark.range(rows).select(F.lit("the same text").alias("description")).write.parquet(f"{tmp_path}/raw_postings.parquet")
+    assert tables.stored_bytes(spark, f"{tmp_path}/raw_postings.parquet") < tables.TASK_BYTES
+    assert tables.table_portions(spark, str(tmp_path), "raw_postings") == spark.sparkContext.defaultParallelism + 1
+
+
 @pytest.mark.parametrize("most", [100_000, 2])
 def test_days_lie_together_and_large_ones_in_parts(spark, data_root, monkeypatch, most):
     monkeypatch.setattr(cleaning, "DAY_PART_ROWS", most)
