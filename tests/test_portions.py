@@ -46,6 +46,15 @@ def test_days_lie_together_and_large_ones_in_parts(spark, data_root, monkeypatch
     assert rows(True) == rows(False) != Counter()
 
 
+def test_large_days_are_spread_evenly(spark):
+    days, portions = 12, 9
+    known = {"link": F.format_string("https://jobs.example/qa/%d?x", "id"), "day": (F.col("id") % days).cast("int")}
+    rows = spark.range(days * 75_000).select(*[known.get(c, F.lit(None).cast("string")).alias(c) for c in cleaning.RAW_COLUMNS])
+    shares = [r["count"] for r in gathered_by_day(rows, portions).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == days * 75_000
+    assert max(shares) < 2 * tables.TASK_ROWS
+
+
 def test_rows_cleaned_by_day_are_shuffled_once(spark, data_root, capsys):
     raw, rates, vocab = (read_table(spark, os.path.join(data_root, "sf0.001"), t, dealt=False)
                          for t in ("raw_postings", "currency_rates", "vocab_terms"))
