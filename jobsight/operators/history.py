@@ -9,7 +9,7 @@ from jobsight.operators.cleaning import micros_since_epoch
 from jobsight.operators.current import newest_first_key
 from jobsight.schemas import COMPANY, POSTING_VERSION
 from jobsight.session import checkpointed
-from jobsight.sources.upsert import merge_days, read_merged
+from jobsight.sources.upsert import StoredDays, merge_days, read_merged
 
 TRACKED_FIELDS = ["title", "min_salary", "max_salary", "currency"]
 
@@ -153,7 +153,7 @@ def freshness(current: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("_age") >= 30, 1.0).otherwise(0.0)).alias("stale_share"))
 
 
-def merge_history(clean: DataFrame, state_path: str, table_path: str) -> DataFrame:
+def merge_history(clean: DataFrame, state_path: str, table_path: str, days: StoredDays | None = None) -> DataFrame:
     """Merges clean rows of new run dates into the versioned history at table_path and returns it.
 
     A crawl that arrives late can fall between crawls already merged, so the
@@ -161,7 +161,8 @@ def merge_history(clean: DataFrame, state_path: str, table_path: str) -> DataFra
     that a new crawl supersedes is closed, and merging run dates one by one equals
     one pass over all of them (see merge_days).
     """
-    return merge_days(_crawls(clean), state_path, table_path, "posting_id", versions)
+    return merge_days(_crawls(clean), state_path, table_path, "posting_id", versions, days,
+                      counted=F.col("created_time").isNotNull())
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
@@ -172,13 +173,13 @@ COMPANY_STATE_COLUMNS = ["company_link", "posting_id", "company_name", "company_
                          "source", "job_category", "year", "month", "day"]
 
 
-def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str) -> DataFrame:
+def upsert_company_directory(clean: DataFrame, state_path: str, table_path: str, days: StoredDays | None = None) -> DataFrame:
     """Merges clean rows of new (or rerun) run dates into the company table by company_link and returns it.
 
     The rows of the companies that those days name are rebuilt from all their
     clean rows, so postings counts stay distinct counts (see merge_days).
     """
-    return merge_days(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, "company_link", company_directory)
+    return merge_days(clean.select(*COMPANY_STATE_COLUMNS), state_path, table_path, "company_link", company_directory, days)
 
 
 def read_companies(spark: SparkSession, table_path: str) -> DataFrame:

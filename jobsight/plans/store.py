@@ -13,6 +13,7 @@ from jobsight.schemas import CLEAN_POSTING
 from jobsight.session import new_work_dir
 from jobsight.sources import catalog as C
 from jobsight.sources.tables import CURRENCY_RATES, RAW_POSTINGS, VOCAB_TERMS, read_table, table_portions
+from jobsight.sources.upsert import path_exists
 
 
 def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_terms: DataFrame, store_dir: str,
@@ -24,10 +25,11 @@ def fill_store(spark: SparkSession, raw: DataFrame, rates: DataFrame, vocab_term
     """
     root = store_dir.rstrip("/")
     raw = without_excluded(raw, root)
-    days = days_of(raw)
     folder = store_layout(root)["clean"]
+    # A new store will hold no other days than those of raw.
+    filled = run_date().isin(days_of(raw)) if path_exists(spark, folder) else run_date().isNotNull()
     clean_store(spark, raw, rates, vocab_terms, folder, portions)
-    stored = spark.read.schema(CLEAN_POSTING).parquet(folder).where(run_date().isin(days))
+    stored = spark.read.schema(CLEAN_POSTING).parquet(folder).where(filled)
     merge_tables(stored, root)
     C.create_report_tables(spark, database, f"{root}/reports")
     publish_dates(stored, database)

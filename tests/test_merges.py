@@ -14,6 +14,7 @@ from jobsight.operators.current import CURRENT_COLUMNS, current_postings, read_c
 from jobsight.operators.history import (company_directory, merge_history, read_companies, read_history,
                                          upsert_company_directory, versions)
 from jobsight.plans.inputs import clean
+from jobsight.plans.layers import merge_tables
 
 
 def _rows(df, cols):
@@ -111,3 +112,23 @@ def test_a_day_merged_again_without_a_posting_forgets_it(spark, clean_small):
     upsert_current(clean_small.where(place & kept), f"{work}/state", f"{work}/current")
     assert _rows(read_current(spark, f"{work}/current"), CURRENT_COLUMNS) == \
         _rows(current_postings(clean_small.where(kept)), CURRENT_COLUMNS)
+
+
+def test_merged_tables_share_one_copy_of_the_days(spark, clean_small):
+    # Crawls without a time, a company or a title count as in a single pass, also where a day comes twice.
+    odd = F.col("min_salary") % 3 == 0
+    rows = clean_small.withColumns({c: F.when(~odd, F.col(c)) for c in ("created_time", "company_link", "title")})
+    groups = _day_groups(rows, 2)
+    new, old = tempfile.mkdtemp(prefix="shared-days-"), tempfile.mkdtemp(prefix="own-days-")
+    # A store that holds the days once for each table goes on with these copies.
+    for merge, name in ((upsert_current, "current"), (merge_history, "history"), (upsert_company_directory, "companies")):
+        merge(_of_days(rows, groups[0]), f"{old}/state/{name}", f"{old}/{name}")
+    for store, batches in ((new, [*groups, groups[1]]), (old, groups[1:])):
+        for days in batches:
+            merge_tables(_of_days(rows, days), store)
+        for read, name, want in ((read_current, "current", current_postings(rows)), (read_history, "history", versions(rows)),
+                                 (read_companies, "companies", company_directory(rows))):
+            got = read(spark, f"{store}/{name}")
+            assert _rows(got, got.columns) == _rows(want, got.columns)
+    assert os.listdir(f"{new}/state") == ["days"] and len(os.listdir(f"{new}/state/days")) == 3
+    assert sorted(os.listdir(f"{old}/state")) == ["companies", "current", "history"]
