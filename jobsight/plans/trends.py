company_hiring_velocity: choose the current postings once

Symptom: the query shuffled far more than it read, because each step that looks for reposts chose the current crawls anew.
Evidence: the plan held four windows over the raw postings and read their shuffled texts four times; 56 MB were written to shuffles and 88 MB read for 60,483 raw postings.
Fix: the dated postings are stored as a checkpoint before the steps that read them several times, as job_openings does.
Effect: at 1 GB of input CPU 972 -> 994 s, shuffle 6.59 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 4393 -> 3297 s, shuffle 38.37 -> 35.28 GB, spill 7.96 -> 7.96 GB, read 2.34 -> 2.01 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 889 -> 990 MB; with hot keys, at 1 GB of input CPU 1016 -> 824 s, shuffle 6.59 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -9,6 +9,7 @@ from jobsight.operators import reports as R
 from jobsight.operators.history import run_date
 from jobsight.operators.similarity import repeats
 from jobsight.plans.inputs import clean, crawl_dates, current, sql_ustrip, with_clean
+from jobsight.session import checkpointed
 
 REMOTE, HYBRID = "Làm từ xa", "Hybrid"
 
@@ -39,6 +40,8 @@ def company_hiring_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """New postings per company and week, and how many of them repeat an earlier posting of the company."""
     dated = current(spark, base_dir, keep_description=True) \
         .select("posting_id", "company_link", "title", "description").join(crawl_dates(spark, base_dir), "posting_id")
+    # Read several times below: without this each of them would choose the current crawls again.
+    dated = checkpointed(dated)
     repeated = repeats(dated).select("posting_id", F.lit(1).alias("repeat"))
     return dated.join(repeated, "posting_id", "left").groupBy(
         "company_link", week_of(F.col("first_date")).alias("week_start")).agg(

@@ -101,3 +101,20 @@ def test_new_postings_add_up(spark, sf001):
     found = trends.company_hiring_velocity(spark, sf001)
     total = found.agg(F.sum("new_postings"), F.sum("reposts")).first()
     assert total[0] == current(spark, sf001).count() and 0 < total[1] < total[0]
+
+
+def test_hiring_velocity_chooses_current_crawls_once(spark, sf001, capsys):
+    odd = tempfile.mkdtemp(prefix="odd-postings-")
+    for table in ("raw_postings", "currency_rates"):
+        rows = read_table(spark, sf001, table)
+        if table == "raw_postings":
+            # Every crawl comes twice; some have no title, description or company.
+            gaps = {c: F.when(F.col("day") % 7 != i, F.col(c)) for i, c in enumerate(("title", "description", "company_link"))}
+            rows = rows.withColumns(gaps).unionAll(rows.withColumns(gaps))
+        rows.write.parquet(f"{odd}/{table}.parquet")
+    found = trends.company_hiring_velocity(spark, odd)
+    found.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    rows = found.collect()
+    assert len({(r.company_link, r.week_start) for r in rows}) == len(rows) and None in {r.company_link for r in rows}
+    assert sum(r.new_postings for r in rows) == current(spark, odd).count() > sum(r.reposts for r in rows) > 0
