@@ -43,6 +43,11 @@ def test_ingest_tells_how_many_pages_it_stored(spark, sf001):
     failed = {r.reason: r["count"] for r in layers.read_quarantine(spark, root).groupBy("reason").count().collect()}
     assert counts == failed | {"stored": pages.count() - sum(failed.values())}
     assert layers.ingest(spark, pages, root) == {}
+    # A restart tells what it added, which it knows only while the parsed pages stay cached.
+    restarted = tempfile.mkdtemp(prefix="ingest-counts-")
+    begun = layers.ingest(spark, pages.where("page_id % 2 = 0"), restarted)
+    added = layers.ingest(spark, pages, restarted)
+    assert added and {k: begun.get(k, 0) + added.get(k, 0) for k in counts} == counts
 
 
 def test_ingest_restarted_after_any_write_equals_one_run(spark, sf001, monkeypatch):
